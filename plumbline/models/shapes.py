@@ -1,0 +1,74 @@
+"""Shallow trees from dense histograms: how one shard proposes shapes for boosting."""
+
+import numpy as np
+
+from plumbline.models.trees import CODED, LEAF, Trees, goes_right
+
+BINS = 128
+
+
+class BinnedInputs:
+    """A shard's inputs by bin: quantiles of each number, and the most frequent category codes."""
+
+    def __init__(self, inputs: np.ndarray):
+        self.edges = np.zeros((len(inputs), BINS))
+        self.bins = np.empty(inputs.shape, dtype=np.intp)
+        for feature, values in enumerate(inputs):
+            edges, self.bins[feature] = (_bin_codes if feature < CODED else _bin_numbers)(values)
+            self.edges[feature, : len(edges)] = edges
+        self.cells = self.bins + BINS * np.arange(len(inputs))[:, None]
+
+    def fit_tree(self, errors: np.ndarray, depth: int) -> tuple[Trees, np.ndarray]:
+        """The greedy least-squares tree of the errors, and its value for each example."""
+        size = 2 ** (depth + 1) - 1
+        feature, cut, left = np.full(size, LEAF), np.zeros(size, int), np.zeros(size, int)
+        nodes, examples = np.zeros(len(errors), int), np.arange(len(errors))
+        repeated_errors = np.tile(errors, len(self.bins))
+        first, count = 0, 1
+        for _ in range(depth):
+            gains = self._gains(nodes, first, count, repeated_errors)
+            (split,) = np.nonzero(gains.max(axis=1) > 0)
+            feature[first + split], cut[first + split] = np.divmod(gains[split].argmax(axis=1), BINS)
+            left[first + split] = count + 2 * np.arange(len(split))
+            tested = feature[nodes]
+            child = left[nodes] + goes_right(tested, self.bins[tested, examples], cut[nodes])
+            nodes = np.where(tested == LEAF, nodes, child)
+            first, count = count, count + 2 * len(split)
+        value = np.bincount(nodes, errors, count) / np.bincount(nodes, minlength=count).clip(min=1)
+        threshold = self.edges[feature, cut]
+        return Trees(feature[:count], threshold[:count], left[:count], value), value[nodes]
+
+    def _gains(self, nodes, first: int, count: int, repeated_errors) -> np.ndarray:
+        """For nodes ``first`` to ``count``, the squared error saved by each feature and bin."""
+        cells = (self.cells + nodes * self.edges.size).ravel()
+
+        def sides(weights) -> tuple[np.ndarray, np.ndarray]:
+            sums = np.bincount(cells, weights, count * self.edges.size).reshape(count, -1, BINS)[first:]
+            side = sums.cumsum(axis=2, dtype=float)
+            whole = side[:, :1, -1:].copy()
+            side[:, :CODED] = sums[:, :CODED] * (self.edges[:CODED] > 0)
+            return side, whole
+
+        (rows, all_rows), (error, all_error) = sides(None), sides(repeated_errors)
+        balance = rows * (all_rows - rows)
+        gains = (error - rows * (all_error / all_rows)) ** 2 / balance.clip(min=1) * (balance > 0)
+        return gains.reshape(count - first, self.edges.size)
+
+
+def _bin_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct = np.unique(values)
+    tops = distinct if len(distinct) <= BINS else np.quantile(values, np.arange(1, BINS) / BINS)
+    above = np.unique(np.searchsorted(distinct, tops, side="right"))
+    above = above[above < len(distinct)]
+    edges = distinct[above - 1] / 2 + distinct[above] / 2
+    return edges, np.searchsorted(edges, values)
+
+
+def _bin_codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bin 0, which is never split off, takes code 0 and the codes too rare for a bin."""
+    codes = values.astype(np.intp)
+    counts = np.bincount(codes)
+    frequent = 1 + np.argsort(-counts[1:], kind="stable")[: BINS - 1]
+    bin_of = np.zeros(len(counts), dtype=np.intp)
+    bin_of[frequent] = np.arange(1, len(frequent) + 1)
+    return np.append(0, frequent), bin_of[codes]
