@@ -1,5 +1,6 @@
 """Small helpers for composing columns."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
@@ -14,6 +15,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A literal array handed over in one piece; ``F.lit`` makes a call for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

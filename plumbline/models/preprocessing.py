@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.fields import CATEGORICALS, MODEL_INPUTS, NUMERICS, TARGET
-from plumbline.functions.columns import all_of
+from plumbline.functions.columns import all_of, constant
 from plumbline.functions.numbers import is_finite
 from plumbline.schemas import require_columns
 from plumbline.sources.frames import local_frame
@@ -23,6 +23,9 @@ INPUT_LAYOUT = "input_no int, feature string, category string, center double, sp
 # A model holds its categories in memory and broadcasts them, so their number is checked.
 MAX_CELLS = 500_000
 
+# Up to this many categories, searching a constant list is cheaper than a join.
+MAX_LISTED_CATEGORIES = 128
+
 
 def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix with one row per array."""
@@ -60,8 +63,12 @@ class Preprocessor:
         require_columns(rows, MODEL_INPUTS, "the model's input")
         coded = rows
         for name, codes in self.codes.items():
-            table = local_frame(rows.sparkSession, codes.items(), f"{name} string, _{name} int")
-            coded = coded.join(F.broadcast(table), name, "left")
+            if len(codes) <= MAX_LISTED_CATEGORIES:
+                listed = constant(list(codes), "array<string>")
+                coded = coded.withColumn(f"_{name}", F.array_position(listed, F.col(name)))
+            else:
+                table = local_frame(rows.sparkSession, codes.items(), f"{name} string, _{name} int")
+                coded = coded.join(F.broadcast(table), name, "left")
         values = F.array(*(F.coalesce(f"_{name}", F.lit(0)) for name in CATEGORICALS), *NUMERICS)
         inputs = F.when(all_of(map(is_finite, NUMERICS)), values.cast("array<double>"))
         return coded.select(*rows.columns, inputs.alias(INPUTS))

@@ -1,0 +1,33 @@
+"""Sums one long vector over all rows, through as many levels as keep every task's share small."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+FAN_IN = 16
+
+
+def _summed_per_task(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(vector_of(batch) for batch in batches)
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"sum": [total.astype(float).tobytes()]})
+
+    return rows.mapInArrow(add_up, "sum binary")
+
+
+def _sum_of_sums(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(each.as_buffer(), float) for each in sums["sum"])
+
+
+def sum_over_batches(
+    rows: DataFrame, partitions: int, vector_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """The sum of the equally long vectors that the batches of some non-empty rows give."""
+    sums = _summed_per_task(rows, vector_of)
+    while partitions > FAN_IN:
+        partitions = -(-partitions // FAN_IN)
+        sums = _summed_per_task(sums.repartition(partitions), _sum_of_sums)
+    return _sum_of_sums(sums.toArrow())

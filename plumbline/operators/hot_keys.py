@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.json_values import compact
+from plumbline.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
@@ -31,7 +32,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dic
     A slice holds about a quarter of the rows of an average shuffle partition, and a key is hot if
     it fills one. The sample's size is bounded by ``MAX_SLICES``, whatever the size of the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
     sample = (
         rows.select(*keys, *order)

@@ -15,9 +15,10 @@ from pyspark.sql.types import ArrayType
 
 from plumbline.functions.columns import ColumnOrName, as_column
 from plumbline.functions.json_values import JSON_OPTIONS
-from plumbline.operators.hot_keys import find_cuts, is_hot, position
+from plumbline.operators.hot_keys import find_cuts, is_hot, key_hash, position
+from plumbline.session import shuffle_partitions
 
-_SLICE, _CARRIED = "_slice", "_carried"
+_SLICE, _CARRIED, _TASK = "_slice", "_carried", "_task"
 
 
 class Fold(NamedTuple):
@@ -74,9 +75,16 @@ def scan(
     hot = is_hot(keys, cuts)
     sliced = rows.withColumn(_SLICE, F.when(hot, _slice_number(rows, position(keys, order), cuts)))
     carried = _carried_rows(sliced.where(hot), keys, folds)
-    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(F.desc_nulls_last(_CARRIED), *order)
-    folded = _fold(sliced.unionByName(carried, allowMissingColumns=True), within_slice, folds)
-    return folded.where(F.isnull(_CARRIED)).drop(_SLICE, _CARRIED)
+    # A hot key's totals come from the carried rows alone, so all its slices agree to the last bit.
+    totals = [name for name, fold in folds.items() if fold.end == Window.unboundedFollowing]
+    sliced = sliced.withColumns({name: F.when(F.isnull(_SLICE), F.col(name)) for name in totals})
+    # A key's slices go to consecutive tasks; hashing so few of them would pile some up.
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(key_hash(keys), F.lit(2**30)).cast("int") + F.coalesce(_SLICE, F.lit(0))
+    dealt = sliced.unionByName(carried, allowMissingColumns=True).withColumn(_TASK, task)
+    in_slice = Window.partitionBy(_TASK, *keys, _SLICE).orderBy(F.desc_nulls_last(_CARRIED), *order)
+    folded = _fold(dealt.repartitionById(tasks, _TASK), in_slice, folds)
+    return folded.where(F.isnull(_CARRIED)).drop(_SLICE, _CARRIED, _TASK)
 
 
 def _fold(rows: DataFrame, window, folds: dict[str, Fold]) -> DataFrame:
@@ -103,14 +111,12 @@ def _slice_number(rows: DataFrame, place: Column, cuts: dict[int, list[str]]) ->
 
 
 def _carried_rows(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
-    """One row per slice, standing for the key's other slices. The window sees only such rows."""
+    """One row per slice, standing for the key's earlier slices. The window sees only such rows."""
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
 
     def carry(name: str, fold: Fold) -> Column:
-        if fold.end == Window.unboundedFollowing:
-            whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return F.sum(name).over(whole) - F.coalesce(name, F.lit(0))
-        return fold.aggregate(name).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        end = fold.end if fold.end == Window.unboundedFollowing else -1
+        return fold.aggregate(name).over(slices.rowsBetween(Window.unboundedPreceding, end))
 
     return (
         sliced.groupBy(*keys, _SLICE)

@@ -20,6 +20,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(resolve(spark, table_path(data_dir, name)))
 
 
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    return ".csv" in files.first_data_file(spark, path)
+
+
 def read_table(spark: SparkSession, path: str, csv_schema: str | None = None) -> DataFrame:
     """A snapshot table, or Parquet or CSV as a file or folder.
 
@@ -28,7 +32,7 @@ def read_table(spark: SparkSession, path: str, csv_schema: str | None = None) ->
     path = resolve(spark, path)
     if (snapshot := SnapshotTable(spark, path)).exists():
         return snapshot.read()
-    if ".csv" not in files.first_data_file(spark, path):
+    if not _is_csv(spark, path):
         return spark.read.parquet(path)
     header = csv_files.csv_header(spark, path)
     schema = csv_schema or ", ".join(f"`{name}` string" for name in header)
@@ -46,11 +50,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """A Parquet file or folder as a stream; ``maxFilesPerTrigger`` and the like bound a batch."""
-    folder, slash, name = resolve(spark, path).rstrip("/").rpartition("/")
+    """Parquet or CSV as a stream; options such as ``maxFilesPerTrigger`` bound a batch."""
+    path = resolve(spark, path).rstrip("/")
     reader = spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **options})
     # The source insists on a folder unless it is given a pattern; this one matches just the path.
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    folder, slash, name = path.rpartition("/")
+    pattern = f"{folder}{slash}{{{name}}}"
+    if _is_csv(spark, path):
+        return reader.options(**csv_files.READ_OPTIONS).csv(pattern)
+    return reader.parquet(pattern)
 
 
 def spread(rows: DataFrame) -> DataFrame:

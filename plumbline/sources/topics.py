@@ -1,5 +1,6 @@
 """Topics of keyed messages: on a Kafka cluster, or a Parquet folder that stands in for one."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plumbline import schemas
 from plumbline.fields import MESSAGE_KEY
+from plumbline.sources import files
 from plumbline.sources.logs import AppendLog
-from plumbline.sources.snapshots import SnapshotTable
 from plumbline.sources.tables import stream_table
 
 START_POSITIONS = ("earliest", "latest")
@@ -81,15 +82,14 @@ class FolderTopic:
         """From ``latest``, only messages that arrive after the consumer's first run are read."""
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
-        messages = stream_table(self.spark, self.root, schemas.TOPIC_MESSAGES, **self.options)
-        if start == "earliest":
-            return messages
-        skipped = SnapshotTable(self.spark, f"{state_folder}/start")
-        if not skipped.exists():
+        arrival, marker = F.unix_micros("broker_time"), f"{state_folder}/skipped_until.json"
+        if not files.exists(self.spark, marker):
             backlog = self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.root)
-            skipped.replace(backlog.agg(F.max(F.unix_micros("broker_time")).alias("until")))
-        until = skipped.read().first().until
-        return messages if until is None else messages.where(F.unix_micros("broker_time") > until)
+            newest = backlog.agg(F.max(arrival)).first()[0] if start == "latest" else None
+            files.create_text(self.spark, marker, json.dumps(newest))
+        skipped_until = json.loads(files.read_text(self.spark, marker))
+        messages = stream_table(self.spark, self.root, schemas.TOPIC_MESSAGES, **self.options)
+        return messages if skipped_until is None else messages.where(arrival > skipped_until)
 
 
 type Topic = KafkaTopic | FolderTopic

@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from plumbline.listings.cleaning import training_rows
+from plumbline.models.linear import LinearLearner
+from plumbline.scoring.answers import ServedModel
 from plumbline.session import open_session
+from tests.builders import listings, priced_listings
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +16,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
         }
     )
@@ -32,3 +38,24 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def served(spark) -> ServedModel:
+    model = LinearLearner().fit(training_rows(listings(spark, priced_listings(200))))
+    return ServedModel(model, "m", "models:/m/1", "1")
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the end of the test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
