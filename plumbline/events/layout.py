@@ -45,16 +45,12 @@ _EVENT_TYPE = f"struct<{typed(ENVELOPE, 'variant')}, {_SECTION_TYPES}>"
 
 def open_messages(messages: DataFrame) -> DataFrame:
     """Add the JSON ``document``, the ``event`` in it, and a plain column for each of its fields."""
-    parsed = json_values.with_parsed(
-        messages, "document", F.try_validate_utf8(F.col("msg_value").cast("string"))
-    )
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    parsed = json_values.with_parsed(messages, "document", text)
     events = with_pinned(parsed, "event", F.col("document").try_cast(_EVENT_TYPE))
-    return events.withColumns(
-        {
-            name: (json_values.decimal if name in NUMBER_FIELDS else json_values.any_text)(raw(name))
-            for name in _PATHS
-        }
-    )
+    numbers = {name: json_values.decimal(raw(name)) for name in NUMBER_FIELDS}
+    texts = {name: json_values.any_text(raw(name)) for name in _PATHS if name not in numbers}
+    return events.withColumns(numbers | texts)
 
 
 def raw(name: str) -> Column:

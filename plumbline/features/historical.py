@@ -13,6 +13,8 @@ from plumbline.operators.latest import latest_per_key
 from plumbline.operators.scans import scan, through, total
 from plumbline.sources.frames import local_frame
 
+_ROWS_PER_PAIR = 10
+
 
 def historical_features(
     view: FeatureView,
@@ -41,13 +43,19 @@ def features_at(view: FeatureView, source: DataFrame, moment: datetime) -> DataF
 
 
 def newest_entities(view: FeatureView, source: DataFrame, count: int) -> DataFrame:
-    """The ``count`` newest distinct (key, event time) pairs, numbered in ``recency_no``."""
+    """The ``count`` newest distinct (key, event time) pairs, numbered in ``recency_no``.
+
+    The newest rows nearly always hold enough pairs; only if not is the whole table made distinct.
+    """
     pairs = source.select(view.key, view.event_time)
-    newest = pairs.distinct().orderBy(F.desc(view.event_time), view.key).limit(count)
-    numbered = [
-        {**pair, "recency_no": place}
-        for place, pair in enumerate(newest.toArrow().to_pylist(), start=1)
-    ]
+
+    def newest(rows: DataFrame, limit: int) -> DataFrame:
+        return rows.orderBy(F.desc(view.event_time), view.key).limit(limit)
+
+    found = newest(newest(pairs, _ROWS_PER_PAIR * count).distinct(), count).toArrow()
+    if len(found) < count:
+        found = newest(pairs.distinct(), count).toArrow()
+    numbered = [pair | {"recency_no": n} for n, pair in enumerate(found.to_pylist(), start=1)]
     schema = pairs.withColumn("recency_no", F.lit(0)).schema
     return local_frame(source.sparkSession, numbered, schema)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.features.view import FeatureView
-from plumbline.functions.times import EPOCH, from_micros
+from plumbline.functions.times import from_micros
 from plumbline.operators.joins import lookup
 from plumbline.operators.latest import latest_per_key
 from plumbline.sources.snapshots import SnapshotTable
@@ -37,9 +37,10 @@ class OnlineStore:
         view = self.view
         rows = view.bind(source)
         since = None if rebuild else self.materialized_until()
-        ends = ends or (_last_write(rows, view),)
-        ends = sorted(end for end in ends if since is None or end > since)
+        ends = sorted(end for end in ends or _last_write(rows, view) if since is None or end > since)
         if not ends:
+            if since is None:
+                self._write(_outside_runs(rows), rebuild)
             return
         happened = F.col(view.event_time)
         is_new = happened >= ends[0] - view.lifetime if since is None else happened > since
@@ -52,8 +53,7 @@ class OnlineStore:
 
     def upsert(self, source: DataFrame) -> None:
         """Merge rows of any age, in any order; an older row never replaces a newer one."""
-        rows = self.view.bind(source).withColumn("run_end", F.lit(None).cast("timestamp"))
-        self._write(rows, False, **self._table.notes())
+        self._write(_outside_runs(self.view.bind(source)), rebuild=False, **self._table.notes())
 
     def lookup(self, entities: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """Add ``found`` and the stored fields to each entity row; they are null for unknown keys."""
@@ -68,9 +68,14 @@ class OnlineStore:
         self._table.replace(latest_per_key(rows, [self.view.key], self.view.recency), **notes)
 
 
-def _last_write(rows: DataFrame, view: FeatureView) -> datetime:
+def _last_write(rows: DataFrame, view: FeatureView) -> list[datetime]:
+    """The greatest created time, or nothing for an empty source."""
     newest = rows.agg(F.unix_micros(F.max(view.created_time))).first()[0]
-    return EPOCH if newest is None else from_micros(newest)
+    return [] if newest is None else [from_micros(newest)]
+
+
+def _outside_runs(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_end", F.lit(None).cast("timestamp"))
 
 
 def skew_between(view: FeatureView, online: DataFrame, offline: DataFrame) -> DataFrame:

@@ -29,8 +29,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, in order."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """The names whose condition holds, in order. ``array_compact`` would leave generated code."""
+    names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def with_pinned(rows: DataFrame, name: str, column: Column) -> DataFrame:

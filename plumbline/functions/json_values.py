@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnOrName, with_pinned
+from plumbline.functions.columns import ColumnOrName, as_column, with_pinned
 from plumbline.functions.numbers import parse_decimal
 from plumbline.functions.times import ISO_OPTIONS
 from plumbline.schemas import typed
@@ -24,11 +24,13 @@ def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, shape: str = "va
     A repeated key takes its last value, for which this switches on the session's setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    rows = with_pinned(rows, name, F.try_parse_json(sealed))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return with_pinned(rows, name, F.when(intact, F.try_variant_get(name, "$[0]", shape)))
+    rows = with_pinned(rows, "_text", as_column(text))
+    seal = F.xxhash64("_text")
+    sealed = F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]"))
+    rows = with_pinned(rows, "_parsed", F.try_parse_json(sealed))
+    intact = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
+    value = F.when(intact, F.try_variant_get("_parsed", "$[0]", shape))
+    return with_pinned(rows, name, value).drop("_text", "_parsed")
 
 
 def object_of(keys: Iterable[str]) -> str:

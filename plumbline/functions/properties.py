@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.fields import NUMERICS, PROFILE_TEXTS
 from plumbline.functions.columns import ColumnOrName, as_column
 from plumbline.functions.numbers import shortest_text
-from plumbline.functions.texts import WHITE_SPACE, strip
+from plumbline.functions.texts import strip
 
 # What a record is taken to mean when it leaves a field out.
 DEFAULT_TEXTS = {
@@ -33,7 +33,7 @@ PROFILE_ID_DIGITS = 32
 
 def canonical_property_type(text: ColumnOrName = "property_type") -> Column:
     """``house`` for house or casa in any case; ``apartment`` for everything else, null too."""
-    is_house = as_column(text).rlike(rf"\A{WHITE_SPACE}*+(?i:house|casa){WHITE_SPACE}*+\z")
+    is_house = as_column(text).rlike(r"\A\p{IsWhite_Space}*+(?i:house|casa)\p{IsWhite_Space}*+\z")
     return F.when(is_house, "house").otherwise(DEFAULT_TEXTS["property_type"])
 
 

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName, as_column
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# The characters that have the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: ColumnOrName) -> Column:
     """Text without outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def or_default(text: ColumnOrName, default: str | Column) -> Column:

@@ -18,7 +18,7 @@ from plumbline.functions.json_values import JSON_OPTIONS
 from plumbline.operators.hot_keys import find_cuts, is_hot, key_hash, position
 from plumbline.session import shuffle_partitions
 
-_SLICE, _CARRIED, _TASK = "_slice", "_carried", "_task"
+_PLACE, _SLICE, _CARRIED, _TASK = "_place", "_slice", "_carried", "_task"
 
 
 class Fold(NamedTuple):
@@ -73,7 +73,7 @@ def scan(
         return _fold(rows, Window.partitionBy(*keys).orderBy(*order), folds)
 
     hot = is_hot(keys, cuts)
-    sliced = rows.withColumn(_SLICE, F.when(hot, _slice_number(rows, position(keys, order), cuts)))
+    sliced = _with_slice(rows, hot, position(keys, order), cuts)
     carried = _carried_rows(sliced.where(hot), keys, folds)
     # A hot key's totals come from the carried rows alone, so all its slices agree to the last bit.
     totals = [name for name, fold in folds.items() if fold.end == Window.unboundedFollowing]
@@ -96,18 +96,17 @@ def _fold(rows: DataFrame, window, folds: dict[str, Fold]) -> DataFrame:
     )
 
 
-def _slice_number(rows: DataFrame, place: Column, cuts: dict[int, list[str]]) -> Column:
-    """The number of cuts below the row's position, by binary search in a constant array."""
+def _with_slice(rows: DataFrame, hot: Column, place: Column, cuts: dict[int, list[str]]) -> DataFrame:
+    """Give hot rows the number of cuts below their position, by an unrolled binary search."""
     texts = [text for of_key in cuts.values() for text in of_key]
-    layout = ArrayType(rows.select(place).schema[0].dataType)
+    rows = rows.withColumns({_SLICE: F.when(hot, 0), _PLACE: F.when(hot, place)})
+    layout = ArrayType(rows.schema[_PLACE].dataType)
     bounds = F.from_json(F.lit(f"[{','.join(texts)}]"), layout, JSON_OPTIONS)
-    strides = F.lit([1 << power for power in reversed(range(len(texts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(bounds, further - 1) < place, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    for power in reversed(range(len(texts).bit_length())):
+        further = F.col(_SLICE) + 2**power
+        is_beyond = F.get(bounds, further - 1) < F.col(_PLACE)
+        rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(F.col(_SLICE)))
+    return rows.drop(_PLACE)
 
 
 def _carried_rows(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:

@@ -14,6 +14,7 @@ from plumbline.fields import FEATURES
 from plumbline.functions.properties import canonical_categories
 from plumbline.jobs.drift_checks import run_drift_check
 from plumbline.lifecycle.reports import DEFAULT_THRESHOLDS
+from plumbline.listings.splitting import split
 from plumbline.session import scratch_folder
 from plumbline.sources.tables import load, stream_table, table_path
 from plumbline.streaming.monitors import track_request_drift
@@ -43,6 +44,13 @@ def drift_z_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_shift.per_feature(mean_shift.against(reference, current))
 
 
+def drift_between_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean shifts from the train to the test split: how much drift is only sampling noise."""
+    splits = split(load(spark, data_dir, "listings"))
+    train, test = (mean_shift.moments(rows, FEATURES) for rows in (splits.train, splits.test))
+    return mean_shift.per_feature(mean_shift.against(train, test))
+
+
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's exact Wasserstein distance, also in reference standard deviations."""
     return distances.numeric_distances(_sides(spark, data_dir), FEATURES).select(

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from plumbline.fields import FEATURES, NUMERICS
+from plumbline.fields import FEATURES, NUMERICS, PROFILE_TEXTS
 from plumbline.plans.shared_sql import NEIGHBORHOOD, PROPERTY_TYPE, each, json_number, parsed
 
 _NAMES = "[" + each("'@'", FEATURES) + "]"
 _ALL_FEATURES = f"(SELECT unnest({_NAMES}) AS feature)"
 _IN_ORDER = f"ORDER BY list_position({_NAMES}, feature)"
+_COUNTED = ["bedrooms", "bathrooms", "parking_spaces"]
 _MONTH = "date_trunc('month', event_timestamp)::DATE"
 
 
@@ -109,20 +110,21 @@ FROM moved
 
 
 def _categories(table: str) -> str:
-    counts = ["bedrooms", "bathrooms", "parking_spaces"]
     return f"""(
         SELECT 0 AS part, feature, x FROM (UNPIVOT (
             SELECT {PROPERTY_TYPE} AS property_type, {NEIGHBORHOOD} AS neighborhood, city,
-                {each("if(isfinite(@::DOUBLE), @::DOUBLE::VARCHAR, NULL) AS @", counts)}
+                {each("if(isfinite(@::DOUBLE), @::DOUBLE::VARCHAR, NULL) AS @", _COUNTED)}
             FROM {table}
         ) ON COLUMNS(*) INTO NAME feature VALUE x)
     )"""
 
 
 DRIFT_JENSEN_SHANNON = f"""
-SELECT feature, count(*) AS categories, {_JENSEN_SHANNON} AS distance,
+SELECT feature, count(x) AS categories, {_JENSEN_SHANNON} AS distance,
     coalesce(distance >= 0.1, false) AS drifted
-FROM {_shares(_categories("listings"), _categories("current_predictions"))} GROUP BY feature
+FROM (SELECT unnest([{each("'@'", [*PROFILE_TEXTS, *_COUNTED])}]) AS feature)
+LEFT JOIN {_shares(_categories("listings"), _categories("current_predictions"))} USING (feature)
+GROUP BY feature
 """
 
 DRIFT_BY_CITY = f"""

@@ -45,6 +45,12 @@ def clean_training_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.training_rows(listings)
 
 
+def unusable_listings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that training sets aside, each with the columns that have to be repaired."""
+    unusable = cleaning.unusable_listings(load(spark, data_dir, "listings"))
+    return unusable.select("listing_id", "offending_columns")
+
+
 def refresh_base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price per square metre before and after an update from the city table."""
     listings, cities = load(spark, data_dir, "listings"), load(spark, data_dir, "city_prices")

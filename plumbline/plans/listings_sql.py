@@ -9,6 +9,13 @@ SELECT listing_id, {PROPERTY_TYPE} AS property_type, {NEIGHBORHOOD} AS neighborh
 FROM listings WHERE {each("isfinite(@::DOUBLE)", [*NUMERICS, "price"], " AND ")}
 """
 
+UNUSABLE_LISTINGS_REPORT = f"""
+SELECT listing_id,
+    flatten([{each("if(isfinite(@::DOUBLE), [], ['@'])", [*NUMERICS, "price"])}])
+        AS offending_columns
+FROM listings ANTI JOIN ({CLEAN_TRAINING_LISTINGS}) USING (listing_id)
+"""
+
 REFRESH_BASE_PRICES = """
 SELECT listing_id, c.city IS NOT NULL AS city_known, l.base_price_m2 AS previous_base_price_m2,
     coalesce(c.base_price_m2, l.base_price_m2) AS base_price_m2,
@@ -61,11 +68,11 @@ SELECT name AS column_name, place::INT AS column_no,
     CASE WHEN name = 'listing_id' THEN 'id' WHEN name = 'price' THEN 'target'
          WHEN name IN ('property_type', 'neighborhood') THEN 'categorical'
          WHEN kind = 'VARCHAR' THEN 'audit' ELSE 'numeric' END AS column_role,
-    count(*) AS row_count, count(*) - count(text) AS null_count,
+    count(cells.name) AS row_count, row_count - count(text) AS null_count,
     count(*) FILTER (kind = 'DOUBLE' AND NOT isfinite(try_cast(text AS DOUBLE)))
         AS non_finite_count,
     count(*) FILTER (text = '') AS empty_count
-FROM cells JOIN layout USING (name) GROUP BY name, place, kind
+FROM layout LEFT JOIN cells USING (name) GROUP BY name, place, kind
 """
 
 BASELINE_ACCURACY_BY_CITY = f"""

@@ -25,13 +25,14 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, csv_schema: str | None = None) -> DataFrame:
-    """A snapshot table, or Parquet or CSV as a file or folder.
+    """A snapshot table without its bookkeeping columns, or Parquet or CSV as a file or folder.
 
     CSV must have the header of ``csv_schema``; without one, all its columns are read as text.
     """
     path = resolve(spark, path)
     if (snapshot := SnapshotTable(spark, path)).exists():
-        return snapshot.read()
+        rows = snapshot.read()
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
     if not _is_csv(spark, path):
         return spark.read.parquet(path)
     header = csv_files.csv_header(spark, path)
@@ -61,9 +62,13 @@ def stream_table(spark: SparkSession, path: str, schema: str, **options: str) ->
     return reader.parquet(pattern)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input of a few small files to all cores, ahead of expensive work on each row."""
+def spread(rows: DataFrame, files_of: DataFrame | None = None) -> DataFrame:
+    """Deal out an input of a few small files to all cores, ahead of expensive work on each row.
+
+    A stream is judged by ``files_of``, the same files read as a batch. Large inputs stay as they are.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
+    scanned = rows if files_of is None else files_of
+    if scanned.rdd.getNumPartitions() <= cores and len(scanned.inputFiles()) < cores:
         return rows.repartition(cores)
     return rows

@@ -11,7 +11,7 @@ from plumbline import schemas
 from plumbline.fields import MESSAGE_KEY
 from plumbline.sources import files
 from plumbline.sources.logs import AppendLog
-from plumbline.sources.tables import stream_table
+from plumbline.sources.tables import spread, stream_table
 
 START_POSITIONS = ("earliest", "latest")
 _KAFKA_SCHEME = "kafka://"
@@ -83,13 +83,15 @@ class FolderTopic:
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
         arrival, marker = F.unix_micros("broker_time"), f"{state_folder}/skipped_until.json"
+        backlog = self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.root)
         if not files.exists(self.spark, marker):
-            backlog = self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.root)
             newest = backlog.agg(F.max(arrival)).first()[0] if start == "latest" else None
             files.create_text(self.spark, marker, json.dumps(newest))
         skipped_until = json.loads(files.read_text(self.spark, marker))
         messages = stream_table(self.spark, self.root, schemas.TOPIC_MESSAGES, **self.options)
-        return messages if skipped_until is None else messages.where(arrival > skipped_until)
+        if skipped_until is not None:
+            messages = messages.where(arrival > skipped_until)
+        return spread(messages, files_of=backlog)
 
 
 type Topic = KafkaTopic | FolderTopic

@@ -12,7 +12,6 @@ from plumbline.functions.times import HOUR, floor_time, utc_date
 from plumbline.session import cached
 from plumbline.sources.logs import AppendLog
 from plumbline.sources.snapshots import SnapshotTable
-from plumbline.sources.tables import spread
 from plumbline.sources.topics import Topic
 from plumbline.streaming.runner import drain
 
@@ -36,7 +35,7 @@ def ingest_events(topic: Topic, store: EventStore, state: str, start: str = "ear
     report = IngestReport()
 
     def merge(messages: DataFrame) -> None:
-        with cached(decoding.decode(spread(messages))) as decoded:
+        with cached(decoding.decode(messages)) as decoded:
             consumed, skipped = decoded.agg(F.count("*"), F.count("reason")).first()
             quarantine = skipped_messages(topic.spark, f"{state}/quarantine")
             quarantine.append(decoding.invalid_messages(decoded))

@@ -1,8 +1,6 @@
 """Compares Spark results with DuckDB's, or with expected rows, whatever their order."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,9 +24,7 @@ def table_of(frame: DataFrame, *order: str) -> pd.DataFrame:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as output:
-        frame.explain("formatted")
-    return output.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(sql: str, data_dir: str):

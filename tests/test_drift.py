@@ -8,12 +8,14 @@ from plumbline import schemas
 from plumbline.drift import distances, mean_shift
 from plumbline.jobs.drift_checks import run_drift_check
 from plumbline.lifecycle.reports import read_report_files, report_metrics
+from plumbline.listings.splitting import split
 from plumbline.plans import drift as plans
 from plumbline.plans.drift_sql import DRIFT_WASSERSTEIN
 from plumbline.sources.frames import local_frame
+from plumbline.sources.tables import load
 from tests.brute_force import wasserstein
 from tests.builders import at, listings, stored_event
-from tests.comparing import run_sql, tuples_of
+from tests.comparing import run_sql, table_of, tuples_of
 
 
 def table(spark, **columns):
@@ -82,6 +84,16 @@ def test_estimates_on_the_tables_are_near_the_exact_distances(spark, medium_data
     assert dict(estimates) == pytest.approx(exact, abs=0.009)
 
 
+def test_shifts_between_the_splits_equal_pandas(spark, medium_data):
+    splits = split(load(spark, medium_data, "listings"))
+    train, test = (table_of(rows, "listing_id") for rows in (splits.train, splits.test))
+    shifts = tuples_of(plans.drift_between_splits(spark, medium_data), "feature", "z_shift")
+    assert len(shifts) == 9
+    for feature, z_shift in shifts:
+        old, new = (side[feature][np.isfinite(side[feature])] for side in (train, test))
+        assert z_shift == pytest.approx(abs(new.mean() - old.mean()) / old.std())
+
+
 def test_each_model_is_judged_by_its_own_region_features_and_limits(spark):
     homes = [{"region": r, "area_m2": a, "floor": a} for r, a in [("N", 1), ("N", 3), ("S", 80), (None, 90)]]
     events = [stored_event(name, "p", at(), model_name=name, area_m2=44.0, floor=44.0) for name in "abcd"]

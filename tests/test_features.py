@@ -44,6 +44,13 @@ def test_retrieval_sees_neither_the_future_nor_beyond_the_lifetime(spark):
     assert totals == {"found": 2, "too_early": 1, "expired": 1, "unknown": 1, "incomplete": 2}
 
 
+def test_newest_entities_are_found_behind_many_copies_of_one_pair(spark):
+    copies = [stored_event(f"copy{number}", "hot", at(days=9)) for number in range(50)]
+    source = source_of(spark, *copies, stored_event("b", "b", at()), stored_event("a", "a", at()))
+    newest = historical.newest_entities(VIEW, source, 2)
+    assert tuples_of(newest) == [("a", at(), 2), ("hot", at(days=9), 1)]
+
+
 def test_the_view_refuses_undeclared_and_missing_fields(spark, online):
     source = source_of(spark)
     with pytest.raises(ValueError, match="does not declare: event_type"):
@@ -83,6 +90,7 @@ def test_runs_take_only_their_period_and_skew_shows_what_they_missed(spark, onli
 
 def test_an_empty_source_gives_an_empty_store_and_a_clear_failure(spark, online):
     online.materialize(source_of(spark))
+    assert online.materialized_until() is None
     entities = local_frame(spark, [(1, "p", None), (2, None, None)], ENTITIES)
     assert tuples_of(online.lookup(entities, ["city"]), "found", "city") == [(False, None)] * 2
     with pytest.raises(ValueError, match="is empty"):
