@@ -105,10 +105,17 @@ def publish(
 
 
 def accept(
-    spark: SparkSession, *, posts: str, topic: str, quarantine: str, topic_options: Sequence[str] = ()
+    spark: SparkSession,
+    *,
+    posts: str,
+    topic: str,
+    quarantine: str,
+    topic_options: Sequence[str] = (),
 ) -> None:
     """Check posted events against the event schema, complete them and publish them."""
-    publishing.publish_posted(read_table(spark, posts), _topic(spark, topic, topic_options), quarantine)
+    publishing.publish_posted(
+        read_table(spark, posts), _topic(spark, topic, topic_options), quarantine
+    )
 
 
 def ingest(
@@ -154,7 +161,9 @@ def refresh_features(
     """Run ingest and materialize, then check historical and online retrieval."""
     stores = EventStore(spark, events), OnlineStore(spark, online, PREDICTION_FEATURES)
     report = feature_store.refresh(_topic(spark, topic, topic_options), *stores, state, rebuild)
-    print(report.ingest, f"offline: {len(report.offline)} rows", f"online: {report.online}", sep="\n")
+    print(
+        report.ingest, f"offline: {len(report.offline)} rows", f"online: {report.online}", sep="\n"
+    )
 
 
 def features(

@@ -78,7 +78,10 @@ def train(
     SPLITS is the output of split. STORE holds the registry, the tracking records and a folder per
     run with the saved model, its ranking, previews and summary.
     """
-    parts, options = read_splits(spark, splits), {"candidates": _candidates(estimators), "folds": folds}
+    parts, options = read_splits(spark, splits), {
+        "candidates": _candidates(estimators),
+        "folds": folds,
+    }
     selection = train_and_register(parts, ModelStore(spark, store), model, alias, **options)
     selection.report(spark).show(truncate=False)
 
@@ -98,7 +101,9 @@ def check_drift(
     """Compare current data with the reference, and write a drift report to REPORTS/MODEL."""
     tables = read_table(spark, reference), read_table(spark, current)
     rule = RetrainRule(max_drift_ratio, max_z_shift)
-    result = drift_checks.run_drift_check(*tables, f"{reports}/{model}", features, rule, prediction_column)
+    result = drift_checks.run_drift_check(
+        *tables, f"{reports}/{model}", features, rule, prediction_column
+    )
     result.show(truncate=False, vertical=True)
 
 
@@ -164,7 +169,13 @@ def promote(
     """
     opened, models = ModelStore(spark, store), _models(spark, model, model_table)
     decisions = promoting.promote(
-        models, opened.registry, opened.runs(), output, _gates(limits), candidate_alias, champion_alias
+        models,
+        opened.registry,
+        opened.runs(),
+        output,
+        _gates(limits),
+        candidate_alias,
+        champion_alias,
     )
     return _finish(decisions.drop("checks"))
 

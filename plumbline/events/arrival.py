@@ -23,7 +23,7 @@ def with_run_number(decoded: DataFrame, valid_per_run: int = MESSAGES_PER_RUN) -
 
 
 def bounded_runs(decoded: DataFrame, valid_per_run: int = MESSAGES_PER_RUN) -> DataFrame:
-    """Per run and topic partition: where it starts, where the next resumes, and what it consumed."""
+    """Per run and topic partition: where it starts, where the next resumes, and its counts."""
     valid = F.col("valid")
     return (
         with_run_number(decoded, valid_per_run)
@@ -48,7 +48,9 @@ def lateness(events: DataFrame) -> DataFrame:
         utc_date("created_timestamp").alias("arrival_date"),
         F.unix_micros(F.least("event_timestamp", "created_timestamp")).alias("time"),
     )
-    marked = scan(materialize(times), ["msg_partition"], ["msg_offset"], newest=through(F.max, "time"))
+    marked = scan(
+        materialize(times), ["msg_partition"], ["msg_offset"], newest=through(F.max, "time")
+    )
     lag = F.col("newest") - F.col("time")
     return marked.groupBy("msg_partition", "arrival_date").agg(
         F.count("*").alias("events"),

@@ -43,7 +43,9 @@ def prediction_messages(scored: DataFrame) -> DataFrame:
             "event_id": F.format_string("request-%d-%d", *LOG_KEY),
             "event_timestamp": iso_text("logged_at"),
             "property_type_label": property_type_label(),
-            "prediction_difference_percent": F.coalesce("prediction_difference_percent", F.lit(0.0)),
+            "prediction_difference_percent": F.coalesce(
+                "prediction_difference_percent", F.lit(0.0)
+            ),
             **{name: F.lit(DEFAULTS[name]) for name in _FIXED_FIELDS},
         }
     )

@@ -85,7 +85,9 @@ def _outcomes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     def winning(name: str):
         return F.when(old_stays, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
 
-    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
+    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise(
+        "replaced"
+    )
     return changes.unionByName(untouched, allowMissingColumns=True).select(
         "event_id",
         outcome.alias("outcome"),

@@ -60,8 +60,10 @@ def newest_entities(view: FeatureView, source: DataFrame, count: int) -> DataFra
     return local_frame(source.sparkSession, numbered, schema)
 
 
-def lookup_coverage(view: FeatureView, source: DataFrame, entities: DataFrame, time: str) -> DataFrame:
-    """Per month: how many entity rows get features, how old these are, and why the rest get none."""
+def lookup_coverage(
+    view: FeatureView, source: DataFrame, entities: DataFrame, time: str
+) -> DataFrame:
+    """Per month: how many entity rows get features, of what age, and why the rest get none."""
     asks, age = F.col("asks"), F.unix_micros(time) - F.unix_micros("last_event")
     events = source.select(view.key, F.col(view.event_time).alias(time), F.lit(0).alias("asks"))
     instants = (
@@ -70,7 +72,9 @@ def lookup_coverage(view: FeatureView, source: DataFrame, entities: DataFrame, t
         .withColumn("event", F.when(asks == 0, F.col(time)))
     )
     timeline = scan(
-        instants.groupBy(view.key, time).agg(F.sum(asks).alias("asks"), F.max("event").alias("event")),
+        instants.groupBy(view.key, time).agg(
+            F.sum(asks).alias("asks"), F.max("event").alias("event")
+        ),
         [view.key],
         [time],
         sample_from=instants,

@@ -37,7 +37,9 @@ class OnlineStore:
         view = self.view
         rows = view.bind(source)
         since = None if rebuild else self.materialized_until()
-        ends = sorted(end for end in ends or _last_write(rows, view) if since is None or end > since)
+        ends = sorted(
+            end for end in ends or _last_write(rows, view) if since is None or end > since
+        )
         if not ends:
             if since is None:
                 self._write(_outside_runs(rows), rebuild)
@@ -56,7 +58,7 @@ class OnlineStore:
         self._write(_outside_runs(self.view.bind(source)), rebuild=False, **self._table.notes())
 
     def lookup(self, entities: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-        """Add ``found`` and the stored fields to each entity row; they are null for unknown keys."""
+        """Add ``found`` and the stored fields to each entity row; null for unknown keys."""
         key, fields = self.view.key, self.view.declared(fields)
         stored = self.read().select(key, F.lit(True).alias("found"), *fields)
         answers = lookup(entities, stored, [key])

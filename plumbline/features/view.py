@@ -36,7 +36,9 @@ class FeatureView:
     def bind(self, source: DataFrame, requested: Sequence[str] | None = None) -> DataFrame:
         """The source's key, times and typed fields; fails if it lacks anything that is declared."""
         names = self.declared(requested)
-        require_columns(source, (self.key, *self.recency, *self.fields), f"the source of {self.name}")
+        require_columns(
+            source, (self.key, *self.recency, *self.fields), f"the source of {self.name}"
+        )
         typed = (F.col(name).cast(self.fields[name]) for name in names)
         return source.select(self.key, self.row_id, self.event_time, self.created_time, *typed)
 

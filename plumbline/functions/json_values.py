@@ -16,7 +16,9 @@ from plumbline.schemas import typed
 JSON_OPTIONS = {**ISO_OPTIONS, "ignoreNullFields": "false"}
 
 
-def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, shape: str = "variant") -> DataFrame:
+def with_parsed(
+    rows: DataFrame, name: str, text: ColumnOrName, shape: str = "variant"
+) -> DataFrame:
     """Add the text's JSON value, parsed once; null unless it is exactly one value of that shape.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an array,

@@ -40,7 +40,9 @@ def canonical_property_type(text: ColumnOrName = "property_type") -> Column:
 def canonical_neighborhood(text: ColumnOrName = "neighborhood") -> Column:
     """The stripped name with its accents restored; the default for null."""
     name = strip(text)
-    spellings = F.create_map(*(F.lit(form) for pair in NEIGHBORHOOD_SPELLINGS.items() for form in pair))
+    spellings = F.create_map(
+        *(F.lit(form) for pair in NEIGHBORHOOD_SPELLINGS.items() for form in pair)
+    )
     return F.coalesce(F.try_element_at(spellings, name), name, F.lit(DEFAULT_TEXTS["neighborhood"]))
 
 

@@ -40,7 +40,10 @@ def score_requests(
         scored = scored_records(checked, city_prices, served)
         outputs = [
             (prediction_log(spark, log).append, log_rows(checked, scored, served)),
-            (rejected_requests(spark, quarantine).append, checked.where(F.col("status") == "rejected")),
+            (
+                rejected_requests(spark, quarantine).append,
+                checked.where(F.col("status") == "rejected"),
+            ),
         ]
         if topic is not None:
             outputs.append((topic.publish, prediction_messages(with_gap_tags(scored))))

@@ -92,7 +92,9 @@ def audit_served_versions(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Compare the version that answered each log row with the one its alias then pointed to."""
     keys = ["model_name", "model_alias"]
     labelled = log.where(all_of(F.col(name) != "" for name in (*keys, "model_version")))
-    served = labelled.select(*LOG_KEY, "logged_at", *keys, F.col("model_version").alias("served_version"))
+    served = labelled.select(
+        *LOG_KEY, "logged_at", *keys, F.col("model_version").alias("served_version")
+    )
     moves = _entries(registry, "alias", *keys, "model_version")
     expected = F.col("match.model_version")
     return (
@@ -137,7 +139,9 @@ class Registry:
         following = (F.coalesce("greatest", F.lit(0)) + 1).cast("string").alias("model_version")
         known = models.select("model_name").join(greatest, "model_name", "left")
         versions = materialize(known.select("model_name", following))
-        registrations = versions.withColumns({"entry_type": F.lit("register"), "run_id": F.lit(run_id)})
+        registrations = versions.withColumns(
+            {"entry_type": F.lit("register"), "run_id": F.lit(run_id)}
+        )
         self._append(registrations.unionByName(_moves(versions, alias), allowMissingColumns=True))
         return versions
 
@@ -149,7 +153,8 @@ class Registry:
         """Number and date the entries so that they follow all others, even if a clock ran ahead."""
         if entries.isEmpty():
             return
-        last_id, last_time = self.read().agg(F.max("entry_id"), F.max(F.unix_micros("logged_at"))).first()
+        last = self.read().agg(F.max("entry_id"), F.max(F.unix_micros("logged_at")))
+        last_id, last_time = last.first()
         entries = entries.withColumn("is_alias", F.col("entry_type") == "alias")
         stamped = scan(entries, [], ["model_name", "is_alias"], entry_id=row_number()).withColumns(
             {

@@ -42,7 +42,9 @@ def _predict(artifact: bytes, records: pa.Table) -> np.ndarray:
     wanted = session.get_inputs()
     if missing := [column.name for column in wanted if column.name not in records.column_names]:
         raise ValueError(f"the model needs columns that the records lack: {', '.join(missing)}")
-    feed = {c.name: records[c.name].to_numpy().astype(_ELEMENT_TYPES[c.type])[:, None] for c in wanted}
+    feed = {
+        c.name: records[c.name].to_numpy().astype(_ELEMENT_TYPES[c.type])[:, None] for c in wanted
+    }
     return session.run(None, feed)[0].astype(float).reshape(len(records))
 
 

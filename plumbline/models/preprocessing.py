@@ -52,7 +52,9 @@ class Preprocessor:
     def describe(self) -> list[tuple]:
         """One record in ``INPUT_LAYOUT`` per encoded input: the indicators, then the numbers."""
         indicators = [(name, c, None, None) for name in CATEGORICALS for c in self.categories[name]]
-        numbers = [(name, None, *scale) for name, *scale in zip(NUMERICS, self.centers, self.spreads)]
+        numbers = [
+            (name, None, *scale) for name, *scale in zip(NUMERICS, self.centers, self.spreads)
+        ]
         return [(number, *rest) for number, rest in enumerate(indicators + numbers)]
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:

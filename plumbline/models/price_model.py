@@ -39,5 +39,7 @@ class PriceModel(ABC):
 
     @classmethod
     @abstractmethod
-    def read(cls, spark: SparkSession, folder: str, preprocessor: Preprocessor, state: dict) -> Self:
+    def read(
+        cls, spark: SparkSession, folder: str, preprocessor: Preprocessor, state: dict
+    ) -> Self:
         """The inverse of ``write``."""

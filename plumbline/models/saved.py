@@ -43,7 +43,9 @@ def load_preprocessor(spark: SparkSession, path: str) -> Preprocessor:
 def save_model(spark: SparkSession, model: PriceModel, path: str) -> None:
     with new_version(spark, path) as version:
         state = model.write(version.path)
-        version.manifest.update(_describe(model.preprocessor), kind=type(model).__name__, state=state)
+        version.manifest.update(
+            _describe(model.preprocessor), kind=type(model).__name__, state=state
+        )
 
 
 def load_model(spark: SparkSession, path: str) -> PriceModel:

@@ -28,7 +28,9 @@ class BinnedInputs:
         for _ in range(depth):
             gains = self._gains(nodes, first, count, repeated_errors)
             (split,) = np.nonzero(gains.max(axis=1) > 0)
-            feature[first + split], cut[first + split] = np.divmod(gains[split].argmax(axis=1), BINS)
+            feature[first + split], cut[first + split] = np.divmod(
+                gains[split].argmax(axis=1), BINS
+            )
             left[first + split] = count + 2 * np.arange(len(split))
             tested = feature[nodes]
             child = left[nodes] + goes_right(tested, self.bins[tested, examples], cut[nodes])
@@ -43,7 +45,8 @@ class BinnedInputs:
         cells = (self.cells + nodes * self.edges.size).ravel()
 
         def sides(weights) -> tuple[np.ndarray, np.ndarray]:
-            sums = np.bincount(cells, weights, count * self.edges.size).reshape(count, -1, BINS)[first:]
+            sums = np.bincount(cells, weights, count * self.edges.size)
+            sums = sums.reshape(count, -1, BINS)[first:]
             side = sums.cumsum(axis=2, dtype=float)
             whole = side[:, :1, -1:].copy()
             side[:, :CODED] = sums[:, :CODED] * (self.edges[:CODED] > 0)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 FAN_IN = 16
 
 
-def _summed_per_task(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def _summed_per_task(
+    rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(vector_of(batch) for batch in batches)
         if isinstance(total, np.ndarray):

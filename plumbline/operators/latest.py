@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import ColumnOrName
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """The whole row with the greatest ``order`` (nulls lowest) per key. Null keys form groups."""
     others = F.struct(*(name for name in rows.columns if name not in keys))
     winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_winner"))

@@ -64,8 +64,8 @@ def scan(
 
     Null keys form groups, and without keys the whole table is one. Rows that tie in ``order`` stay
     in one slice, so the order should tell most rows apart. Hot keys are looked for right away, in
-    ``rows`` or in a cheaper ``sample_from`` with the same keys and order. Their rows are read twice,
-    so expensive or non-deterministic input should be materialized first.
+    ``rows`` or in a cheaper ``sample_from`` with the same keys and order. Their rows are read
+    twice, so expensive or non-deterministic input should be materialized first.
     """
     cuts = find_cuts(rows if sample_from is None else sample_from, keys, order)
     rows = rows.withColumns({name: fold.column for name, fold in folds.items()})
@@ -96,7 +96,9 @@ def _fold(rows: DataFrame, window, folds: dict[str, Fold]) -> DataFrame:
     )
 
 
-def _with_slice(rows: DataFrame, hot: Column, place: Column, cuts: dict[int, list[str]]) -> DataFrame:
+def _with_slice(
+    rows: DataFrame, hot: Column, place: Column, cuts: dict[int, list[str]]
+) -> DataFrame:
     """Give hot rows the number of cuts below their position, by an unrolled binary search."""
     texts = [text for of_key in cuts.values() for text in of_key]
     rows = rows.withColumns({_SLICE: F.when(hot, 0), _PLACE: F.when(hot, place)})

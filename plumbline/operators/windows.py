@@ -29,7 +29,12 @@ def trailing_sums(
 
 
 def trailing_at_each_time(
-    rows: DataFrame, time: str, keys: Sequence[str], span: timedelta, aggregate: Callable, value: str
+    rows: DataFrame,
+    time: str,
+    keys: Sequence[str],
+    span: timedelta,
+    aggregate: Callable,
+    value: str,
 ) -> DataFrame:
     """Per key and distinct time, ``F.sum``, ``F.max`` or ``F.min`` of the trailing ``value``.
 

@@ -76,7 +76,9 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature judged by the distance that suits it, and the verdict on the whole data set."""
     report = distances.column_report(distances.numeric_distances(_sides(spark, data_dir), FEATURES))
-    return report.select(F.inline_outer("columns"), "drifted_columns", "drifted_share", "dataset_drift")
+    return report.select(
+        F.inline_outer("columns"), "drifted_columns", "drifted_share", "dataset_drift"
+    )
 
 
 def drift_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,10 +183,9 @@ SELECT model_name,
     (SELECT count(*) FROM current_predictions c WHERE c.model_name = m.model_name) AS current_rows,
     coalesce(total, 0)::INT AS total_features, coalesce(moved, []) AS drifted_features,
     len(drifted_features) / total AS drift_ratio,
-    coalesce(
-        drift_ratio >= if(isfinite(retrain_rule.max_drift_ratio), retrain_rule.max_drift_ratio, 0.3),
-        false
-    ) AS retrain_required
+    coalesce(drift_ratio >= if(
+        isfinite(retrain_rule.max_drift_ratio), retrain_rule.max_drift_ratio, 0.3
+    ), false) AS retrain_required
 FROM model_configs m LEFT JOIN judged USING (model_name)
 """
 
@@ -206,7 +205,8 @@ pairs AS (
     SELECT *, NULL::DATE AS reference_month, 0 AS drifted_count, month_start AS next_reference
     FROM months WHERE step = 1
     UNION ALL
-    SELECT m.*, w.next_reference, coalesce(moved, 0), if(moved >= 3, m.month_start, w.next_reference)
+    SELECT m.*, w.next_reference, coalesce(moved, 0),
+        if(moved >= 3, m.month_start, w.next_reference)
     FROM walk w JOIN months m ON m.model_name = w.model_name AND m.step = w.step + 1
     LEFT JOIN pairs p ON p.model_name = m.model_name AND p.month_start = m.month_start
         AND p.reference_month = w.next_reference

@@ -39,16 +39,27 @@ def accept_posted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     posts = load(spark, data_dir, "topic_messages")
     publishing.publish_posted(posts, topic, scratch_folder(spark, "quarantine"))
-    headline = ["event_id", "event_type", "event_version", "endpoint", "model_version", "model_alias"]
-    return building.with_headline(topic.read()).select(*MESSAGE_KEY, "msg_key", *headline, "msg_value")
+    headline = [
+        "event_id",
+        "event_type",
+        "event_version",
+        "endpoint",
+        "model_version",
+        "model_alias",
+    ]
+    return building.with_headline(topic.read()).select(
+        *MESSAGE_KEY, "msg_key", *headline, "msg_value"
+    )
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each message can be ingested and why not; invalid ones are written to a quarantine."""
+    """Whether each message can be ingested and why not; invalid ones go to a quarantine."""
     verdicts = materialize(decoding.verdicts(_decoded(spark, data_dir)))
     quarantine = ingest.skipped_messages(spark, scratch_folder(spark, "quarantine"))
     quarantine.append(decoding.invalid_messages(verdicts))
-    return verdicts.select(*MESSAGE_KEY, F.isnull("reason").alias("valid"), "reason", "missing_fields")
+    return verdicts.select(
+        *MESSAGE_KEY, F.isnull("reason").alias("valid"), "reason", "missing_fields"
+    )
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +99,6 @@ def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of valid and skipped messages by reason, kept up from the streamed topic."""
     output = scratch_folder(spark, "ingest-health")
-    return ingest.track_ingest_health(_event_topic(spark, data_dir).stream("earliest", output), output)
+    return ingest.track_ingest_health(
+        _event_topic(spark, data_dir).stream("earliest", output), output
+    )

@@ -54,7 +54,9 @@ def served_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = lookups.where(is_finite("sale_price"))
     version, prediction = ["model_name", "model_version"], "ml_prediction_value"
     source = _source(spark, data_dir)
-    pairs = historical.historical_features(VIEW, source, sales, "lookup_time", [*version, prediction])
+    pairs = historical.historical_features(
+        VIEW, source, sales, "lookup_time", [*version, prediction]
+    )
     return accuracy(pairs.where(is_finite(prediction)), "sale_price", prediction, version)
 
 

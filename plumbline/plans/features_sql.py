@@ -98,7 +98,9 @@ SELECT property_profile_id, event_timestamp,
     {_SERVED}
 FROM (
     FROM current_predictions
-    QUALIFY row_number() OVER (PARTITION BY property_profile_id, event_timestamp {_NEWEST_FIRST}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY property_profile_id, event_timestamp {_NEWEST_FIRST}
+    ) = 1
 )
 QUALIFY recency_no <= 10
 """

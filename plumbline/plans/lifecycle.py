@@ -1,4 +1,4 @@
-"""Queries on a model's life: drift reports, retraining, tracked runs, the registry and promotion."""
+"""Queries on a model's life: drift reports, retraining, runs, the registry and promotion."""
 
 from collections.abc import Callable
 
@@ -47,19 +47,21 @@ def retrain_history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     history = scratch_folder(spark, "history")
     append_json_lines(retraining.decision_lines(load(spark, data_dir, "drift_reports")), history)
     is_error = (F.col("status") == retraining.ERROR).alias("is_error")
-    return retraining.history_tail(retraining.read_history(spark, history)).select(
-        "model_name", "recency_no", "report_id", "checked_at", is_error, "retrain_decision", "reasons"
-    )
+    tail = retraining.history_tail(retraining.read_history(spark, history))
+    report = ["model_name", "recency_no", "report_id", "checked_at"]
+    return tail.select(*report, is_error, "retrain_decision", "reasons")
 
 
 def publish_drift_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each model's champion and newest drift gauges to a status table, and return it."""
-    inputs = (load(spark, data_dir, name) for name in ("model_configs", "drift_reports", "registry_log"))
+    inputs = (
+        load(spark, data_dir, name) for name in ("model_configs", "drift_reports", "registry_log")
+    )
     return publish_status(*inputs, scratch_folder(spark, "drift-status"))
 
 
 def retrain_if_needed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a candidate for the models whose newest report asks for one; return the history lines."""
+    """Train a candidate where a model's newest report asks for one; return the history lines."""
     store = _store_with_registry_copy(spark, data_dir)
     lines = retraining.retrain_where_needed(
         load(spark, data_dir, "model_configs"),
@@ -69,13 +71,17 @@ def retrain_if_needed(spark: SparkSession, data_dir: str) -> DataFrame:
         _trainer(load(spark, data_dir, "listings"), store),
     )
     training = ["candidate_version", "estimator", "test_rmse"]
-    return lines.select("model_name", "report_id", "retrain_decision", "reasons", "status", *training)
+    return lines.select(
+        "model_name", "report_id", "retrain_decision", "reasons", "status", *training
+    )
 
 
 def run_model_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the main model from drift check to promotion, on a copy of the registry."""
     store = _store_with_registry_copy(spark, data_dir)
-    listings, events = load(spark, data_dir, "listings"), load(spark, data_dir, "current_predictions")
+    listings, events = load(spark, data_dir, "listings"), load(
+        spark, data_dir, "current_predictions"
+    )
     output = scratch_folder(spark, "model-loop")
     return run_model_loop(MAIN_MODEL, listings, events, store, output, _trainer(listings, store))
 
@@ -89,7 +95,8 @@ def promote_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the candidates that pass all gates in a copy of the registry; return each outcome."""
     models, tracked = load(spark, data_dir, "model_configs"), load(spark, data_dir, "training_runs")
     store = _store_with_registry_copy(spark, data_dir)
-    return promote(models, store.registry, tracked, scratch_folder(spark, "promotion")).drop("checks")
+    decisions = promote(models, store.registry, tracked, scratch_folder(spark, "promotion"))
+    return decisions.drop("checks")
 
 
 def candidate_versus_champion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +119,10 @@ def served_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every selection's candidates, ranked by validation RMSE, as CSV; return that ranking."""
-    ranking, path = runs.ranking(load(spark, data_dir, "training_runs")), scratch_folder(spark, "ranking")
+    """Write every selection's candidates, ranked by validation RMSE, as CSV and return them."""
+    ranking, path = runs.ranking(load(spark, data_dir, "training_runs")), scratch_folder(
+        spark, "ranking"
+    )
     write_csv(ranking, path)
     return read_csv(spark, path, ranking.schema.toDDL())
 

@@ -80,7 +80,8 @@ LEFT JOIN {_aliased("champion")} USING (model_name)
 
 _CHECKS = """(
     WITH measured AS (
-        SELECT *, list_filter(metrics, lambda entry: entry.metric = gate.name)[-1].metric_value AS v,
+        SELECT *,
+            list_filter(metrics, lambda entry: entry.metric = gate.name)[-1].metric_value AS v,
             NOT isnan(v) AND if(gate.sign = '>=', v >= gate.bound, v <= gate.bound) AS passed
         FROM (SELECT *, unnest([
             {'place': 1, 'name': 'test_r2', 'sign': '>=', 'bound': 0.98::DOUBLE},

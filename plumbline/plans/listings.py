@@ -34,7 +34,9 @@ def split_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "splits")
     write_splits(load(spark, data_dir, "listings"), folder)
     parts = read_splits(spark, folder)._asdict().items()
-    labelled = (rows.select("listing_id", F.lit(name).alias("split"), TARGET) for name, rows in parts)
+    labelled = (
+        rows.select("listing_id", F.lit(name).alias("split"), TARGET) for name, rows in parts
+    )
     return reduce(DataFrame.union, labelled)
 
 

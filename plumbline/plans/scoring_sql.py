@@ -81,7 +81,9 @@ SELECT request_id, record_no, list_transform(learned_inputs, lambda i: CASE i.fe
 FROM (SELECT *, (FROM learned) AS learned_inputs FROM ({NORMALIZE_SCORE_RECORDS}))
 """
 
-_LOGGED = f"(SELECT *, {parsed('input_features')} AS doc FROM (SELECT DISTINCT * FROM prediction_log))"
+_LOGGED = f"""(
+    SELECT *, {parsed("input_features")} AS doc FROM (SELECT DISTINCT * FROM prediction_log)
+)"""
 
 BASELINE_GAPS = f"""
 SELECT request_id, record_no,

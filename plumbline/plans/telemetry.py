@@ -50,7 +50,7 @@ def http_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_refresh_increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's successful drift refreshes in the trailing hour; 0 means that it has stopped."""
+    """Each server's successful drift refreshes in the trailing hour; 0 means it has stopped."""
     return counters.drift_refreshes(load(spark, data_dir, "metric_samples"))
 
 

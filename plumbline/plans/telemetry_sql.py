@@ -35,9 +35,9 @@ def _in_windows(source: str, time: str) -> str:
 
 
 def _first_bucket_reaching(buckets: str, keys: str) -> str:
-    """The interpolated ``p95`` of rows with a ``bound``, its ``reached`` count and the total ``n``."""
+    """The ``p95`` of rows with a ``bound``, its ``reached`` count and the total ``n``."""
     return f"""(
-        SELECT *, if(isinf(bound), low, low + (bound - low) * (0.95 * n - below) / (reached - below))
+        SELECT *, low + if(isinf(bound), 0, (bound - low) * (0.95 * n - below) / (reached - below))
             AS p95
         FROM (
             SELECT *, lag(bound, 1, 0) OVER up AS low, lag(reached, 1, 0) OVER up AS below

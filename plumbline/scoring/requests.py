@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.fields import AUDIT_FIELDS, CATEGORICALS, FEATURES, NUMERICS, PROFILE_TEXTS
 from plumbline.functions import json_values
-from plumbline.functions.columns import all_of, named, names_where, with_pinned
+from plumbline.functions.columns import named, names_where, with_pinned
 from plumbline.functions.json_values import any_text, is_missing, is_text
 from plumbline.functions.numbers import is_finite
 from plumbline.functions.properties import DEFAULT_BASE_PRICE, DEFAULT_TEXTS, canonical_categories
@@ -35,7 +35,11 @@ def _request_number(value: Column) -> Column:
 def _typed_record(record: Column) -> Column:
     """A record's texts and numbers in field order, and whether the rest of it keeps the rules."""
     categories, audit, numbers = (
-        F.array(*(record[name] for name in names)) for names in (CATEGORICALS, AUDIT_FIELDS, NUMERICS)
+        F.array(*(record[name] for name in names)) for names in (
+            CATEGORICALS,
+            AUDIT_FIELDS,
+            NUMERICS,
+        )
     )
     texts_allowed = F.forall(categories, lambda value: value.isNull() | is_text(value)) & F.forall(
         audit, lambda value: is_missing(value) | is_text(value)
@@ -102,7 +106,9 @@ def normalized_records(checked: DataFrame, city_prices: DataFrame) -> DataFrame:
 
 def with_base_price(records: DataFrame, city_prices: DataFrame) -> DataFrame:
     """Fill a null base price from the record's city, matched exactly, or else with the default."""
-    prices = city_prices.select(F.col("city").alias("_city"), F.col("base_price_m2").alias("_price"))
+    prices = city_prices.select(
+        F.col("city").alias("_city"), F.col("base_price_m2").alias("_price")
+    )
     located = records.withColumn("_city", or_default("city", DEFAULT_TEXTS["city"]))
     price = F.coalesce("base_price_m2", "_price", F.lit(DEFAULT_BASE_PRICE))
     priced = lookup_dimension(located, prices, ["_city"]).withColumn("base_price_m2", price)

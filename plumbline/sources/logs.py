@@ -38,7 +38,9 @@ class AppendLog:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days; a missing log is empty."""
-        folders = [f"{self.root}/{_DAY}={day}" for day in self.days() if days is None or day in days]
+        folders = [
+            f"{self.root}/{_DAY}={day}" for day in self.days() if days is None or day in days
+        ]
         if not folders:
             return local_frame(self.spark, [], self.schema)
         if self.as_csv:

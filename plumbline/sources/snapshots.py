@@ -68,7 +68,9 @@ class SnapshotTable:
         with new_version(self.spark, self.root) as version:
             folders |= self._write(rows, f"{version.name}/data")
             schema = rows.schema.toNullable().jsonValue()
-            version.manifest.update(notes=notes, folders=dict(sorted(folders.items())), schema=schema)
+            version.manifest.update(
+                notes=notes, folders=dict(sorted(folders.items())), schema=schema
+            )
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing those with equal keys. The keys must determine the period."""
@@ -80,7 +82,7 @@ class SnapshotTable:
             self.replace(without_keys(self.read(periods), rows, keys).unionByName(rows), periods)
 
     def unused_versions(self) -> list[str]:
-        """Older version folders that the table no longer needs, for a retention policy to expire."""
+        """Older version folders that are no longer needed, for a retention policy to expire."""
         version = current_version(self.spark, self.root)
         if version is None:
             return []

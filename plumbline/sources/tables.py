@@ -39,7 +39,9 @@ def read_table(spark: SparkSession, path: str, csv_schema: str | None = None) ->
     schema = csv_schema or ", ".join(f"`{name}` string" for name in header)
     if header != (declared := as_struct(schema).names):
         missing = ", ".join(name for name in declared if name not in header) or "none"
-        raise ValueError(f"{path} needs the header {','.join(declared)}; missing columns: {missing}")
+        raise ValueError(
+            f"{path} needs the header {','.join(declared)}; missing columns: {missing}"
+        )
     return csv_files.read_csv(spark, path, schema)
 
 
@@ -65,7 +67,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, **options: str) ->
 def spread(rows: DataFrame, files_of: DataFrame | None = None) -> DataFrame:
     """Deal out an input of a few small files to all cores, ahead of expensive work on each row.
 
-    A stream is judged by ``files_of``, the same files read as a batch. Large inputs stay as they are.
+    A stream is judged by ``files_of``, the same files read as a batch. Large inputs stay put.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scanned = rows if files_of is None else files_of

@@ -97,7 +97,9 @@ class FolderTopic:
 type Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
     """``kafka://host:port,host:port/name`` is a Kafka topic; any other address is a folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, address, options or {})

@@ -54,7 +54,7 @@ def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
 
 
 def resolve(spark: SparkSession, path: str) -> str:
-    """The path itself if it exists; else ``root/name`` stands for ``root/<current version>/name``."""
+    """The path if it exists; else ``root/name`` stands for ``root/<current version>/name``."""
     if files.exists(spark, path):
         return path
     root, _, name = path.rstrip("/").rpartition("/")

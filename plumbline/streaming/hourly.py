@@ -45,7 +45,7 @@ class HourlySummary:
     reach: timedelta = timedelta()
 
     def track(self, stream: DataFrame, output: str) -> DataFrame:
-        """Catch up with the stream, keeping the results in ``<output>/table``; returns that table."""
+        """Catch up with the stream, keeping the results in ``<output>/table``, and return it."""
         spark, layout = stream.sparkSession, stream.schema.toNullable().toDDL()
         seen = AppendLog(spark, f"{output}/rows", layout, self.row_keys, self.row_time)
         table = SnapshotTable(spark, f"{output}/table", utc_date(self.result_time))

@@ -27,7 +27,9 @@ def skipped_messages(spark: SparkSession, root: str) -> AppendLog:
     return AppendLog(spark, root, decoding.QUARANTINE, MESSAGE_KEY, "broker_time")
 
 
-def ingest_events(topic: Topic, store: EventStore, state: str, start: str = "earliest") -> IngestReport:
+def ingest_events(
+    topic: Topic, store: EventStore, state: str, start: str = "earliest"
+) -> IngestReport:
     """Upsert the topic's valid events and put the other messages in ``<state>/quarantine``.
 
     There is no watermark: an event of any age may amend a stored one, and the table is the state.
@@ -67,5 +69,7 @@ def track_ingest_health(messages: DataFrame, output: str) -> DataFrame:
             F.max("broker_time").alias("last_seen"),
         )
     )
-    drain(counts, lambda changed: table.upsert(changed, ["hour_start", "outcome"]), output, "update")
+    drain(
+        counts, lambda changed: table.upsert(changed, ["hour_start", "outcome"]), output, "update"
+    )
     return table.read_or_empty(counts.schema)

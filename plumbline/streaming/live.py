@@ -10,7 +10,12 @@ from plumbline.streaming.runner import drain
 
 
 def score_and_publish(
-    requests: DataFrame, city_prices: DataFrame, served: ServedModel, log: str, topic: Topic, state: str
+    requests: DataFrame,
+    city_prices: DataFrame,
+    served: ServedModel,
+    log: str,
+    topic: Topic,
+    state: str,
 ) -> None:
     """Log and publish a stream of requests; rejected ones go to ``<state>/quarantine``."""
 
@@ -21,5 +26,5 @@ def score_and_publish(
 
 
 def update_online_features(events: DataFrame, online: OnlineStore, state: str) -> None:
-    """Keep each entity's newest row in the store. The store is the state, so nothing is too late."""
+    """Keep each entity's newest row in the store. That is all the state, so no row is late."""
     drain(events, online.upsert, state)

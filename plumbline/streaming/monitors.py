@@ -18,7 +18,9 @@ def track_request_drift(log: DataFrame, reference: DataFrame, output: str) -> Da
     baseline = materialize(mean_shift.moments(reference, FEATURES))
 
     def summarize(rows: DataFrame) -> DataFrame:
-        hourly = mean_shift.moments(rows, FEATURES, [floor_time("logged_at", HOUR).alias("hour_start")])
+        hourly = mean_shift.moments(
+            rows, FEATURES, [floor_time("logged_at", HOUR).alias("hour_start")]
+        )
         shifts = mean_shift.per_feature(mean_shift.against(baseline, hourly), ["hour_start"])
         return shifts.where(F.col("current_count") > 0).select(
             "hour_start", "feature", "current_count", "current_mean", "z_shift", "drifted"
@@ -30,8 +32,12 @@ def track_request_drift(log: DataFrame, reference: DataFrame, output: str) -> Da
 
 def track_serving_metrics(log: DataFrame, output: str) -> DataFrame:
     """Keep predictions, errors, requests and mean latency over sliding five-minute windows."""
-    rows = serving.labelled(log).select(*LOG_KEY, "logged_at", *serving.LABELS, "status", "latency_ms")
-    summary = HourlySummary(LOG_KEY, "logged_at", serving.sliding_windows, "window_start", serving.WINDOW)
+    rows = serving.labelled(log).select(
+        *LOG_KEY, "logged_at", *serving.LABELS, "status", "latency_ms"
+    )
+    summary = HourlySummary(
+        LOG_KEY, "logged_at", serving.sliding_windows, "window_start", serving.WINDOW
+    )
     return summary.track(rows, output)
 
 

@@ -71,10 +71,13 @@ def handler_latency(samples: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     bound = F.when(F.col("le") == "+Inf", math.inf).otherwise(parse_decimal("le"))
     steps = with_steps(finite_samples(samples, DURATION_METRIC).where(bound.isNotNull()))
     buckets = trailing_sums(
-        steps.withColumn("bound", bound), "scraped_at", ["handler", "bound"], span, {"count": F.sum("step")}
+        steps.withColumn("bound", bound), "scraped_at", ["handler", "bound"], span, {
+            "count": F.sum("step")
+        }
     )
     bounds, counts = F.col("histogram.bound"), F.col("histogram.count")
     ascending = F.transform(counts, lambda _, place: F.array_max(F.slice(counts, 1, place + 1)))
+    p95_seconds = bucket_quantile(bounds, F.col("ascending"), 0.95)
     is_complete = F.array_max(bounds) == math.inf
     return (
         buckets.groupBy("window_end", "handler")
@@ -84,7 +87,7 @@ def handler_latency(samples: DataFrame, span: timedelta = WINDOW) -> DataFrame:
             "window_end",
             "handler",
             F.when(is_complete, F.array_max(counts)).alias("requests"),
-            F.when(is_complete, 1000 * bucket_quantile(bounds, F.col("ascending"), 0.95)).alias("p95_ms"),
+            F.when(is_complete, 1000 * p95_seconds).alias("p95_ms"),
         )
     )
 

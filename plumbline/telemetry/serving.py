@@ -1,4 +1,4 @@
-"""Counters, latencies and throughput from the prediction log, where they survive server restarts."""
+"""Counters, latencies and throughput from the prediction log, which outlives any server."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -47,7 +47,9 @@ def _latency_bounds() -> Column:
 def counters(log: DataFrame) -> DataFrame:
     """Log rows by labels and status: a success adds one per record, an error one per request."""
     keys = [*LABELS, "status"]
-    counts = _distinct_rows(labelled(log), *keys).groupBy(*keys).agg(F.count("*").alias("prediction_total"))
+    counts = _distinct_rows(labelled(log), *keys).groupBy(*keys).agg(
+        F.count("*").alias("prediction_total")
+    )
     return counts.withColumn("grand_total", counts.agg(F.sum("prediction_total")).scalar())
 
 
@@ -63,7 +65,9 @@ def latency_buckets(log: DataFrame) -> DataFrame:
             F.avg("latency_ms").alias("latency_avg_ms"),
         )
     )
-    buckets = F.explode(F.map_from_arrays(_latency_bounds(), "counts")).alias("le_ms", "bucket_count")
+    buckets = F.explode(F.map_from_arrays(_latency_bounds(), "counts")).alias(
+        "le_ms", "bucket_count"
+    )
     return per_labels.select(*LABELS, buckets, "requests", "latency_sum_ms", "latency_avg_ms")
 
 

@@ -40,7 +40,10 @@ TAGS = {
     "prediction_difference_value": 20000.0,
     "prediction_difference_percent": 2.9,
 }
-CITIES = [("Lagoa Alta", "AA", "Norte", 8600.0, "index"), ("São Paulo", "BB", "Sul", 12000.0, "index")]
+CITIES = [
+    ("Lagoa Alta", "AA", "Norte", 8600.0, "index"),
+    ("São Paulo", "BB", "Sul", 12000.0, "index"),
+]
 
 
 def at(**offset: float) -> datetime:
@@ -88,7 +91,9 @@ def request(number: int, body, **changes) -> dict:
 
 
 def requests(spark: SparkSession, *bodies) -> DataFrame:
-    return local_frame(spark, [request(*each) for each in enumerate(bodies)], schemas.SCORE_REQUESTS)
+    return local_frame(
+        spark, [request(*each) for each in enumerate(bodies)], schemas.SCORE_REQUESTS
+    )
 
 
 def cities(spark: SparkSession) -> DataFrame:

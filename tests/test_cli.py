@@ -8,57 +8,66 @@ from plumbline.sources.tables import read_table
 
 @pytest.fixture
 def run(spark, small_data, tmp_path):
-    """Runs a command line in which ``data:name`` is a test table and ``out:name`` a new location."""
+    """Runs a command line in which ``data:name`` is a test table and ``out:name`` a new path."""
 
     def located(word: str) -> str:
         kind, _, name = word.partition(":")
         return {"data": f"{small_data}/{name}.parquet", "out": f"{tmp_path}/{name}"}.get(kind, word)
 
-    return lambda *parts: main([located(word) for word in " ".join(parts).split()])
+    def run_command(*parts: str, status: int = 0) -> None:
+        assert main([located(word) for word in " ".join(parts).split()]) == status
+
+    return run_command
 
 
 def test_commands_chain_from_listings_to_online_features(spark, run, tmp_path):
     store, cities = "--store out:store", "--cities data:city_prices"
     lenient = "--limits test_r2=0 test_mape=100 test_rmse=1e9 smoke_predict_seconds=60"
-    assert run("split --listings data:listings --output out:splits") == 0
-    assert run("promote --output out:promotion", store) == 1
-    assert run("train --splits out:splits --estimators linear", store) == 0
-    assert run("promote --output out:promotion", store) == 2
-    assert run("promote --output out:promotion", store, lenient) == 0
-
-    assert run("score --requests data:score_requests --log out:log --quarantine out:bad", store, cities) == 0
-    assert run("publish --log out:log --topic out:topic", cities) == 0
-    assert run("refresh-features --topic out:topic --events out:events --online out:online --state out:s") == 0
-    assert run("features --entities data:feature_lookups --source out:online --output out:found") == 0
-    assert run("rescore --events out:events --output out:rescored", store) == 0
-    assert run("monitor --log out:log --output out:live") == 0
+    run("split --listings data:listings --output out:splits")
+    run("promote --output out:promotion", store, status=1)
+    run("train --splits out:splits --estimators linear", store)
+    run("promote --output out:promotion", store, status=2)
+    run("promote --output out:promotion", store, lenient)
+
+    run("score --requests data:score_requests --log out:log --quarantine out:bad", store, cities)
+    run("publish --log out:log --topic out:topic", cities)
+    run("refresh-features --topic out:topic --events out:events --online out:online --state out:s")
+    run("features --entities data:feature_lookups --source out:online --output out:found")
+    run("rescore --events out:events --output out:rescored", store)
+    run("monitor --log out:log --output out:live")
 
     def table(name: str):
         return read_table(spark, f"{tmp_path}/{name}")
 
-    scored = [json.loads(row.input_features) for row in table("log").where("status = 'success'").collect()]
+    scored = [
+        json.loads(row.input_features) for row in table("log").where("status = 'success'").collect()
+    ]
     # An area that was sent as text gives no baseline, so such a record is not published.
     published = sum(not isinstance(record["area_m2"], str) for record in scored)
-    unchanged = table("rescored/predictions").where("abs(served_prediction - new_prediction) < 1e-6")
+    unchanged = table("rescored/predictions").where(
+        "abs(served_prediction - new_prediction) < 1e-6"
+    )
     assert table("events").count() == unchanged.count() == published > 0
-    assert table("live/serving_metrics/table").groupBy().sum("predictions").first()[0] == 5 * len(scored)
+    assert table("live/serving_metrics/table").groupBy().sum("predictions").first()[0] == 5 * len(
+        scored
+    )
 
 
 def test_a_drift_check_leads_to_retraining(spark, run, tmp_path):
     shared = "--reports out:reports --store out:store"
     retrain = f"retrain --splits out:splits --history out:history --estimators ridge {shared}"
-    assert run(retrain) == 1
-    assert run("split --listings data:listings --output out:splits") == 0
+    run(retrain, status=1)
+    run("split --listings data:listings --output out:splits")
     check = "check-drift --reference out:splits/reference --reports out:reports --max-z-shift 0"
-    assert run(check, "--current data:current_predictions") == 0
-    assert run(retrain) == 0
-    assert run("publish-status --output out:status", shared) == 0
+    run(check, "--current data:current_predictions")
+    run(retrain)
+    run("publish-status --output out:status", shared)
     assert read_table(spark, f"{tmp_path}/status").first().drift_gauge == 1
     assert read_table(spark, f"{tmp_path}/store/registry_log").count() == 2
 
 
 def test_a_query_is_run_by_name(spark, run, small_data, tmp_path):
-    assert run("query --name drift_z_shift --output out:result --data", small_data) == 0
+    run("query --name drift_z_shift --output out:result --data", small_data)
     assert read_table(spark, f"{tmp_path}/result").count() == 9
     with pytest.raises(ValueError, match="drift_z_shift: Each feature"):
         run("query --name nothing --data", small_data)

@@ -27,7 +27,9 @@ def table(spark, **columns):
 @pytest.fixture(scope="module")
 def pair(spark):
     odd = [None, math.nan, math.inf]
-    reference = table(spark, moved=[1, 2, 3, 4, *odd], same=[1, 2], constant=[0.1] * 3, lost=[1, 2], none=odd)
+    reference = table(
+        spark, moved=[1, 2, 3, 4, *odd], same=[1, 2], constant=[0.1] * 3, lost=[1, 2], none=odd
+    )
     current = table(spark, moved=[2, 3, 4, 9], same=[1, 2] * 3, constant=[0.2], lost=odd, none=[])
     return reference, current
 
@@ -68,7 +70,9 @@ def test_wasserstein_equals_numpy_and_its_estimate_keeps_its_bound(spark):
         "outliers": (np.append(normal(0, 1, 3000), 1e7), random.standard_cauchy(3000) * 1e3),
         "lumpy": (random.integers(0, 4, 3000) * 1.0, np.append(np.zeros(1000), normal(2, 1, 2000))),
     }
-    reference, current = (table(spark, **{n: pair[side] for n, pair in cases.items()}) for side in (0, 1))
+    reference, current = (
+        table(spark, **{n: pair[side] for n, pair in cases.items()}) for side in (0, 1)
+    )
     sides = distances.two_sides(reference, current, list(cases))
     expected = {name: wasserstein(*pair) / pair[0].std() for name, pair in cases.items()}
     exact = distances.numeric_distances(sides, list(cases))
@@ -79,8 +83,13 @@ def test_wasserstein_equals_numpy_and_its_estimate_keeps_its_bound(spark):
 
 
 def test_estimates_on_the_tables_are_near_the_exact_distances(spark, medium_data):
-    exact = {row["feature"]: row["normed_distance"] for row in run_sql(DRIFT_WASSERSTEIN, medium_data).to_pylist()}
-    estimates = tuples_of(plans.drift_wasserstein_approx(spark, medium_data), "feature", "normed_distance")
+    exact = {
+        row["feature"]: row["normed_distance"]
+        for row in run_sql(DRIFT_WASSERSTEIN, medium_data).to_pylist()
+    }
+    estimates = tuples_of(
+        plans.drift_wasserstein_approx(spark, medium_data), "feature", "normed_distance"
+    )
     assert dict(estimates) == pytest.approx(exact, abs=0.009)
 
 
@@ -95,8 +104,13 @@ def test_shifts_between_the_splits_equal_pandas(spark, medium_data):
 
 
 def test_each_model_is_judged_by_its_own_region_features_and_limits(spark):
-    homes = [{"region": r, "area_m2": a, "floor": a} for r, a in [("N", 1), ("N", 3), ("S", 80), (None, 90)]]
-    events = [stored_event(name, "p", at(), model_name=name, area_m2=44.0, floor=44.0) for name in "abcd"]
+    homes = [
+        {"region": r, "area_m2": a, "floor": a}
+        for r, a in [("N", 1), ("N", 3), ("S", 80), (None, 90)]
+    ]
+    events = [
+        stored_event(name, "p", at(), model_name=name, area_m2=44.0, floor=44.0) for name in "abcd"
+    ]
     watched = ["floor", "unknown", None, "area_m2", "floor"]
     configs = [
         ("a", "N", watched, None),
@@ -108,7 +122,9 @@ def test_each_model_is_judged_by_its_own_region_features_and_limits(spark):
     layout = """model_name string, reference_region string, features array<string>,
         retrain_rule struct<max_drift_ratio double, max_z_shift double>"""
     current = local_frame(spark, events, schemas.CURRENT_PREDICTIONS)
-    judged = mean_shift.by_model_config(local_frame(spark, configs, layout), listings(spark, homes), current)
+    judged = mean_shift.by_model_config(
+        local_frame(spark, configs, layout), listings(spark, homes), current
+    )
     assert tuples_of(judged) == [
         ("a", 2, 1, 3, ["floor", "area_m2"], 2 / 3, True),
         ("b", 4, 1, 3, [], 0, False),
@@ -120,7 +136,9 @@ def test_each_model_is_judged_by_its_own_region_features_and_limits(spark):
 
 def test_only_a_retraining_moves_the_reference_month(spark):
     centers = {0: 0.0, 1: 0.4, 2: 0.5, 4: 0.9, 5: 0.0}
-    records = [("m", at(days=31 * month), c + x) for month, c in centers.items() for x in (-1, 0, 1)]
+    records = [
+        ("m", at(days=31 * month), c + x) for month, c in centers.items() for x in (-1, 0, 1)
+    ]
     rows = local_frame(spark, records, "model string, time timestamp, x double")
     history = mean_shift.rebaseline_history(rows, ["x"], "model", "time")
     steps = tuples_of(history, "month_start", "reference_month", "retrained")
@@ -137,13 +155,17 @@ def test_a_check_writes_documents_that_the_next_stage_reads(spark, pair, tmp_pat
     folder = tmp_path / "m"
     first = run_drift_check(*pair, str(folder), ["moved", "same", "constant"]).first()
     run_drift_check(*pair, str(folder), ["same"], prediction="moved")
-    assert (first.data_drift_score, first.max_feature_drift_score, first.distance_drift_count) == (0.3333, 1.5492, 2)
+    assert (first.data_drift_score, first.max_feature_drift_score) == (0.3333, 1.5492)
+    assert first.distance_drift_count == 2
 
     result = json.loads((folder / "v00000001" / "full_result.json").read_text())
     latest = json.loads((folder / "v00000001" / "latest_metrics.json").read_text())
-    assert result["latest_metrics"] == latest and len(latest) == 11 and len(result["distances"]) == 3
+    assert result["latest_metrics"] == latest
+    assert (len(latest), len(result["distances"])) == (11, 3)
     metrics = report_metrics(read_report_files(spark, str(tmp_path)))
-    assert tuples_of(metrics, "model_name", "report_id", "retrain_required", "prediction_drift_score") == [
+    assert tuples_of(
+        metrics, "model_name", "report_id", "retrain_required", "prediction_drift_score"
+    ) == [
         ("m", 1, True, 0),
         ("m", 2, False, pytest.approx(1.7888544)),
     ]

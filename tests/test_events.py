@@ -26,7 +26,7 @@ from tests.builders import (
     messages,
     stored_event,
 )
-from tests.comparing import assert_matches_sql, rows_of, tuples_of
+from tests.comparing import assert_matches_sql, tuples_of
 
 
 def with_features(**changes) -> dict:
@@ -45,18 +45,32 @@ def predicting(event_id, value: float, **changes) -> dict:
 def test_each_message_gets_the_first_reason_that_applies(spark):
     # Deliberately corrupted messages, made up for the test.
     cases = {
-        "malformed": [None, b"", b'{"event_id":"x"', b'{"a":"\xe9"}', json.dumps(event()).encode() + b"!"],
+        "malformed": [
+            None,
+            b"",
+            b'{"event_id":"x"',
+            b'{"a":"\xe9"}',
+            json.dumps(event()).encode() + b"!",
+        ],
         "not_object": [b"[1]", b"5", b"null"],
         "no_features": [event(features=value) for value in (ABSENT, None, {}, [PROFILE], "text")],
-        "missing_features": [with_features(floor=ABSENT, area_m2="x"), event(features={"Floor": 1})],
+        "missing_features": [
+            with_features(floor=ABSENT, area_m2="x"),
+            event(features={"Floor": 1}),
+        ],
         "not_numeric": [
             *(with_features(floor=value) for value in (None, "", "3,5", "NaN", True, [1])),
             event(prediction_tags={"ml_prediction_value": "n/a"}, event_timestamp="soon"),
         ],
         "bad_timestamp": [event(event_timestamp=value) for value in ("soon", "2026-02-30", 17)],
-        None: [with_features(city=None, floor=" 8 "), event(model=3, prediction_tags=None, extra=1)],
+        None: [
+            with_features(city=None, floor=" 8 "),
+            event(model=3, prediction_tags=None, extra=1),
+        ],
     }
-    decoded = decoding.decode(messages(spark, *(value for each in cases.values() for value in each)))
+    decoded = decoding.decode(
+        messages(spark, *(value for each in cases.values() for value in each))
+    )
     found = tuples_of(decoded, "msg_offset", "reason", "missing_fields")
     assert [row[1] for row in found] == [reason for reason, each in cases.items() for _ in each]
     assert [row[2] for row in found if row[2]] == [["floor"], list(PROFILE)]
@@ -68,7 +82,9 @@ def test_only_absent_keys_get_defaults(spark):
         event(event_type=ABSENT, event_version=ABSENT, event_timestamp="", model=None),
         event(event_type=None, event_version=2, event_timestamp="2026-05-01T10:00:00-03:00"),
     )
-    assert tuples_of(rows, "msg_offset", "event_type", "event_version", "event_timestamp", "model_name") == [
+    assert tuples_of(
+        rows, "msg_offset", "event_type", "event_version", "event_timestamp", "model_name"
+    ) == [
         (0, "price_prediction", "1.0", at(), None),
         (1, None, "2", at(hours=13), "m"),
     ]
@@ -76,7 +92,9 @@ def test_only_absent_keys_get_defaults(spark):
 
 def test_spellings_of_a_number_share_a_profile_but_those_of_a_text_do_not(spark):
     same = [with_features(area_m2=value) for value in (85, 85.0, " 85 ")]
-    keys = tuples_of(flat(spark, *same, with_features(city="lagoa alta")), "msg_offset", "property_profile_id")
+    keys = tuples_of(
+        flat(spark, *same, with_features(city="lagoa alta")), "msg_offset", "property_profile_id"
+    )
     assert keys[0][1] == keys[1][1] == keys[2][1] != keys[3][1]
 
 
@@ -99,7 +117,9 @@ def store(spark, tmp_path):
 def test_the_last_arrival_wins_and_null_ids_are_one_id(spark, store):
     sent = [("b", 4.0), ("c", 5.0), ("b", 6.0), (None, 7.0), (ABSENT, 8.0), ("", 9.0)]
     outcomes = store.upsert(flat(spark, *(predicting(*each) for each in sent)))
-    assert tuples_of(outcomes, "event_id", "outcome", "messages", "ml_prediction_value", "previous_prediction") == [
+    assert tuples_of(
+        outcomes, "event_id", "outcome", "messages", "ml_prediction_value", "previous_prediction"
+    ) == [
         (None, "replaced", 2, 8.0, 3.0),
         ("", "inserted", 1, 9.0, None),
         ("a", "kept", 0, 1.0, 1.0),
@@ -125,12 +145,21 @@ def test_an_amendment_rewrites_only_the_months_that_it_leaves_and_enters(spark,
     store.upsert(flat(spark, predicting("b", 6.0, event_timestamp="2025-03-09")))
     folders = json.loads((tmp_path / "v00000002" / "manifest.json").read_text())["folders"]
     versions = {month: folder.split("/")[0] for month, folder in folders.items()}
-    assert versions == {"2025-03-01": "v00000002", "2026-01-01": "v00000001", "2027-06-01": "v00000001"}
+    assert versions == {
+        "2025-03-01": "v00000002",
+        "2026-01-01": "v00000001",
+        "2027-06-01": "v00000001",
+    }
 
 
 def test_files_lie_in_event_time_order(spark, small_data, tmp_path):
-    EventStore(spark, str(tmp_path), load(spark, small_data, "current_predictions")).create_if_missing()
-    parts = [pq.ParquetFile(path).read()["event_timestamp"] for path in sorted(tmp_path.rglob("*.parquet"))]
+    EventStore(
+        spark, str(tmp_path), load(spark, small_data, "current_predictions")
+    ).create_if_missing()
+    parts = [
+        pq.ParquetFile(path).read()["event_timestamp"]
+        for path in sorted(tmp_path.rglob("*.parquet"))
+    ]
     times = [time for part in parts for time in part.to_pylist()]
     assert times and times == sorted(times)
 
@@ -151,8 +180,18 @@ def test_a_clock_that_runs_ahead_makes_nothing_late(spark):
 
 
 def test_posted_events_are_completed_or_refused(spark, tmp_path):
-    bare = {"model": {}, "prediction_tags": TAGS, "features": PROFILE | {"floor": " 8 ", "other": 1}}
-    refused = [event(event_id=None), event(model=None), event(prediction_tags={}), with_features(city=5), b"{"]
+    bare = {
+        "model": {},
+        "prediction_tags": TAGS,
+        "features": PROFILE | {"floor": " 8 ", "other": 1},
+    }
+    refused = [
+        event(event_id=None),
+        event(model=None),
+        event(prediction_tags={}),
+        with_features(city=5),
+        b"{",
+    ]
     posts = messages(spark, bare, event(event_id="", event_timestamp="não sei"), *refused)
     topic, quarantine = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "refused")
     publishing.publish_posted(posts, topic, quarantine)
@@ -177,7 +216,13 @@ def test_posted_events_are_completed_or_refused(spark, tmp_path):
     }
     assert keyless[1] == "Lagoa Alta:apartment" and '"event_timestamp":"não sei"' in keyless[2]
     reasons = tuples_of(publishing.refused_posts(spark, quarantine).read(), "msg_offset", "reason")
-    assert [reason for _, reason in reasons] == ["not_text", "missing_section", "not_numeric", "not_text", "malformed"]
+    assert [reason for _, reason in reasons] == [
+        "not_text",
+        "missing_section",
+        "not_numeric",
+        "not_text",
+        "malformed",
+    ]
 
 
 def test_accepted_posts_repeat_their_fields_as_columns(spark, small_data):
@@ -185,17 +230,29 @@ def test_accepted_posts_repeat_their_fields_as_columns(spark, small_data):
     assert rows
     for row in rows:
         posted = json.loads(row.msg_value)
-        assert (row.event_id, row.model_alias) == (posted["event_id"], posted["model"]["model_alias"])
+        assert (row.event_id, row.model_alias) == (
+            posted["event_id"],
+            posted["model"]["model_alias"],
+        )
 
 
 def test_published_events_fill_blanks_keep_their_keys_and_can_be_ingested(spark, tmp_path):
-    record = changed(PROFILE, property_type="house", city="", floor=None, base_price_m2=0, bedrooms=ABSENT)
-    rows = [log_row(1, input_features=json.dumps(record), logged_at=at(microseconds=5)), log_row(1, 1)]
-    log, topic = local_frame(spark, rows * 2, schemas.PREDICTION_LOG), FolderTopic(spark, str(tmp_path))
+    record = changed(
+        PROFILE, property_type="house", city="", floor=None, base_price_m2=0, bedrooms=ABSENT
+    )
+    rows = [
+        log_row(1, input_features=json.dumps(record), logged_at=at(microseconds=5)),
+        log_row(1, 1),
+    ]
+    log, topic = local_frame(spark, rows * 2, schemas.PREDICTION_LOG), FolderTopic(
+        spark, str(tmp_path)
+    )
     for _ in range(2):
         publishing.publish_predictions(log, cities(spark), topic)
 
-    first, second = tuples_of(building.published_predictions(topic.read()), *LOG_KEY, "msg_key", "msg_value")
+    first, second = tuples_of(
+        building.published_predictions(topic.read()), *LOG_KEY, "msg_key", "msg_value"
+    )
     sent = json.loads(first[3])
     filled = {"city": "São Paulo", "floor": 0, "bedrooms": 0, "property_type_label": "Casa"}
     assert sent["features"] == record | filled

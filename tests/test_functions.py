@@ -15,7 +15,9 @@ from tests.comparing import rows_of
 
 def applied(spark, function, values, data_type="string") -> list:
     frame = local_frame(spark, zip(values), f"value {data_type}")
-    return [row["result"] for row in rows_of(frame.select(function(F.col("value")).alias("result")))]
+    return [
+        row["result"] for row in rows_of(frame.select(function(F.col("value")).alias("result")))
+    ]
 
 
 def assert_maps(spark, function, cases: dict, data_type="string"):
@@ -32,7 +34,8 @@ def test_json_must_be_exactly_one_standard_value(spark):
     broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}]', "1,2", "[1],[2]", "{'a':1}", '{"a":NaN}']
     broken += ['{"a":1,}', '{"a":01}', '{"a":"cut', '"a\tb"', "", " ", None]
     sound = [' {"a": 1}\n', "null", "5", '"text"', "[]"]
-    assert read_json(spark, broken + sound, F.isnotnull) == [False] * len(broken) + [True] * len(sound)
+    assert all(read_json(spark, broken, F.isnull))
+    assert all(read_json(spark, sound, F.isnotnull))
 
 
 def test_a_repeated_json_key_takes_its_last_value(spark):
@@ -50,7 +53,15 @@ def test_json_values_are_read_by_their_type(spark):
 
 
 def test_decimal_text_excludes_what_a_cast_would_accept(spark):
-    cases = {" -3.5 ": -3.5, "1e3": 1000.0, ".5": 0.5, "1d": None, "0x1p3": None, "inf": None, "": None}
+    cases = {
+        " -3.5 ": -3.5,
+        "1e3": 1000.0,
+        ".5": 0.5,
+        "1d": None,
+        "0x1p3": None,
+        "inf": None,
+        "": None,
+    }
     assert_maps(spark, numbers.parse_decimal, cases)
 
 
@@ -66,11 +77,15 @@ def test_property_types_and_neighborhoods_become_canonical(spark):
     kinds = {" CASA ": "house", "\tHouse ": "house", "apto": "apartment", None: "apartment"}
     assert_maps(spark, properties.canonical_property_type, kinds | {"casa nova": "apartment"})
     names = {"Area Nobre\t": "Área Nobre", " Vila  Sul ": "Vila  Sul", "area nobre": "area nobre"}
-    assert_maps(spark, properties.canonical_neighborhood, names | {None: "Região Residencial", " ": ""})
+    assert_maps(
+        spark, properties.canonical_neighborhood, names | {None: "Região Residencial", " ": ""}
+    )
 
 
 def test_profile_key_is_the_hash_of_the_spelled_out_fields(spark):
-    row = local_frame(spark, [PROFILE | {"city": None, "base_price_m2": 1e7}], schemas.CURRENT_PREDICTIONS)
+    row = local_frame(
+        spark, [PROFILE | {"city": None, "base_price_m2": 1e7}], schemas.CURRENT_PREDICTIONS
+    )
     text = "apartment|None|Centro|10000000.0|85.0|3.0|2.0|8.0|1.0|8.2|650.0|7.0|5.4"
     found = row.select(properties.profile_text(), properties.profile_id(properties.profile_text()))
     assert tuple(found.first()) == (text, hashlib.sha256(text.encode()).hexdigest()[:32])
@@ -84,11 +99,19 @@ def test_times_are_utc_in_any_session(spark, settings, zone):
         "2026-05-01T10:00:00.1234567": datetime(2026, 5, 1, 10, 0, 0, 123456, tzinfo=UTC),
         "2026-05-01": datetime(2026, 5, 1, tzinfo=UTC),
     }
-    unreadable = ["2026-02-30", "2026-05-01T24:00:00", "2026-05-01 10:00:00", "2026", "2026-05-01\n"]
+    unreadable = [
+        "2026-02-30",
+        "2026-05-01T24:00:00",
+        "2026-05-01 10:00:00",
+        "2026",
+        "2026-05-01\n",
+    ]
     assert_maps(spark, times.parse_iso, readable | dict.fromkeys(unreadable))
 
     late = datetime(2026, 4, 30, 23, 59, 59, 999999, tzinfo=UTC)
     midnight = datetime(2026, 5, 1, tzinfo=UTC)
-    assert_maps(spark, times.utc_month, {late: date(2026, 4, 1), midnight: midnight.date()}, "timestamp")
+    assert_maps(
+        spark, times.utc_month, {late: date(2026, 4, 1), midnight: midnight.date()}, "timestamp"
+    )
     assert_maps(spark, times.next_minute, {late: midnight, midnight: midnight}, "timestamp")
     assert_maps(spark, times.iso_text, {late: "2026-04-30T23:59:59.999999Z"}, "timestamp")

@@ -7,16 +7,28 @@ from plumbline import schemas
 from plumbline.jobs import promoting
 from plumbline.jobs.drift_checks import publish_status
 from plumbline.lifecycle import promotion, reports, runs
-from plumbline.lifecycle.registry import Registry, alias_versions, audit_served_versions, with_resolved_uri
+from plumbline.lifecycle.registry import (
+    Registry,
+    alias_versions,
+    audit_served_versions,
+    with_resolved_uri,
+)
 from plumbline.sources.frames import local_frame
 from tests.builders import at, drift_reports, log_row, models, registry
 from tests.comparing import tuples_of
 
-AT_THE_LIMITS = {"test_r2": 0.98, "test_mape": 6.0, "test_rmse": 100000.0, "smoke_predict_seconds": 0.1}
+AT_THE_LIMITS = {
+    "test_r2": 0.98,
+    "test_mape": 6.0,
+    "test_rmse": 100000.0,
+    "smoke_predict_seconds": 0.1,
+}
 
 
 def run(run_id: str, *logged: dict, **fields) -> dict:
-    metrics = [{"metric": name, "metric_value": value} for each in logged for name, value in each.items()]
+    metrics = [
+        {"metric": name, "metric_value": value} for each in logged for name, value in each.items()
+    ]
     return {"run_id": run_id, "status": "finished", "metrics": metrics, **fields}
 
 
@@ -28,8 +40,18 @@ def test_every_document_layout_leads_to_its_decision(spark):
     legacy = {"drift_ratio": 1, "retrain_required": "true", "prediction_drift_score": 0.9}
     both_flags = ["retrain_required=true", "drift_detected=true"]
     cases = [
-        ({"data_drift_score": " 0.30 "}, legacy, "latest", ["data_drift_score=0.3 >= threshold=0.3"]),
-        ({"data_drift_score": 0.29, "drift_detected": "yes", "retrain_required": 1}, None, "latest", []),
+        (
+            {"data_drift_score": " 0.30 "},
+            legacy,
+            "latest",
+            ["data_drift_score=0.3 >= threshold=0.3"],
+        ),
+        (
+            {"data_drift_score": 0.29, "drift_detected": "yes", "retrain_required": 1},
+            None,
+            "latest",
+            [],
+        ),
         (None, legacy | {"latest_metrics": {"drift_detected": True}}, "nested", both_flags[1:]),
         (None, legacy, "legacy", [*both_flags, "data_drift_score=1.0 >= threshold=0.3"]),
         (None, legacy | {"latest_metrics": None}, "invalid", None),
@@ -37,7 +59,9 @@ def test_every_document_layout_leads_to_its_decision(spark):
         (None, None, "missing", None),
     ]
     metrics = reports.report_metrics(drift_reports(spark, *(("m", *case[:2]) for case in cases)))
-    decided = tuples_of(reports.with_decision(metrics), "report_id", "layout", "reasons", "retrain_decision")
+    decided = tuples_of(
+        reports.with_decision(metrics), "report_id", "layout", "reasons", "retrain_decision"
+    )
     assert [row[1:3] for row in decided] == [case[2:] for case in cases]
     assert [row[3] for row in decided] == [True, False, True, True, None, None, None]
 
@@ -48,16 +72,24 @@ def test_report_files_are_read_unless_their_version_is_unfinished(spark, tmp_pat
         (tmp_path / place).parent.mkdir(parents=True)
         (tmp_path / place).write_text(document)
     metrics = reports.report_metrics(reports.read_reports(spark, str(tmp_path)))
-    assert tuples_of(metrics, "model_name", "layout", "retrain_required") == [("plain model", "legacy", True)]
+    assert tuples_of(metrics, "model_name", "layout", "retrain_required") == [
+        ("plain model", "legacy", True)
+    ]
     assert reports.read_reports(spark, str(tmp_path / "none")).isEmpty()
 
 
 def test_status_shows_only_what_the_newest_report_really_says(spark, tmp_path):
     documents = [("a", {"data_drift_score": 0.9}, None), ("a", {"drift_detected": "false"}, None)]
     documents += [("b", "[]", None), ("c", None, {"drift_ratio": 0.5})]
-    entries = registry(spark, ("a", "alias", "2", "champion", None), ("a", "alias", "1", "champion", None))
-    status = publish_status(models(spark, *"abcd"), drift_reports(spark, *documents), entries, str(tmp_path))
-    assert tuples_of(status, "model_name", "model_version", "status", "data_drift_score", "drift_gauge") == [
+    entries = registry(
+        spark, ("a", "alias", "2", "champion", None), ("a", "alias", "1", "champion", None)
+    )
+    status = publish_status(
+        models(spark, *"abcd"), drift_reports(spark, *documents), entries, str(tmp_path)
+    )
+    assert tuples_of(
+        status, "model_name", "model_version", "status", "data_drift_score", "drift_gauge"
+    ) == [
         ("a", "1", "refreshed", None, 0),
         ("b", "unknown", "error", None, None),
         ("c", "unknown", "not_found", None, None),
@@ -75,22 +107,41 @@ def test_uris_resolve_exactly(spark):
         "models:/M@": ("alias", "M", "", None, None, False),
         "models:/m/1": ("version", "m", None, "1", "r1", True),
         "models:/m/01": ("version", "m", None, "01", None, False),
-        **dict.fromkeys(["models:/x/y/1", "models:/m", "runs:/m/1", None], ("other", *[None] * 4, False)),
+        **dict.fromkeys(
+            ["models:/x/y/1", "models:/m", "runs:/m/1", None], ("other", *[None] * 4, False)
+        ),
     }
-    resolved = with_resolved_uri(local_frame(spark, zip(cases), "model_uri string"), registry(spark, *entries))
-    assert sorted(tuples_of(resolved), key=str) == sorted(((u, *rest) for u, rest in cases.items()), key=str)
+    resolved = with_resolved_uri(
+        local_frame(spark, zip(cases), "model_uri string"), registry(spark, *entries)
+    )
+    assert sorted(tuples_of(resolved), key=str) == sorted(
+        ((u, *rest) for u, rest in cases.items()), key=str
+    )
 
 
 def test_audit_uses_the_alias_of_the_moment(spark):
-    entries = registry(spark, ("m", "alias", "2", "champion", None), ("m", "alias", "1", "champion", None))
-    rows = [log_row(1, logged_at=at(seconds=-1)), log_row(2), log_row(2), log_row(3, model_alias="")]
+    entries = registry(
+        spark, ("m", "alias", "2", "champion", None), ("m", "alias", "1", "champion", None)
+    )
+    rows = [
+        log_row(1, logged_at=at(seconds=-1)),
+        log_row(2),
+        log_row(2),
+        log_row(3, model_alias=""),
+    ]
     audit = audit_served_versions(local_frame(spark, rows, schemas.PREDICTION_LOG), entries)
-    assert tuples_of(audit, "expected_version", "mismatch", "log_rows") == [(None, True, 1), ("1", False, 1)]
+    assert tuples_of(audit, "expected_version", "mismatch", "log_rows") == [
+        (None, True, 1),
+        ("1", False, 1),
+    ]
 
 
 def test_versions_count_up_numerically_and_new_entries_come_last(spark, tmp_path):
     ahead = at(days=40_000)
-    entries = [(7, ahead, "a", "register", "9", None, "r"), (8, ahead, "a", "register", "10", None, "r")]
+    entries = [
+        (7, ahead, "a", "register", "9", None, "r"),
+        (8, ahead, "a", "register", "10", None, "r"),
+    ]
     entries.append((9, ahead, "a", "alias", "9", "candidate", None))
     log = Registry(spark, str(tmp_path / "registry"))
     log.start_from(local_frame(spark, entries, schemas.REGISTRY_LOG))
@@ -108,7 +159,9 @@ def test_only_candidates_that_pass_every_gate_are_promoted_and_only_once(spark,
     )
     names = ["good", "poor", "partial", "lost"]
     moves = [("alias", "1", "champion", None), ("alias", "2", "candidate", None)]
-    entries = [(name, *entry) for name in names for entry in [("register", "2", None, name), *moves]]
+    entries = [
+        (name, *entry) for name in names for entry in [("register", "2", None, name), *moves]
+    ]
     log, output = Registry(spark, str(tmp_path / "registry")), tmp_path / "promotion"
     log.start_from(registry(spark, *entries))
     for _ in range(2):
@@ -121,7 +174,9 @@ def test_only_candidates_that_pass_every_gate_are_promoted_and_only_once(spark,
             ("poor", "promotion_blocked", ["test_r2", "test_rmse"], "1"),
         ]
         assert log.read().count() == len(entries) + 1
-    written = [json.loads(line) for path in output.glob("v00000002/results/*.json") for line in path.open()]
+    written = [
+        json.loads(line) for path in output.glob("v00000002/results/*.json") for line in path.open()
+    ]
     assert [len(result["checks"]) for result in written] == [4] * 5
     subsets = ["status = 'promoted'", "status != 'error'", "true"]
     assert [promoting.exit_status(decisions.where(subset)) for subset in subsets] == [0, 2, 1]
@@ -132,27 +187,50 @@ def test_promotion_fails_if_the_alias_does_not_read_back(spark, tmp_path, monkey
     log.register(models(spark, "m"), "good")
     monkeypatch.setattr(log, "move_alias", lambda versions, alias: None)
     with pytest.raises(RuntimeError, match="m@champion points to version None, not 1"):
-        promoting.promote(models(spark, "m"), log, tracked(spark, run("good", AT_THE_LIMITS)), str(tmp_path))
+        promoting.promote(
+            models(spark, "m"), log, tracked(spark, run("good", AT_THE_LIMITS)), str(tmp_path)
+        )
 
 
 def test_a_candidate_must_be_strictly_better_than_the_champion(spark):
     errors = {"low": 1.0, "high": 2.0, "nan": math.nan}
     results = tracked(spark, *(run(name, {"test_rmse": error}) for name, error in errors.items()))
-    shared = [("register", "1", None, "high"), ("alias", "1", "champion", None), ("alias", "2", "candidate", None)]
-    entries = [(name, *entry) for name in errors for entry in [*shared, ("register", "2", None, name)]]
-    verdicts = tuples_of(promotion.head_to_head(registry(spark, *entries), results), "model_name", "verdict")
-    assert dict(verdicts) == {"low": "candidate_better", "high": "champion_holds", "nan": "not_comparable"}
+    shared = [
+        ("register", "1", None, "high"),
+        ("alias", "1", "champion", None),
+        ("alias", "2", "candidate", None),
+    ]
+    entries = [
+        (name, *entry) for name in errors for entry in [*shared, ("register", "2", None, name)]
+    ]
+    verdicts = tuples_of(
+        promotion.head_to_head(registry(spark, *entries), results), "model_name", "verdict"
+    )
+    assert dict(verdicts) == {
+        "low": "candidate_better",
+        "high": "champion_holds",
+        "nan": "not_comparable",
+    }
 
 
 def test_ties_between_candidates_go_to_the_lower_number(spark):
     def candidate(run_id, number, error, **fields):
-        return run(run_id, {"validation_rmse": error}, parent_run_id="s", candidate_no=number, estimator=run_id, **fields)
+        return run(
+            run_id,
+            {"validation_rmse": error},
+            parent_run_id="s",
+            candidate_no=number,
+            estimator=run_id,
+            **fields,
+        )
 
     failed = candidate("f", 1, 0.1, status="failed", error_message="😀" * 600)
     ranked = [candidate("a", None, 1.0), candidate("b", 3, 1.0), candidate("c", 2, 2.0)]
     records = tracked(spark, run("s"), run("empty"), failed, candidate("n", 4, math.nan), *ranked)
     assert tuples_of(runs.ranking(records), "rank_no", "run_id") == [(1, "b"), (2, "a"), (3, "c")]
-    assert tuples_of(runs.summaries(records), "run_id", "candidate_count", "ranking", "failures") == [
+    assert tuples_of(
+        runs.summaries(records), "run_id", "candidate_count", "ranking", "failures"
+    ) == [
         ("empty", 0, "", []),
         ("s", 5, "b,a,c", [{"estimator": "f", "error_message": "😀" * 500}]),
     ]

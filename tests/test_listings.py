@@ -11,15 +11,26 @@ from plumbline.plans.shared_sql import PROPERTY_TYPE
 from plumbline.schemas import MissingColumnsError
 from plumbline.sources.tables import load, read_table
 from tests.builders import cities, listings, priced_listings
-from tests.comparing import assert_rank_near, assert_same_rows, is_close, rows_of, run_sql, tuples_of
+from tests.comparing import (
+    assert_rank_near,
+    assert_same_rows,
+    is_close,
+    rows_of,
+    run_sql,
+    tuples_of,
+)
 
 
 def varied(spark, *changes: dict):
-    return listings(spark, [row | change for row, change in zip(priced_listings(len(changes)), changes)])
+    return listings(
+        spark, [row | change for row, change in zip(priced_listings(len(changes)), changes)]
+    )
 
 
 def test_unusable_listings_are_set_aside_with_their_columns(spark):
-    rows = varied(spark, {"city": None}, {"floor": None, "price": math.nan}, {"condo_fee": -math.inf})
+    rows = varied(
+        spark, {"city": None}, {"floor": None, "price": math.nan}, {"condo_fee": -math.inf}
+    )
     clean = cleaning.training_rows(rows)
     assert tuples_of(clean, "listing_id") == [(0,)]
     assert rows_of(cleaning.training_rows(clean)) == rows_of(clean)
@@ -46,9 +57,16 @@ def test_base_prices_follow_exactly_matching_cities(spark):
 
 
 def test_house_rule_spares_apartments_and_can_be_repeated(spark):
-    given = [("casa", 650.0, 0), ("house", None, None), ("house", math.nan, 3), ("loft", None, None)]
+    given = [
+        ("casa", 650.0, 0),
+        ("house", None, None),
+        ("house", math.nan, 3),
+        ("loft", None, None),
+    ]
     names = ("property_type", "condo_fee", "parking_spaces")
-    ruled = cleaning.with_house_rule(varied(spark, *(dict(zip(names, each), floor=8) for each in given)))
+    ruled = cleaning.with_house_rule(
+        varied(spark, *(dict(zip(names, each), floor=8) for each in given))
+    )
     found = tuples_of(ruled, "listing_id", "property_type_label", "floor", *names[1:])
     expected = [(0, "Casa", 0, 350, 1), (1, "Casa", 0, 0, 1), (2, "Casa", 0, math.nan, 3)]
     assert is_close(found, [*expected, (3, "Apartamento", 8, None, None)])
@@ -82,7 +100,9 @@ def test_folds_are_consecutive_with_the_larger_first(spark):
     assert [fold for _, fold in tuples_of(folds)] == [0, 0, 0, 1, 1, 1, 2, 2]
 
 
-def test_written_splits_hold_every_listing_unchanged_and_a_rerun_replaces_them(spark, medium_data, tmp_path):
+def test_written_splits_hold_every_listing_unchanged_and_a_rerun_replaces_them(
+    spark, medium_data, tmp_path
+):
     source = load(spark, medium_data, "listings")
     write_splits(source.limit(10), str(tmp_path))
     write_splits(source, str(tmp_path))
@@ -96,7 +116,9 @@ def test_written_splits_hold_every_listing_unchanged_and_a_rerun_replaces_them(s
 
 def test_split_query_returns_each_price_once(spark, small_data):
     found = plans.split_listings(spark, small_data).drop("split")
-    assert_same_rows(rows_of(found), rows_of(load(spark, small_data, "listings").select(*found.columns)))
+    assert_same_rows(
+        rows_of(found), rows_of(load(spark, small_data, "listings").select(*found.columns))
+    )
 
 
 def test_approximate_quartiles_are_near_their_ranks(spark, medium_data):
@@ -105,6 +127,10 @@ def test_approximate_quartiles_are_near_their_ranks(spark, medium_data):
     prices = {(row["region"], row["kind"]): row["prices"] for row in exact}
     for row in plans.describe_prices_approx(spark, medium_data).collect():
         values = prices.pop((row.region, row.property_type))
-        assert (row.price_count, row.price_min, row.price_max) == (len(values), min(values), max(values))
+        assert (row.price_count, row.price_min, row.price_max) == (
+            len(values),
+            min(values),
+            max(values),
+        )
         assert_rank_near(values, {0.25: row.p25, 0.5: row.p50, 0.75: row.p75})
     assert not prices

@@ -34,9 +34,16 @@ def shuffles_as_written(settings):
 @pytest.mark.parametrize("count", [0, 5, 3000])
 def test_scan_equals_a_loop_over_each_key(spark, count):
     draw = random.Random(count)
-    records = [(skewed_key(draw), step, draw.choice([None, *range(-5, 9)])) for step in range(count)]
+    records = [
+        (skewed_key(draw), step, draw.choice([None, *range(-5, 9)])) for step in range(count)
+    ]
     rows = local_frame(spark, draw.sample(records, count), "key string, step int, x int")
-    folds = {"n": row_number(), "sum": before(F.sum, "x"), "max": through(F.max, "x"), "all": total("x")}
+    folds = {
+        "n": row_number(),
+        "sum": before(F.sum, "x"),
+        "max": through(F.max, "x"),
+        "all": total("x"),
+    }
 
     seen, whole, expected = defaultdict(list), defaultdict(list), []
     for key, _, x in records:
@@ -84,7 +91,9 @@ def test_as_of_join_equals_a_search_for_each_row(spark):
 
     def newest(key, asked):
         of_key = [row[1:] for row in history if key and asked and row[0] == key and row[1]]
-        return max((row for row in of_key if asked - lifetime <= row[0] <= asked), default=(None,) * 3)
+        return max(
+            (row for row in of_key if asked - lifetime <= row[0] <= asked), default=(None,) * 3
+        )
 
     expected = [(number, *newest(key, asked)) for number, key, asked in questions]
     assert tuples_of(joined, "id", "match.*") == expected
@@ -101,10 +110,14 @@ def test_as_of_join_spreads_questions_about_one_key_and_instant(spark, shuffles_
 def test_lookup_salts_hot_and_null_keys_and_keeps_every_row(spark, shuffles_as_written):
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id"))
     rows = spark.range(20_000).withColumn("key", key)
-    table = spark.range(0, 20_000, 3).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    table = spark.range(0, 20_000, 3).select(
+        F.col("id").alias("key"), (F.col("id") + 1).alias("value")
+    )
     found = joins.lookup(rows, table, ["key"])
     assert largest_task_share(found) < 0.3
-    assert tuples_of(found, "id", "value") == tuples_of(rows.join(table, "key", "left"), "id", "value")
+    assert tuples_of(found, "id", "value") == tuples_of(
+        rows.join(table, "key", "left"), "id", "value"
+    )
 
 
 def test_a_dimension_is_broadcast_only_while_it_is_small(spark, shuffles_as_written):
@@ -131,7 +144,9 @@ def test_newest_rows_are_limited_before_the_shuffle(spark):
 @pytest.mark.parametrize(("aggregate", "in_python"), [(F.sum, sum), (F.max, max)])
 def test_trailing_hour_excludes_its_start_to_the_microsecond(spark, aggregate, in_python):
     draw = random.Random(5)
-    moments = [at(minutes=20 * step, microseconds=jitter) for step in range(30) for jitter in (-1, 0, 1)]
+    moments = [
+        at(minutes=20 * step, microseconds=jitter) for step in range(30) for jitter in (-1, 0, 1)
+    ]
     records = [(draw.choice(["a", None]), draw.choice(moments), draw.random()) for _ in range(120)]
     rows = local_frame(spark, records, "key string, time timestamp, x double")
 
@@ -152,7 +167,9 @@ def test_a_row_on_the_minute_counts_in_the_window_that_ends_there(spark):
 def test_describe_equals_numpy(spark):
     many = np.random.default_rng(2).integers(0, 900, 2001).astype(float).tolist() + [5.0] * 1000
     groups = {"few": [1.0, 2.0, 3.0, 10.0], "many": many, "same": [0.1] * 3}
-    records = [(name, x) for name, values in groups.items() for x in [*values, None, math.nan, math.inf]]
+    records = [
+        (name, x) for name, values in groups.items() for x in [*values, None, math.nan, math.inf]
+    ]
     rows = local_frame(spark, [*records, ("single", 7.0)], "name string, x double")
     expected = [
         (name, len(x), np.mean(x), np.std(x, ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1]))
@@ -167,4 +184,6 @@ def test_accuracy_of_ordinary_single_and_constant_groups(spark):
     records += [("c", 5, 5), ("c", 5, 5), ("d", 5, 5), ("d", 5, 6)]
     scores = accuracy(local_frame(spark, records, "g string, y double, p double"), "y", "p", ["g"])
     assert tuples_of(scores)[0] == pytest.approx(("a", 3, 10, 12.9099445, 0.9892857, 6.6666667))
-    assert is_close(tuples_of(scores, "g", "r2", "mape")[1:], [("b", None, 1e12), ("c", 1, 0), ("d", 0, 10)])
+    assert is_close(
+        tuples_of(scores, "g", "r2", "mape")[1:], [("b", None, 1e12), ("c", 1, 0), ("d", 0, 10)]
+    )

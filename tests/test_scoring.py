@@ -17,7 +17,17 @@ from plumbline.scoring.requests import check_requests, form_records, normalized_
 from plumbline.sources.frames import local_frame
 from plumbline.sources.logs import prediction_log
 from tests.brute_force import ridge_predictions
-from tests.builders import ABSENT, NUMBERS, PROFILE, changed, cities, log_row, registry, request, requests
+from tests.builders import (
+    ABSENT,
+    NUMBERS,
+    PROFILE,
+    changed,
+    cities,
+    log_row,
+    registry,
+    request,
+    requests,
+)
 from tests.comparing import rows_of, run_sql, table_of, tuples_of
 from tests.onnx_models import linear_model
 
@@ -26,12 +36,18 @@ def test_one_bad_record_rejects_its_request(spark):
     broken = [{"floor": ABSENT}, {"floor": None}, {"floor": "8,5"}, {"floor": True}, {"city": 5}]
     broken += [{"property_type": None}, {"base_price_m2": ""}]
     cases = [
-        ([NUMBERS, changed(PROFILE, floor=" 8 ", city=None, base_price_m2=None, x=[])], ("success", 2, 0)),
+        (
+            [NUMBERS, changed(PROFILE, floor=" 8 ", city=None, base_price_m2=None, x=[])],
+            ("success", 2, 0),
+        ),
         ([], ("error", 0, 0)),
         ([PROFILE, changed(PROFILE, base_price_m2="-Infinity")], ("error", 2, 0)),
         ([changed(PROFILE, floor="NaN"), None, 7], ("rejected", 3, 2)),
         ([PROFILE, *(changed(PROFILE, **change) for change in broken)], ("rejected", 8, 7)),
-        *((body, ("rejected", None, None)) for body in (None, '{"data', "[]", '{"dataframe_records":{}}')),
+        *(
+            (body, ("rejected", None, None))
+            for body in (None, '{"data', "[]", '{"dataframe_records":{}}')
+        ),
     ]
     checked = check_requests(requests(spark, *(body for body, _ in cases)))
     found = tuples_of(checked, "request_id", "status", "records", "bad_records")
@@ -54,7 +70,9 @@ def test_base_price_comes_from_the_record_then_the_city_then_the_default(spark):
 
 
 def test_the_form_turns_blanks_into_zero_and_reports_the_unreadable(spark):
-    record = changed(NUMBERS, floor=" ", bedrooms=None, condo_fee="NaN", area_m2="85,5", city=7, neighborhood="")
+    record = changed(
+        NUMBERS, floor=" ", bedrooms=None, condo_fee="NaN", area_m2="85,5", city=7, neighborhood=""
+    )
     (row,) = rows_of(form_records(requests(spark, [None, record], "[]")))
     assert (row["record_no"], row["floor"], row["bedrooms"], row["base_price_m2"]) == (1, 0, 0, 0)
     assert (row["city"], row["neighborhood"]) == ("7", "Região Residencial")
@@ -80,7 +98,8 @@ def test_scoring_logs_both_shapes_once_and_quarantines_the_rejected(spark, serve
     price = served.model.predict_one(PROFILE)
     assert rows[0][4:] == rows[4][4:] == pytest.approx((price, price, None))
     assert rows[2][4:6] == (None, None) and rows[2][6] and rows[3][6]
-    assert tuples_of(batch_scoring.rejected_requests(spark, quarantine).read(), "body") == [("cut",)]
+    rejected = batch_scoring.rejected_requests(spark, quarantine).read()
+    assert tuples_of(rejected, "body") == [("cut",)]
 
 
 def test_faults_and_failed_batches_are_found_in_the_log(spark):
@@ -100,7 +119,9 @@ def clean(medium_data):
 
 @pytest.fixture(scope="module")
 def records(medium_data):
-    return run_sql(f"{NORMALIZE_SCORE_RECORDS} ORDER BY request_id, record_no", medium_data).to_pandas()
+    return run_sql(
+        f"{NORMALIZE_SCORE_RECORDS} ORDER BY request_id, record_no", medium_data
+    ).to_pandas()
 
 
 def test_logged_predictions_equal_numpy(spark, medium_data, clean, records):
@@ -114,8 +135,12 @@ def test_logged_predictions_equal_numpy(spark, medium_data, clean, records):
 
 def test_streamed_events_carry_the_same_predictions(spark, medium_data, clean, records):
     events = table_of(plans.stream_score_and_publish(spark, medium_data), *LOG_KEY)
-    assert events.ml_prediction_value.to_numpy() == pytest.approx(ridge_predictions(records, clean, 1.0))
-    assert events.baseline_estimate_value.tolist() == (records.base_price_m2 * records.area_m2).tolist()
+    assert events.ml_prediction_value.to_numpy() == pytest.approx(
+        ridge_predictions(records, clean, 1.0)
+    )
+    assert events.baseline_estimate_value.tolist() == (
+        records.base_price_m2 * records.area_m2
+    ).tolist()
     sent = [json.loads(value)["features"]["neighborhood"] for value in events.msg_value]
     assert sent == records.neighborhood.tolist() and events.msg_key.is_unique
 
@@ -153,6 +178,8 @@ def test_each_request_is_scored_by_the_model_that_it_names(spark, tmp_path):
 
 def test_a_popular_external_model_is_scored_in_several_groups(spark):
     records = spark.range(1000).selectExpr("id", "double(id) AS area_m2", "'run' AS run_id")
-    artifacts = local_frame(spark, [("run", linear_model({"area_m2": 3}))], "run_id string, artifact binary")
+    artifacts = local_frame(
+        spark, [("run", linear_model({"area_m2": 3}))], "run_id string, artifact binary"
+    )
     scored = score_by_run(records, artifacts, ["id"], task_rows=100)
     assert tuples_of(scored, "id", "prediction") == [(number, 3 * number) for number in range(1000)]

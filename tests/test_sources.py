@@ -23,7 +23,24 @@ DATED = "key int, time timestamp, value string"
 def awkward_log_rows() -> list[dict]:
     """Made-up messages put together from everything that CSV tends to get wrong."""
     draw = random.Random(7)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "null", "\\N", "\0", "a"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        "\\",
+        "\n",
+        "\r",
+        "\r\n",
+        " ",
+        "\t",
+        "#",
+        "é",
+        "😀",
+        "null",
+        "\\N",
+        "\0",
+        "a",
+    ]
     texts = [None, "", "x" * 100_000, *pieces]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(1, 7))) for _ in range(600)]
     values = [math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324, None]
@@ -48,7 +65,9 @@ def test_csv_log_reads_back_without_loss_here_and_in_a_standard_reader(spark, tm
     read = {}
     for path in tmp_path.rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            read |= {int(line["request_id"]): line["error_message"] for line in csv.DictReader(file)}
+            read |= {
+                int(line["request_id"]): line["error_message"] for line in csv.DictReader(file)
+            }
     assert read == {row["request_id"]: row["error_message"] or "" for row in awkward_log_rows()}
 
 
@@ -95,7 +114,9 @@ def test_json_lines_keep_microseconds_and_tell_null_from_empty(spark, tmp_path):
 def test_a_failed_write_leaves_the_previous_snapshot_in_force(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(spark.range(3), step=1)
-    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(0).alias("id"))
+    failing = spark.range(9).select(
+        F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(0).alias("id")
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing, step=2)
     assert (table.read().count(), table.notes()) == (3, {"step": 1})
@@ -126,12 +147,16 @@ def test_scratch_folders_lie_below_the_checkpoint_folder(spark):
 
 
 def test_topic_addresses_and_kafka_records(spark):
-    assert topics.open_topic(spark, "kafka://a:1,b:1/prices") == topics.KafkaTopic(spark, "a:1,b:1", "prices")
+    assert topics.open_topic(spark, "kafka://a:1,b:1/prices") == topics.KafkaTopic(
+        spark, "a:1,b:1", "prices"
+    )
     assert topics.open_topic(spark, "/data/prices") == topics.FolderTopic(spark, "/data/prices")
     with pytest.raises(ValueError, match="kafka://servers/topic"):
         topics.open_topic(spark, "kafka://a:1")
 
     sent = topics.to_kafka(local_frame(spark, [("é", "{}")], "msg_key string, msg_value string"))
     assert rows_of(sent) == [{"key": "é".encode(), "value": b"{}"}]
-    received = sent.withColumns({"partition": F.lit(2), "offset": F.lit(9), "timestamp": F.lit(at())})
+    received = sent.withColumns(
+        {"partition": F.lit(2), "offset": F.lit(9), "timestamp": F.lit(at())}
+    )
     assert tuples_of(topics.from_kafka(received)) == [(9, 2, at(), b"{}")]

@@ -16,17 +16,27 @@ def scraped(spark, records):
 
 def test_rows_count_once_and_requests_by_their_first_row(spark):
     batch = [log_row(1, 2, latency_ms=999.0), log_row(1, 1), log_row(1, 1)]
-    rows = [*batch, log_row(2, status="error", model_name=""), log_row(3, status="error", model_name=None)]
+    rows = [
+        *batch,
+        log_row(2, status="error", model_name=""),
+        log_row(3, status="error", model_name=None),
+    ]
     log = local_frame(spark, rows, schemas.PREDICTION_LOG)
     totals = tuples_of(serving.counters(log), "model_name", "prediction_total", "grand_total")
     assert totals == [("m", 2, 4), ("unknown", 2, 4)]
     buckets = serving.latency_buckets(log).where("model_name = 'm'")
     assert tuples_of(buckets, "le_ms", "bucket_count")[:3] == [(5, 0), (10, 0), (25, 1)]
-    assert tuples_of(serving.batch_sizes(log), "requests", "records", "le_1", "le_2") == [(1, 2, 0, 1)]
+    sizes = tuples_of(serving.batch_sizes(log), "requests", "records", "le_1", "le_2")
+    assert sizes == [(1, 2, 0, 1)]
 
 
 @pytest.mark.parametrize(
-    ("latencies", "p95"), [([1.0], 4.75), ([20.0] * 19 + [90.0], 25), ([20.0, 30.0], 47.5), ([6e4], 10000)]
+    ("latencies", "p95"), [
+        ([1.0], 4.75),
+        ([20.0] * 19 + [90.0], 25),
+        ([20.0, 30.0], 47.5),
+        ([6e4], 10000),
+    ]
 )
 def test_p95_is_interpolated_within_its_bucket(spark, latencies, p95):
     rows = [log_row(number, latency_ms=latency) for number, latency in enumerate(latencies)]
@@ -37,9 +47,12 @@ def test_p95_is_interpolated_within_its_bucket(spark, latencies, p95):
 def test_counters_bridge_restarts_failed_readings_and_gaps(spark):
     readings = [(0, 100), (15, 110), (15, 110), (30, math.nan), (45, 4), (7200, 9)]
     other_server = sample(20, 5000, instance="b")
-    rates = counters.request_rates(scraped(spark, [*(sample(*each) for each in readings), other_server]))
+    rates = counters.request_rates(
+        scraped(spark, [*(sample(*each) for each in readings), other_server])
+    )
     increases = dict(tuples_of(rates, "window_end", "increase"))
-    assert [increases.get(at(minutes=minute)) for minute in (0, 1, 5, 6, 120)] == [0, 14, 14, None, 5]
+    found = [increases.get(at(minutes=minute)) for minute in (0, 1, 5, 6, 120)]
+    assert found == [0, 14, 14, None, 5]
 
 
 def test_handler_p95_copes_with_odd_histograms(spark):
@@ -77,7 +90,9 @@ def test_only_the_newest_value_of_a_series_counts(spark):
 
 def test_spells_run_across_gaps_failed_readings_and_slices(spark):
     flags = [0] * 100 + [1, math.nan, 1] + [0] * 50
-    records = [sample(900 * step, flag, gauges.DRIFT_FLAG_METRIC) for step, flag in enumerate(flags)]
+    records = [
+        sample(900 * step, flag, gauges.DRIFT_FLAG_METRIC) for step, flag in enumerate(flags)
+    ]
     starts = [at(seconds=900 * step) for step in (0, 100, 103)]
     spells = gauges.drift_spells(scraped(spark, records))
     assert tuples_of(spells, "started_at", "ended_at", "drift_detected", "scrapes") == [
@@ -92,7 +107,10 @@ def test_sketched_latencies_are_near_their_ranks(spark, medium_data):
         SELECT logged_at::DATE AS day, endpoint, list(latency_ms) AS latencies FROM (
             SELECT DISTINCT ON (request_id) * FROM prediction_log ORDER BY request_id, record_no
         ) GROUP BY ALL"""
-    exact = {(row["day"], row["endpoint"]): row["latencies"] for row in run_sql(sql, medium_data).to_pylist()}
+    exact = {
+        (row["day"], row["endpoint"]): row["latencies"]
+        for row in run_sql(sql, medium_data).to_pylist()
+    }
     for row in plans.latency_percentiles_approx(spark, medium_data).collect():
         values = exact.pop((row.log_date, row.endpoint))
         assert (row.requests, row.max_ms) == (len(values), max(values))
