@@ -1,5 +1,6 @@
 """The online store: a written table with the newest feature row of each entity."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -20,7 +21,8 @@ class OnlineStore:
 
     def read(self) -> DataFrame:
         """The stored rows; ``run_end`` is the end time of the run that took each."""
-        return self._table.read()
+        rows = self._table.read()
+        return self._newest(rows) if len(self._table.parts()) > 1 else rows
 
     def materialized_until(self) -> datetime | None:
         """The end time of the last run. It is recorded in the same step as that run's rows."""
@@ -53,9 +55,14 @@ class OnlineStore:
         )
         self._write(taken, rebuild, materialized_until=ends[-1].isoformat())
 
-    def upsert(self, source: DataFrame) -> None:
-        """Merge rows of any age, in any order; an older row never replaces a newer one."""
-        self._write(_outside_runs(self.view.bind(source)), rebuild=False, **self._table.notes())
+    def add(self, source: DataFrame) -> None:
+        """Take in rows of any age without rewriting the store; an older row never wins a read."""
+        self._table.add(self._newest(_outside_runs(self.view.bind(source))), uuid.uuid4().hex)
+
+    def compact(self) -> None:
+        """Rewrite the store with one row per entity, if rows have been added beside it."""
+        if len(self._table.parts()) > 1:
+            self._table.replace(self.read(), **self._table.notes())
 
     def lookup(self, entities: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """Add ``found`` and the stored fields to each entity row; null for unknown keys."""
@@ -66,8 +73,11 @@ class OnlineStore:
 
     def _write(self, rows: DataFrame, rebuild: bool, **notes) -> None:
         if not rebuild and self._table.exists():
-            rows = rows.unionByName(self.read())
-        self._table.replace(latest_per_key(rows, [self.view.key], self.view.recency), **notes)
+            rows = rows.unionByName(self._table.read())
+        self._table.replace(self._newest(rows), **notes)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.view.key], self.view.recency)
 
 
 def _last_write(rows: DataFrame, view: FeatureView) -> list[datetime]:

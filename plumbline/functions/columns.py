@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order. ``array_compact`` would leave generated code."""
     names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())

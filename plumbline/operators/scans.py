@@ -125,11 +125,3 @@ def _carried_rows(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]
         .withColumns({name: carry(name, fold) for name, fold in folds.items()})
         .withColumn(_CARRIED, F.lit(True))
     )
-
-
-def values_at_ranks(rows: DataFrame, column: ColumnOrName, ranks: Sequence[int]) -> list:
-    """The exact n-th smallest values, n counting from 1; None where there is no such rank."""
-    values = rows.select(as_column(column).alias("value"))
-    ranked = scan(values, [], ["value"], rank=row_number())
-    found = dict(ranked.where(F.col("rank").isin(list(ranks))).select("rank", "value").collect())
-    return [found.get(rank) for rank in ranks]

@@ -23,6 +23,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values for which a folder has a ``column=value`` folder."""
+    names = (name.partition("=") for name in children(spark, path))
+    return [value for prefix, _, value in names if prefix == column]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

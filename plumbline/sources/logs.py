@@ -33,8 +33,7 @@ class AppendLog:
     as_csv: bool = False
 
     def days(self) -> list[str]:
-        names = files.children(self.spark, self.root)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{_DAY}=")]
+        return files.partition_values(self.spark, self.root, _DAY)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days; a missing log is empty."""

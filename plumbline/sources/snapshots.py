@@ -60,17 +60,25 @@ class SnapshotTable:
     def read_or_empty(self, schema: str | StructType) -> DataFrame:
         return self.read() if self.exists() else local_frame(self.spark, [], schema)
 
+    def parts(self) -> dict[str, str]:
+        """The folders of the current version, by period or by the name they were added under."""
+        version = current_version(self.spark, self.root)
+        return version.manifest["folders"] if version else {}
+
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **notes) -> None:
         """Make the rows the content of the given periods, or of the whole table."""
-        previous = None if periods is None else current_version(self.spark, self.root)
-        inherited = previous.manifest["folders"] if previous else {}
-        folders = {period: folder for period, folder in inherited.items() if period not in periods}
-        with new_version(self.spark, self.root) as version:
-            folders |= self._write(rows, f"{version.name}/data")
-            schema = rows.schema.toNullable().jsonValue()
-            version.manifest.update(
-                notes=notes, folders=dict(sorted(folders.items())), schema=schema
-            )
+        earlier = {} if periods is None else self.parts()
+        kept = {period: folder for period, folder in earlier.items() if period not in periods}
+        self._commit(rows, "all", kept, notes)
+
+    def add(self, rows: DataFrame, part: str) -> None:
+        """Add rows to a table without periods; adding the same ``part`` again replaces it."""
+        self._commit(rows, part, self.parts(), self.notes())
+
+    def clear(self) -> None:
+        if previous := current_version(self.spark, self.root):
+            with new_version(self.spark, self.root) as version:
+                version.manifest.update(previous.manifest, folders={})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing those with equal keys. The keys must determine the period."""
@@ -90,14 +98,21 @@ class SnapshotTable:
         older = [name for name in version_names(self.spark, self.root) if name < version.name]
         return [f"{self.root}/{name}" for name in older if name not in needed]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        path = f"{self.root}/{folder}"
+    def _commit(self, rows: DataFrame, part: str, kept: dict[str, str], notes: dict) -> None:
+        with new_version(self.spark, self.root) as version:
+            folder = f"{version.name}/data"
+            self._write(rows, f"{self.root}/{folder}")
+            written = {part: folder} if self.period is None else self._period_folders(folder)
+            schema = rows.schema.toNullable().jsonValue()
+            version.manifest.update(notes=notes, folders=kept | written, schema=schema)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         layout = {} if self.period is None else {_PERIOD: self.period}
         rows = rows.withColumns(layout)
         if self.order:
             rows = rows.repartitionByRange(*self.order).sortWithinPartitions(*layout, *self.order)
         rows.write.partitionBy(*layout).parquet(path)
-        if not layout:
-            return {"all": folder}
-        names = [name for name in files.children(self.spark, path) if name.startswith(_PERIOD)]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+    def _period_folders(self, folder: str) -> dict[str, str]:
+        periods = files.partition_values(self.spark, f"{self.root}/{folder}", _PERIOD)
+        return {period: f"{folder}/{_PERIOD}={period}" for period in periods}

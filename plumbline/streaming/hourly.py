@@ -49,7 +49,7 @@ class HourlySummary:
         spark, layout = stream.sparkSession, stream.schema.toNullable().toDDL()
         seen = AppendLog(spark, f"{output}/rows", layout, self.row_keys, self.row_time)
         table = SnapshotTable(spark, f"{output}/table", utc_date(self.result_time))
-        drain(stream, lambda batch: self._absorb(batch, seen, table), output)
+        drain(stream, lambda batch, _: self._absorb(batch, seen, table), output)
         return table.read() if table.exists() else self.summarize(local_frame(spark, [], layout))
 
     def _absorb(self, batch: DataFrame, seen: AppendLog, table: SnapshotTable) -> None:

@@ -1,6 +1,6 @@
 """Consumes the event topic into the table of current predictions, and watches its health."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +9,16 @@ from plumbline.events import decoding
 from plumbline.events.store import EventStore
 from plumbline.fields import MESSAGE_KEY
 from plumbline.functions.times import HOUR, floor_time, utc_date
-from plumbline.session import cached
 from plumbline.sources.logs import AppendLog
 from plumbline.sources.snapshots import SnapshotTable
 from plumbline.sources.topics import Topic
 from plumbline.streaming.runner import drain
 
 
-@dataclass
-class IngestReport:
-    valid_messages: int = 0
-    skipped_messages: int = 0
-    total_rows: int = 0
+class IngestReport(NamedTuple):
+    valid_messages: int
+    skipped_messages: int
+    total_rows: int
 
 
 def skipped_messages(spark: SparkSession, root: str) -> AppendLog:
@@ -32,23 +30,23 @@ def ingest_events(
 ) -> IngestReport:
     """Upsert the topic's valid events and put the other messages in ``<state>/quarantine``.
 
-    There is no watermark: an event of any age may amend a stored one, and the table is the state.
+    Batches are decoded into a staging table and merged together when the stream has caught up, so
+    the number of batches does not multiply the cost of the merge. Whatever a stopped run left
+    staged is merged by the next. There is no watermark: an event of any age may amend a stored one.
     """
-    report = IngestReport()
+    staged = SnapshotTable(topic.spark, f"{state}/staged")
+    decoded = decoding.decode(topic.stream(start, state))
+    drain(decoded, lambda batch, number: staged.add(batch, f"batch-{number}"), state)
 
-    def merge(messages: DataFrame) -> None:
-        with cached(decoding.decode(messages)) as decoded:
-            consumed, skipped = decoded.agg(F.count("*"), F.count("reason")).first()
-            quarantine = skipped_messages(topic.spark, f"{state}/quarantine")
-            quarantine.append(decoding.invalid_messages(decoded))
-            store.upsert(decoding.with_profile_key(decoding.valid_events(decoded)))
-        report.valid_messages += consumed - skipped
-        report.skipped_messages += skipped
-
-    drain(topic.stream(start, state), merge, state)
+    pending = staged.read_or_empty(decoded.schema)
+    consumed, skipped = pending.agg(F.count("*"), F.count("reason")).first()
+    if consumed:
+        quarantine = skipped_messages(topic.spark, f"{state}/quarantine")
+        quarantine.append(decoding.invalid_messages(pending))
+        store.upsert(decoding.with_profile_key(decoding.valid_events(pending)))
+        staged.clear()
     store.create_if_missing()
-    report.total_rows = store.read().count()
-    return report
+    return IngestReport(consumed - skipped, skipped, store.read().count())
 
 
 def track_ingest_health(messages: DataFrame, output: str) -> DataFrame:
@@ -69,7 +67,6 @@ def track_ingest_health(messages: DataFrame, output: str) -> DataFrame:
             F.max("broker_time").alias("last_seen"),
         )
     )
-    drain(
-        counts, lambda changed: table.upsert(changed, ["hour_start", "outcome"]), output, "update"
-    )
+    keys = ["hour_start", "outcome"]
+    drain(counts, lambda changed, _: table.upsert(changed, keys), output, "update")
     return table.read_or_empty(counts.schema)

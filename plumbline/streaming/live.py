@@ -19,12 +19,16 @@ def score_and_publish(
 ) -> None:
     """Log and publish a stream of requests; rejected ones go to ``<state>/quarantine``."""
 
-    def answer(batch: DataFrame) -> None:
+    def answer(batch: DataFrame, _: int) -> None:
         score_requests(batch, city_prices, served, log, f"{state}/quarantine", topic)
 
     drain(requests, answer, state)
 
 
 def update_online_features(events: DataFrame, online: OnlineStore, state: str) -> None:
-    """Keep each entity's newest row in the store. That is all the state, so no row is late."""
-    drain(events, online.upsert, state)
+    """Keep each entity's newest row in the store. That is all the state, so no row is late.
+
+    A batch only adds its own newest rows; the store is rewritten once, at the end of the run.
+    """
+    drain(events, lambda batch, _: online.add(batch), state)
+    online.compact()

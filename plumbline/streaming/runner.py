@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 
 
 def drain(
-    stream: DataFrame, handle: Callable[[DataFrame], None], state: str, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], state: str, mode: str = "append"
 ) -> None:
-    """Hand all available data to ``handle`` batch by batch, resuming from the ``state`` folder.
+    """Hand all available data to ``handle`` in numbered batches, resuming from ``state``.
 
     Progress is recorded after a batch was handled, so a stop replays that batch and loses nothing.
     ``handle`` must therefore be safe to repeat.
     """
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)

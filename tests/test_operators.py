@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.times import HOUR
 from plumbline.operators import joins, latest, summaries, windows
 from plumbline.operators.accuracy import accuracy
-from plumbline.operators.scans import before, row_number, scan, through, total, values_at_ranks
+from plumbline.operators.order_statistics import values_at_ranks
+from plumbline.operators.scans import before, row_number, scan, through, total
 from plumbline.sources.frames import local_frame
 from tests.builders import at
 from tests.comparing import assert_same_rows, is_close, plan_of, rows_of, tuples_of
@@ -66,9 +67,13 @@ def test_scan_spreads_a_key_that_holds_all_rows(spark, shuffles_as_written):
     assert largest_task_share(scan(rows, ["key"], ["id"], n=row_number())) < 0.3
 
 
-def test_values_at_ranks_are_exact(spark):
-    rows = spark.range(1000).select((-F.col("id")).alias("x"))
-    assert values_at_ranks(rows, "x", [0, 1, 500, 1000, 1001]) == [None, -999, -500, 0, None]
+def test_values_at_ranks_are_exact_for_spread_dense_and_repeated_values(spark):
+    draw = random.Random(9)
+    values = [-(2**63), 2**63 - 1, *[7] * 300, *range(-200, 200), *range(2**60, 2**60 + 300)]
+    values += [draw.randrange(-(2**bits), 2**bits) for bits in range(1, 63) for _ in range(20)]
+    rows = local_frame(spark, zip([None, *values]), "x bigint")
+    found = values_at_ranks(rows, "x", lambda count: [0, *range(1, count + 1, 37), count + 1])
+    assert found == [None, *sorted(values)[::37], None]
 
 
 def test_as_of_join_equals_a_search_for_each_row(spark):

@@ -78,6 +78,17 @@ def test_ingest(spark, small_data, tmp_path, interrupted):
     )
 
 
+def test_messages_staged_by_a_run_that_failed_to_merge_are_not_lost(spark, tmp_path, monkeypatch):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    store, state = EventStore(spark, str(tmp_path / "events")), str(tmp_path / "state")
+    add_file(tmp_path / "topic", [message(0, event()), message(1, b"?")], schemas.TOPIC_MESSAGES)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "upsert", lambda events: 1 / 0)
+        ingest.ingest_events(topic, store, state)
+    assert [ingest.ingest_events(topic, store, state) for _ in range(2)] == [(1, 1, 1), (0, 0, 1)]
+    assert ingest.skipped_messages(spark, f"{state}/quarantine").read().count() == 1
+
+
 def test_ingest_health(spark, small_data, tmp_path, interrupted):
     def job(folder):
         messages = stream_table(spark, folder, schemas.TOPIC_MESSAGES, **ONE_FILE)
