@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from typing import NoReturn
+from typing import NoReturn, get_args
 
 from plumbline.cli import data_commands, model_commands
 from plumbline.session import open_session
@@ -35,7 +35,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         is_required = parameter.default is parameter.empty
         parser.add_argument(
             option,
-            type=kind if kind in (int, float) else str,
+            type=next((each for each in (kind, *get_args(kind)) if each in (int, float)), str),
             nargs="+" if kind == Sequence[str] else None,
             required=is_required,
             default=None if is_required else parameter.default,

@@ -16,7 +16,9 @@ from plumbline.jobs import batch_scoring, feature_store, publishing
 from plumbline.lifecycle.model_store import ModelStore
 from plumbline.lifecycle.registry import CHAMPION, URI_PREFIX
 from plumbline.models.external import read_artifacts
+from plumbline.models.saved import load_model
 from plumbline.plans.catalog import all_queries
+from plumbline.scoring.answers import ServedModel
 from plumbline.scoring.registered import score_by_uri
 from plumbline.sources.snapshots import SnapshotTable
 from plumbline.sources.tables import read_table, stream_table
@@ -31,20 +33,31 @@ def _topic(spark: SparkSession, address: str, options: Sequence[str]) -> Topic:
     return open_topic(spark, address, dict(option.split("=", 1) for option in options))
 
 
+def _served(spark: SparkSession, model: str, store: str | None) -> ServedModel:
+    if not model.startswith(URI_PREFIX):
+        return ServedModel(load_model(spark, model), MAIN_MODEL, model)
+    if store is None:
+        raise ValueError(f"{model} can only be resolved with --store")
+    return ModelStore(spark, store).load(model)
+
+
 def score(
     spark: SparkSession,
     *,
     requests: str,
     cities: str,
-    store: str,
     log: str,
     quarantine: str,
-    model_uri: str = CHAMPION_URI,
+    model: str = CHAMPION_URI,
+    store: str | None = None,
 ) -> None:
-    """Score a table of requests with a registered model, and append to the CSV prediction log."""
+    """Score a table of requests, and append the answers to the CSV prediction log.
+
+    MODEL is the folder of a saved model, or a URI that the registry in STORE resolves.
+    """
     waiting = read_table(spark, requests, schemas.SCORE_REQUESTS)
     prices = read_table(spark, cities, schemas.CITY_PRICES)
-    served = ModelStore(spark, store).load(model_uri)
+    served = _served(spark, model, store)
     batch_scoring.score_requests(waiting, prices, served, log, quarantine)
 
 
@@ -53,18 +66,18 @@ def score_stream(
     *,
     requests: str,
     cities: str,
-    store: str,
     log: str,
     topic: str,
     state: str,
-    model_uri: str = CHAMPION_URI,
+    model: str = CHAMPION_URI,
+    store: str | None = None,
     topic_options: Sequence[str] = (),
 ) -> None:
     """Score, log and publish the requests that arrived since the last run with this STATE."""
     live.score_and_publish(
         stream_table(spark, requests, schemas.SCORE_REQUESTS),
         read_table(spark, cities, schemas.CITY_PRICES),
-        ModelStore(spark, store).load(model_uri),
+        _served(spark, model, store),
         log,
         _topic(spark, topic, topic_options),
         state,
@@ -85,10 +98,15 @@ def score_external(
 
 
 def rescore(
-    spark: SparkSession, *, events: str, store: str, output: str, model_uri: str = CHAMPION_URI
+    spark: SparkSession,
+    *,
+    events: str,
+    output: str,
+    model: str = CHAMPION_URI,
+    store: str | None = None,
 ) -> None:
-    """Write each stored event's served prediction beside that of a registered model."""
-    model = ModelStore(spark, store).load(model_uri).model
+    """Write each stored event's served prediction beside that of a saved model."""
+    model = _served(spark, model, store).model
     batch_scoring.rescore_events(read_table(spark, events), model, output)
 
 
@@ -126,15 +144,19 @@ def ingest(
     state: str,
     start: str = "earliest",
     initial: str | None = None,
+    max_messages: int | None = None,
+    strict: bool = False,
     topic_options: Sequence[str] = (),
 ) -> None:
     """Consume the topic into the table EVENTS, and end when caught up.
 
     STATE holds the position and the quarantine. START, earliest or latest, counts on the first run
-    only. A table that does not exist yet begins with the rows of INITIAL.
+    only. A table that does not exist yet begins with the rows of INITIAL. MAX_MESSAGES ends the
+    run after that many valid messages, and --strict makes any invalid one fail it.
     """
     store = EventStore(spark, events, read_table(spark, initial) if initial else None)
-    print(ingest_events(_topic(spark, topic, topic_options), store, state, start))
+    source = _topic(spark, topic, topic_options)
+    print(ingest_events(source, store, state, start, max_messages, strict))
 
 
 def materialize(

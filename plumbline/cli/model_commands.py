@@ -4,13 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline import schemas
 from plumbline.drift.mean_shift import DEFAULT_RULE, RetrainRule
 from plumbline.fields import FEATURES, MAIN_MODEL
 from plumbline.jobs import drift_checks, promoting
 from plumbline.jobs.model_loop import run_model_loop
 from plumbline.jobs.retraining import retrain_where_needed
-from plumbline.jobs.splits import read_splits, write_splits
+from plumbline.jobs.splits import read_listings, read_splits, write_splits
 from plumbline.jobs.training import Selection, select_model, train_and_register
 from plumbline.lifecycle.model_store import ModelStore
 from plumbline.lifecycle.promotion import GATES, Gate
@@ -53,14 +52,16 @@ def _finish(outcomes: DataFrame) -> int:
     return promoting.exit_status(outcomes)
 
 
-def split(spark: SparkSession, *, listings: str, output: str, seed: int = SEED) -> None:
+def split(
+    spark: SparkSession, *, listings: str, output: str, seed: int = SEED, assign_ids: bool = False
+) -> None:
     """Split listings into train, validation and test files.
 
     LISTINGS is Parquet, or CSV with a header. Other commands find the results as OUTPUT/train,
     OUTPUT/validation and OUTPUT/test, and a pair for drift checks as OUTPUT/reference and
-    OUTPUT/current.
+    OUTPUT/current. Use --assign-ids for listings without a listing_id column.
     """
-    write_splits(read_table(spark, listings, schemas.LISTINGS), output, seed)
+    write_splits(read_listings(spark, listings, assign_ids), output, seed)
 
 
 def train(

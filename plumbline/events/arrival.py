@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.fields import ARRIVAL_ORDER
@@ -22,6 +22,13 @@ def with_run_number(decoded: DataFrame, valid_per_run: int = MESSAGES_PER_RUN) -
     return counted.withColumn("run_no", run_no).drop("earlier")
 
 
+def in_first_run(decoded: DataFrame, valid_per_run: int) -> Column:
+    """Whether a message arrived no later than the one that ends the first run."""
+    first_run = with_run_number(decoded, valid_per_run).where(F.col("run_no") == 1)
+    arrival = F.struct(*ARRIVAL_ORDER)
+    return arrival <= materialize(first_run.agg(F.max(arrival))).scalar()
+
+
 def bounded_runs(decoded: DataFrame, valid_per_run: int = MESSAGES_PER_RUN) -> DataFrame:
     """Per run and topic partition: where it starts, where the next resumes, and its counts."""
     valid = F.col("valid")

@@ -12,6 +12,7 @@ from plumbline.events.layout import (
     if_absent,
     open_messages,
     raw,
+    unreadable_reason,
 )
 from plumbline.fields import LOG_KEY, MESSAGE_KEY, MODEL_FIELDS, PROFILE_TEXTS, TAGS
 from plumbline.functions.columns import all_of, with_pinned
@@ -80,8 +81,7 @@ def check_posted(posts: DataFrame) -> DataFrame:
         ]
     )
     reason = (
-        F.when(F.isnull("document"), "malformed")
-        .when(F.isnull("event"), "not_object")
+        unreadable_reason()
         .when(~all_of(F.isnotnull(f"event.{section}") for section in SECTIONS), "missing_section")
         .when(~all_of(map(F.isnotnull, NUMBER_FIELDS)), "not_numeric")
         .when(~texts_in_order, "not_text")

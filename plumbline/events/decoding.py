@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline import schemas
-from plumbline.events.layout import if_absent, open_messages, raw
+from plumbline.events.layout import (
+    has_whole_profile,
+    if_absent,
+    open_messages,
+    raw,
+    unreadable_reason,
+)
 from plumbline.fields import MESSAGE_KEY, NUMERICS, PROFILE_FIELDS, TAGS
 from plumbline.functions import json_values
 from plumbline.functions.columns import all_of, names_where, with_pinned
@@ -48,14 +54,13 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def _reason() -> Column:
-    complete = all_of(raw(name).isNotNull() for name in PROFILE_FIELDS)
+    complete = has_whole_profile()
     any_feature = F.size(F.try_variant_get("document", "$.features", "map<string, variant>")) > 0
     numeric = all_of(map(F.isnotnull, NUMERICS)) & all_of(
         F.isnotnull(tag) | json_values.is_missing(raw(tag)) for tag in TAGS
     )
     return (
-        F.when(F.isnull("document"), "malformed")
-        .when(F.isnull("event"), "not_object")
+        unreadable_reason()
         .when(~complete, F.when(any_feature, "missing_features").otherwise("no_features"))
         .when(~numeric, "not_numeric")
         .when(F.isnull("event_timestamp"), "bad_timestamp")

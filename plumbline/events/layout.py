@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.fields import MAIN_MODEL, MODEL_FIELDS, NUMERICS, TAGS
+from plumbline.fields import MAIN_MODEL, MODEL_FIELDS, NUMERICS, PROFILE_FIELDS, TAGS
 from plumbline.functions import json_values
-from plumbline.functions.columns import named, with_pinned
+from plumbline.functions.columns import all_of, named
 from plumbline.schemas import typed
 
 ENVELOPE = (
@@ -44,10 +44,14 @@ _EVENT_TYPE = f"struct<{typed(ENVELOPE, 'variant')}, {_SECTION_TYPES}>"
 
 
 def open_messages(messages: DataFrame) -> DataFrame:
-    """Add the JSON ``document``, the ``event`` in it, and a plain column for each of its fields."""
+    """Add the ``event`` object in each message, and a plain column for each of its fields.
+
+    Where there is no event, or it lacks a profile field, ``document`` holds whatever JSON value was
+    sent, to tell what is wrong with it.
+    """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = json_values.with_parsed(messages, "document", text)
-    events = with_pinned(parsed, "event", F.col("document").try_cast(_EVENT_TYPE))
+    events = json_values.with_parsed(messages, "event", text, _EVENT_TYPE)
+    events = json_values.with_parsed(events, "document", F.when(~has_whole_profile(), text))
     numbers = {name: json_values.decimal(raw(name)) for name in NUMBER_FIELDS}
     texts = {name: json_values.any_text(raw(name)) for name in _PATHS if name not in numbers}
     return events.withColumns(numbers | texts)
@@ -58,6 +62,17 @@ def raw(name: str) -> Column:
     return F.col(f"event.{_PATHS[name]}")
 
 
+def has_whole_profile() -> Column:
+    """Whether all 13 profile fields are present, even if as null."""
+    return all_of(raw(name).isNotNull() for name in PROFILE_FIELDS)
+
+
+def unreadable_reason() -> Column:
+    """The start of a ``when`` chain: why an opened message holds no event object."""
+    why = F.when(F.isnull("document"), "malformed").otherwise("not_object")
+    return F.when(F.isnull("event"), why)
+
+
 def if_absent(name: str, default: Column | None = None) -> Column:
     """The field, with the default in place of an absent key but not of an explicit null."""
     default = F.lit(DEFAULTS[name]) if default is None else default

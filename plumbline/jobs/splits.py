@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import schemas
 from plumbline.fields import TARGET
-from plumbline.listings.splitting import SEED, Splits, split
+from plumbline.listings.splitting import SEED, Splits, split, with_listing_ids
 from plumbline.session import concurrently
 from plumbline.sources.csv_files import write_csv
 from plumbline.sources.frames import as_struct, conform
@@ -12,6 +12,13 @@ from plumbline.sources.tables import read_table
 from plumbline.sources.versions import new_version
 
 
+def read_listings(spark: SparkSession, path: str, assign_ids: bool = False) -> DataFrame:
+    """Listings from Parquet or CSV; with ``assign_ids`` they come without ``listing_id``."""
+    if not assign_ids:
+        return read_table(spark, path, schemas.LISTINGS)
+    return with_listing_ids(read_table(spark, path, as_struct(schemas.LISTINGS)[1:].toDDL()))
+
+
 def write_splits(listings: DataFrame, output: str, seed: int = SEED) -> None:
     """Write ``train``, ``validation`` and ``test`` as CSV with all columns.
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from plumbline.models.trees import CODED, LEAF, Trees, goes_right
+from plumbline.models.ensembles.trees import CODED, LEAF, Trees, goes_right
 
 BINS = 128
 

@@ -5,8 +5,8 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from plumbline.fields import CATEGORICALS, NUMERICS
-from plumbline.models.boosting import BoostedModel
-from plumbline.models.forest import ForestModel
+from plumbline.models.ensembles.boosting import BoostedModel
+from plumbline.models.ensembles.forest import ForestModel
 from plumbline.models.linear import LinearModel
 from plumbline.models.preprocessing import Preprocessor
 from plumbline.models.price_model import PriceModel

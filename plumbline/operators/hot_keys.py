@@ -17,8 +17,12 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+
+
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_hash_sql(keys))
 
 
 def position(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -51,4 +55,5 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dic
 
 
 def is_hot(keys: Sequence[str], cuts: dict[int, list[str]]) -> Column:
-    return key_hash(keys).isin(list(cuts))
+    """Written as SQL, since ``isin`` would hand thousands of values to the JVM one by one."""
+    return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{key}L' for key in cuts)})")

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import all_of
+from plumbline.functions.columns import all_of, constant
 from plumbline.functions.times import shifted
 from plumbline.operators.hot_keys import find_cuts, is_hot, key_hash
 from plumbline.operators.scans import scan, through
@@ -22,10 +22,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     cuts = find_cuts(rows, keys, [])
     if not cuts:
         return rows.join(table, list(keys), "left")
-    slices_by_key = F.map_from_arrays(
-        F.lit(list(cuts)).cast("array<bigint>"), F.lit([len(texts) + 1 for texts in cuts.values()])
-    )
-    slices = F.when(is_hot(keys, cuts), slices_by_key[key_hash(keys)]).otherwise(1).cast("bigint")
+    hot_keys = constant(list(cuts), "array<bigint>")
+    counts = constant([len(texts) + 1 for texts in cuts.values()], "array<bigint>")
+    of_hot_key = F.map_from_arrays(hot_keys, counts)[key_hash(keys)]
+    slices = F.when(is_hot(keys, cuts), of_hot_key).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), slices))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

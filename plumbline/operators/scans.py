@@ -103,7 +103,9 @@ def _with_slice(
     texts = [text for of_key in cuts.values() for text in of_key]
     rows = rows.withColumns({_SLICE: F.when(hot, 0), _PLACE: F.when(hot, place)})
     layout = ArrayType(rows.schema[_PLACE].dataType)
-    bounds = F.from_json(F.lit(f"[{','.join(texts)}]"), layout, JSON_OPTIONS)
+    # As a subquery the cuts reach each task once; as a literal they would be sent for every step.
+    parsed = F.from_json(F.lit(f"[{','.join(texts)}]"), layout, JSON_OPTIONS).alias("cuts")
+    bounds = rows.sparkSession.sql("VALUES (0)").select(parsed).scalar()
     for power in reversed(range(len(texts).bit_length())):
         further = F.col(_SLICE) + 2**power
         is_beyond = F.get(bounds, further - 1) < F.col(_PLACE)

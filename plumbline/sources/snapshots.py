@@ -75,11 +75,6 @@ class SnapshotTable:
         """Add rows to a table without periods; adding the same ``part`` again replaces it."""
         self._commit(rows, part, self.parts(), self.notes())
 
-    def clear(self) -> None:
-        if previous := current_version(self.spark, self.root):
-            with new_version(self.spark, self.root) as version:
-                version.manifest.update(previous.manifest, folders={})
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing those with equal keys. The keys must determine the period."""
         if not self.exists():

@@ -71,6 +71,6 @@ def spread(rows: DataFrame, files_of: DataFrame | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scanned = rows if files_of is None else files_of
-    if scanned.rdd.getNumPartitions() <= cores and len(scanned.inputFiles()) < cores:
-        return rows.repartition(cores)
-    return rows
+    if scanned.isStreaming or scanned.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores) if len(scanned.inputFiles()) < cores else rows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.events import decoding
+from plumbline.events.arrival import in_first_run
 from plumbline.events.store import EventStore
 from plumbline.fields import MESSAGE_KEY
 from plumbline.functions.times import HOUR, floor_time, utc_date
@@ -26,25 +27,39 @@ def skipped_messages(spark: SparkSession, root: str) -> AppendLog:
 
 
 def ingest_events(
-    topic: Topic, store: EventStore, state: str, start: str = "earliest"
+    topic: Topic,
+    store: EventStore,
+    state: str,
+    start: str = "earliest",
+    max_valid: int | None = None,
+    strict: bool = False,
 ) -> IngestReport:
     """Upsert the topic's valid events and put the other messages in ``<state>/quarantine``.
 
     Batches are decoded into a staging table and merged together when the stream has caught up, so
-    the number of batches does not multiply the cost of the merge. Whatever a stopped run left
-    staged is merged by the next. There is no watermark: an event of any age may amend a stored one.
+    the number of batches does not multiply the cost of the merge. Whatever a run leaves staged is
+    merged by the next. There is no watermark: an event of any age may amend a stored one.
+
+    With ``max_valid`` the run stops after that many valid messages, in the order of arrival. A
+    ``strict`` run fails before the merge if it had to quarantine anything.
     """
     staged = SnapshotTable(topic.spark, f"{state}/staged")
     decoded = decoding.decode(topic.stream(start, state))
     drain(decoded, lambda batch, number: staged.add(batch, f"batch-{number}"), state)
 
-    pending = staged.read_or_empty(decoded.schema)
-    consumed, skipped = pending.agg(F.count("*"), F.count("reason")).first()
+    waiting = staged.read_or_empty(decoded.schema)
+    is_due = F.lit(True) if max_valid is None else in_first_run(waiting, max_valid)
+    due = waiting.where(is_due)
+    consumed, skipped = due.agg(F.count("*"), F.count("reason")).first()
+    if skipped:
+        skipped_messages(topic.spark, f"{state}/quarantine").append(decoding.invalid_messages(due))
+        if strict:
+            raise ValueError(
+                f"{skipped} of {consumed} messages are invalid; see {state}/quarantine"
+            )
     if consumed:
-        quarantine = skipped_messages(topic.spark, f"{state}/quarantine")
-        quarantine.append(decoding.invalid_messages(pending))
-        store.upsert(decoding.with_profile_key(decoding.valid_events(pending)))
-        staged.clear()
+        store.upsert(decoding.with_profile_key(decoding.valid_events(due)))
+        staged.replace(waiting.where(~is_due))
     store.create_if_missing()
     return IngestReport(consumed - skipped, skipped, store.read().count())
 

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.jobs.splits import read_splits, write_splits
+from plumbline.jobs.splits import read_listings, read_splits, write_splits
 from plumbline.listings import cleaning, splitting
 from plumbline.plans import listings as plans
 from plumbline.plans.shared_sql import PROPERTY_TYPE
 from plumbline.schemas import MissingColumnsError
+from plumbline.sources.csv_files import write_csv
 from plumbline.sources.tables import load, read_table
 from tests.builders import cities, listings, priced_listings
 from tests.comparing import (
@@ -94,6 +95,16 @@ def test_split_follows_the_seed_but_neither_ids_nor_layout(spark):
     assert np.mean(drawn) == pytest.approx(1000, abs=100)
 
 
+def test_listings_without_ids_are_numbered_whatever_their_order(spark, tmp_path):
+    rows = listings(spark, priced_listings(40) * 2).drop("listing_id")
+    numbered = []
+    for name in ("price", "floor"):
+        write_csv(rows.orderBy(name), str(tmp_path / name))
+        numbered.append(tuples_of(read_listings(spark, str(tmp_path / name), assign_ids=True)))
+    assert numbered[0] == numbered[1]
+    assert [row[0] for row in numbered[0]] == list(range(1, 81))
+
+
 def test_folds_are_consecutive_with_the_larger_first(spark):
     rows = spark.range(0, 80, 10).toDF("listing_id")
     folds = rows.withColumn("fold", splitting.fold_number(rows, 3))

@@ -78,15 +78,18 @@ def test_ingest(spark, small_data, tmp_path, interrupted):
     )
 
 
-def test_messages_staged_by_a_run_that_failed_to_merge_are_not_lost(spark, tmp_path, monkeypatch):
+def test_a_failed_or_bounded_run_leaves_the_rest_to_the_next(spark, tmp_path):
+    values = [event(event_id="a"), b"?", event(event_id="b"), b"?", event(event_id="c")]
+    arriving = [message(offset, value) for offset, value in enumerate(values)]
+    add_file(tmp_path / "topic", arriving, schemas.TOPIC_MESSAGES)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     store, state = EventStore(spark, str(tmp_path / "events")), str(tmp_path / "state")
-    add_file(tmp_path / "topic", [message(0, event()), message(1, b"?")], schemas.TOPIC_MESSAGES)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(store, "upsert", lambda events: 1 / 0)
-        ingest.ingest_events(topic, store, state)
-    assert [ingest.ingest_events(topic, store, state) for _ in range(2)] == [(1, 1, 1), (0, 0, 1)]
-    assert ingest.skipped_messages(spark, f"{state}/quarantine").read().count() == 1
+
+    with pytest.raises(ValueError, match="2 of 5 messages are invalid"):
+        ingest.ingest_events(topic, store, state, strict=True)
+    reports = [ingest.ingest_events(topic, store, state, max_valid=2) for _ in range(3)]
+    assert reports == [(2, 1, 2), (1, 1, 3), (0, 0, 3)]
+    assert ingest.skipped_messages(spark, f"{state}/quarantine").read().count() == 2
 
 
 def test_ingest_health(spark, small_data, tmp_path, interrupted):
