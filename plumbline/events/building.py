@@ -91,7 +91,7 @@ def check_posted(posts: DataFrame) -> DataFrame:
         "event_timestamp": if_absent("event_timestamp", iso_text("broker_time")),
         **{name: if_absent(name) for name in DEFAULTS},
     }
-    checked = with_pinned(open_messages(posts), "reason", reason)
+    checked = with_pinned(open_messages(posts), reason=reason)
     return checked.withColumns(completed).drop("document", "event")
 
 

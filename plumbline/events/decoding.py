@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline import schemas
-from plumbline.events.layout import (
-    has_whole_profile,
-    if_absent,
-    open_messages,
-    raw,
-    unreadable_reason,
-)
+from plumbline.events.layout import if_absent, open_irregular_messages, raw, unreadable_reason
 from plumbline.fields import MESSAGE_KEY, NUMERICS, PROFILE_FIELDS, TAGS
 from plumbline.functions import json_values
 from plumbline.functions.columns import all_of, names_where, with_pinned
@@ -34,7 +28,7 @@ def decode(messages: DataFrame) -> DataFrame:
     gives the same rows. Works on batches and streams, without a shuffle.
     """
     sent_time = F.col("event_timestamp")
-    flat = open_messages(messages).withColumns(
+    flat = open_irregular_messages(messages).withColumns(
         {
             "event_type": if_absent("event_type"),
             "event_version": if_absent("event_version"),
@@ -47,24 +41,25 @@ def decode(messages: DataFrame) -> DataFrame:
     absent = names_where({name: raw(name).isNull() for name in PROFILE_FIELDS})
     missing = F.when(F.col("reason") == "missing_features", absent).otherwise(F.array())
     return (
-        with_pinned(flat, "reason", _reason())
+        with_pinned(flat, reason=_reason())
         .withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
         .select(*messages.columns, "reason", missing.alias("missing_fields"), *flat_columns())
     )
 
 
 def _reason() -> Column:
-    complete = has_whole_profile()
+    complete = all_of(raw(name).isNotNull() for name in PROFILE_FIELDS)
     any_feature = F.size(F.try_variant_get("document", "$.features", "map<string, variant>")) > 0
     numeric = all_of(map(F.isnotnull, NUMERICS)) & all_of(
         F.isnotnull(tag) | json_values.is_missing(raw(tag)) for tag in TAGS
     )
-    return (
+    of_content = (
         unreadable_reason()
         .when(~complete, F.when(any_feature, "missing_features").otherwise("no_features"))
         .when(~numeric, "not_numeric")
-        .when(F.isnull("event_timestamp"), "bad_timestamp")
     )
+    of_time = F.when(F.isnull("event_timestamp"), "bad_timestamp")
+    return F.coalesce(F.when(~F.col("is_regular"), of_content), of_time)
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:

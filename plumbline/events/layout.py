@@ -1,12 +1,13 @@
 """The layout of a prediction event, and how a message's bytes are opened into it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.fields import MAIN_MODEL, MODEL_FIELDS, NUMERICS, PROFILE_FIELDS, TAGS
 from plumbline.functions import json_values
-from plumbline.functions.columns import all_of, named
-from plumbline.schemas import typed
+from plumbline.functions.columns import all_of, named, with_pinned
 
 ENVELOPE = (
     "event_id",
@@ -39,36 +40,58 @@ DEFAULTS = {
 _PATHS = {name: name for name in ENVELOPE} | {
     name: f"{section}.{name}" for section, names in SECTIONS.items() for name in names
 }
-_SECTION_TYPES = ", ".join(f"{s} {json_values.object_of(names)}" for s, names in SECTIONS.items())
-_EVENT_TYPE = f"struct<{typed(ENVELOPE, 'variant')}, {_SECTION_TYPES}>"
+_NEED_THEIR_KEY = (*PROFILE_FIELDS, "event_type", "event_version")
+
+
+def _event_fields(text_type: str, number_type: str) -> str:
+    def declared(names: Sequence[str]) -> str:
+        return ", ".join(f"{n} {number_type if n in NUMBER_FIELDS else text_type}" for n in names)
+
+    sections = (f"{section} struct<{declared(names)}>" for section, names in SECTIONS.items())
+    return ", ".join([declared(ENVELOPE), *sections])
+
+
+def _message_text() -> Column:
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
+def _with_event(messages: DataFrame, text: Column) -> DataFrame:
+    parsed = json_values.with_parsed(messages, "document", text)
+    event = F.col("document").try_cast(f"struct<{_event_fields('variant', 'variant')}>")
+    return with_pinned(parsed, event=event)
+
+
+def _from_event(name: str) -> Column:
+    return (json_values.decimal if name in NUMBER_FIELDS else json_values.any_text)(raw(name))
 
 
 def open_messages(messages: DataFrame) -> DataFrame:
-    """Add the ``event`` object in each message, and a plain column for each of its fields.
+    """Add the JSON ``document``, the ``event`` in it, and a plain column for each of its fields."""
+    opened = _with_event(messages, _message_text())
+    return opened.withColumns({name: _from_event(name) for name in _PATHS})
+
 
-    Where there is no event, or it lacks a profile field, ``document`` holds whatever JSON value was
-    sent, to tell what is wrong with it.
+def open_irregular_messages(messages: DataFrame) -> DataFrame:
+    """As ``open_messages``, but ``document`` and ``event`` are null where ``is_regular``.
+
+    Nearly all messages are regular: their numbers are JSON numbers, and no field is null whose
+    absence would matter. There is nothing to ask about these, so they are read the quick way.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    events = json_values.with_parsed(messages, "event", text, _EVENT_TYPE)
-    events = json_values.with_parsed(events, "document", F.when(~has_whole_profile(), text))
-    numbers = {name: json_values.decimal(raw(name)) for name in NUMBER_FIELDS}
-    texts = {name: json_values.any_text(raw(name)) for name in _PATHS if name not in numbers}
-    return events.withColumns(numbers | texts)
+    fields = _event_fields("string", "double")
+    typed = json_values.with_typed(messages, "typed", _message_text(), fields)
+    flat = with_pinned(typed, **{name: F.col(f"typed.{path}") for name, path in _PATHS.items()})
+    judged = flat.drop("typed").withColumn("is_regular", all_of(map(F.isnotnull, _NEED_THEIR_KEY)))
+    opened = _with_event(judged, F.when(~F.col("is_regular"), _message_text()))
+    return opened.withColumns({name: F.coalesce(name, _from_event(name)) for name in _PATHS})
 
 
 def raw(name: str) -> Column:
-    """A field of an opened message as the JSON value that was sent; null if the key is absent."""
+    """A field of the ``event`` as the JSON value that was sent; null if the key is absent."""
     return F.col(f"event.{_PATHS[name]}")
 
 
-def has_whole_profile() -> Column:
-    """Whether all 13 profile fields are present, even if as null."""
-    return all_of(raw(name).isNotNull() for name in PROFILE_FIELDS)
-
-
 def unreadable_reason() -> Column:
-    """The start of a ``when`` chain: why an opened message holds no event object."""
+    """The start of a ``when`` chain: why a message holds no ``event``."""
     why = F.when(F.isnull("document"), "malformed").otherwise("not_object")
     return F.when(F.isnull("event"), why)
 
@@ -76,7 +99,7 @@ def unreadable_reason() -> Column:
 def if_absent(name: str, default: Column | None = None) -> Column:
     """The field, with the default in place of an absent key but not of an explicit null."""
     default = F.lit(DEFAULTS[name]) if default is None else default
-    return F.when(raw(name).isNull(), default).otherwise(F.col(name))
+    return F.coalesce(name, F.when(raw(name).isNull(), default))
 
 
 def event_json() -> Column:

@@ -38,10 +38,10 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*names), "")
 
 
-def with_pinned(rows: DataFrame, name: str, column: Column) -> DataFrame:
-    """Add an expensive column that is evaluated once per row, whatever is built on top of it.
+def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new, expensive columns that are evaluated once per row, whatever is built on top.
 
     A filter on a projected column is pushed down with a copy of the expression for every mention.
-    It cannot be pushed through a generator, so the value is exploded from a one-element array.
+    It cannot be pushed through a generator, so the values are inlined from a one-element array.
     """
-    return rows.withColumn(name, F.explode(F.array(column)))
+    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))

@@ -15,6 +15,12 @@ from plumbline.schemas import typed
 
 JSON_OPTIONS = {**ISO_OPTIONS, "ignoreNullFields": "false"}
 
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
 def with_parsed(
     rows: DataFrame, name: str, text: ColumnOrName, shape: str = "variant"
@@ -26,13 +32,29 @@ def with_parsed(
     A repeated key takes its last value, for which this switches on the session's setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    rows = with_pinned(rows, "_text", as_column(text))
+    rows = with_pinned(rows, _text=as_column(text))
     seal = F.xxhash64("_text")
     sealed = F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]"))
-    rows = with_pinned(rows, "_parsed", F.try_parse_json(sealed))
+    rows = with_pinned(rows, _parsed=F.try_parse_json(sealed))
     intact = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
     value = F.when(intact, F.try_variant_get("_parsed", "$[0]", shape))
-    return with_pinned(rows, name, value).drop("_text", "_parsed")
+    return with_pinned(rows, **{name: value}).drop("_text", "_parsed")
+
+
+def with_typed(rows: DataFrame, name: str, text: ColumnOrName, fields: str) -> DataFrame:
+    """Add the text's JSON object as a struct; null unless it is strict JSON that fits the fields.
+
+    This takes half the time of reading VARIANT values, but reads an absent key and a null alike.
+    """
+    rows = with_pinned(rows, _text=as_column(text))
+    seal = F.xxhash64("_text")
+    sealed = F.concat(
+        F.lit('{"pair":['), "_text", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
+    layout = f"pair array<struct<{fields}, _seal bigint>>, corrupt string"
+    rows = with_pinned(rows, _parsed=F.from_json(sealed, layout, _STRICT_OPTIONS))
+    fits = F.isnull("_parsed.corrupt") & (F.get("_parsed.pair", 1)["_seal"] == seal)
+    return rows.withColumn(name, F.when(fits, F.get("_parsed.pair", 0))).drop("_text", "_parsed")
 
 
 def object_of(keys: Iterable[str]) -> str:

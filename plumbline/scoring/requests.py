@@ -65,7 +65,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     its own, without a shuffle; repeated requests stay repeated.
     """
     records = F.transform(F.col("batch").try_cast(f"array<{_RECORD_TYPE}>"), _typed_record)
-    counted = with_pinned(_with_batch(requests), "typed_records", records).withColumns(
+    counted = with_pinned(_with_batch(requests), typed_records=records).withColumns(
         {
             "records": F.array_size("typed_records"),
             "bad_records": F.array_size(F.filter("typed_records", _breaks_schema)),
@@ -78,7 +78,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when((F.col("records") == 0) | ~all_finite, "error")
         .otherwise("success")
     )
-    return with_pinned(counted, "status", status).drop("batch")
+    return with_pinned(counted, status=status).drop("batch")
 
 
 def normalized_records(checked: DataFrame, city_prices: DataFrame) -> DataFrame:
