@@ -1,5 +1,8 @@
 """Scores captured requests into the prediction log, and stored events for comparison."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +41,14 @@ def score_requests(
     spark = requests.sparkSession
     with cached(check_requests(spread(requests))) as checked:
         scored = scored_records(checked, city_prices, served)
-        outputs = [
-            (prediction_log(spark, log).append, log_rows(checked, scored, served)),
-            (
-                rejected_requests(spark, quarantine).append,
-                checked.where(F.col("status") == "rejected"),
-            ),
+        rejected = checked.where(F.col("status") == "rejected")
+        writes = [
+            partial(prediction_log(spark, log).append, log_rows(checked, scored, served)),
+            partial(rejected_requests(spark, quarantine).append, rejected),
         ]
         if topic is not None:
-            outputs.append((topic.publish, prediction_messages(with_gap_tags(scored))))
-        concurrently(spark, lambda output: output[0](output[1]), outputs)
+            writes.append(partial(topic.publish, prediction_messages(with_gap_tags(scored))))
+        concurrently(spark, call, writes)
 
 
 def rescore_events(events: DataFrame, model: PriceModel, output: str) -> DataFrame:

@@ -75,9 +75,8 @@ def score_by_run(
 
     records = materialize(records)
     loads = records.groupBy("run_id").agg(F.ceil(F.count("*") / task_rows).alias("groups"))
-    dealt = lookup(records.dropna(subset="run_id"), loads, ["run_id"]).withColumn(
-        "group", F.pmod(F.xxhash64(*keep), "groups")
-    )
+    counted = lookup(records.dropna(subset="run_id"), loads, ["run_id"])
+    dealt = counted.withColumn("group", F.pmod(F.xxhash64(*keep), "groups"))
     copies = artifacts.join(loads, "run_id").select(
         "run_id", "artifact", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
     )

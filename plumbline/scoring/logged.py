@@ -2,27 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.fields import FEATURES, LOG_KEY, NUMERICS, PROFILE_FIELDS, PROFILE_TEXTS
 from plumbline.functions import json_values
-from plumbline.functions.columns import all_of
+from plumbline.functions.columns import all_of, with_pinned
 from plumbline.functions.numbers import finite, is_finite
 from plumbline.functions.properties import baseline_estimate
+from plumbline.functions.texts import or_default
 from plumbline.scoring.requests import form_number, form_texts, with_base_price
 
 
-def _successes_with_record(log: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _opened_successes(log: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The successful rows with a column per field, where the logged values have the usual types.
+
+    In the other rows those columns are null, and ``record`` holds the JSON values instead.
+    """
+    fields = ", ".join(
+        f"{name} {'string' if name in PROFILE_TEXTS else 'double'}" for name in names
+    )
     successes = log.where(F.col("status") == "success")
-    shape = json_values.object_of(fields)
-    return json_values.with_parsed(successes, "record", "input_features", shape)
+    typed = json_values.with_typed(successes, "typed", "input_features", fields)
+    unusual = F.when(F.isnull("typed"), F.col("input_features"))
+    flat = with_pinned(typed, unusual=unusual, **{name: F.col("typed")[name] for name in names})
+    opened = json_values.with_parsed(flat, "record", "unusual", json_values.object_of(names))
+    return opened.drop("typed", "unusual")
+
+
+def _json_number(name: str) -> Column:
+    return F.coalesce(name, json_values.number(F.col("record")[name]))
 
 
 def logged_features(log: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The successful rows with a column per feature, null where it was not a JSON number."""
-    numbers = {name: json_values.number(F.col("record")[name]) for name in features}
-    return _successes_with_record(log, features).withColumns(numbers).drop("record")
+    numbers = {name: _json_number(name) for name in features}
+    return _opened_successes(log, features).withColumns(numbers).drop("record")
 
 
 def with_gap_tags(scored: DataFrame) -> DataFrame:
@@ -46,13 +61,13 @@ def logged_gaps(log: DataFrame, city_prices: DataFrame) -> DataFrame:
     """
     record = F.col("record")
     profile = {
-        **form_texts(record),
-        "base_price_m2": json_values.number(record["base_price_m2"]),
-        **{name: form_number(record[name]) for name in FEATURES},
+        **{name: or_default(name, text) for name, text in form_texts(record).items()},
+        "base_price_m2": _json_number("base_price_m2"),
+        **{name: F.coalesce(name, form_number(record[name])) for name in FEATURES},
     }
     records = (
-        _successes_with_record(log.where(is_finite("prediction")), PROFILE_FIELDS)
-        .where(json_values.number(record["area_m2"]).isNotNull())
+        _opened_successes(log.where(is_finite("prediction")), PROFILE_FIELDS)
+        .where(_json_number("area_m2").isNotNull())
         .withColumns(profile)
         .drop("record")
     )

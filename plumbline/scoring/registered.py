@@ -6,7 +6,6 @@ from plumbline.fields import LOG_KEY
 from plumbline.lifecycle.registry import with_resolved_uri
 from plumbline.models.external import score_by_run
 from plumbline.scoring.requests import RECORD_FIELDS, check_requests, normalized_records
-from plumbline.session import materialize
 from plumbline.sources.tables import spread
 
 
@@ -18,7 +17,7 @@ def score_by_uri(
     ``artifacts`` has a ``run_id`` and its ONNX ``artifact``. A record whose URI leads nowhere, or
     to a missing or broken model, gets an ``error_message`` in place of a ``prediction``.
     """
-    records = normalized_records(check_requests(spread(requests)), city_prices)
-    distinct = materialize(records.select(*LOG_KEY, "model_uri", *RECORD_FIELDS).distinct())
+    resolved = with_resolved_uri(requests, registry)
     kept = [*LOG_KEY, "model_uri", "model_name", "model_version", "run_id"]
-    return score_by_run(with_resolved_uri(distinct, registry), artifacts, kept)
+    records = normalized_records(check_requests(spread(resolved, files_of=requests)), city_prices)
+    return score_by_run(records.select(*kept, *RECORD_FIELDS).distinct(), artifacts, kept)

@@ -84,18 +84,15 @@ def check_requests(requests: DataFrame) -> DataFrame:
 def normalized_records(checked: DataFrame, city_prices: DataFrame) -> DataFrame:
     """One row per record of the successful requests: defaults filled in, spellings canonical.
 
-    ``input_features`` is the record as it was sent.
+    Each keeps the columns of its request, and ``input_features`` is the record as it was sent.
     """
     texts, numbers = F.col("record.texts"), F.col("record.numbers")
     records = (
         checked.where(F.col("status") == "success")
         .select("*", F.posexplode("typed_records").alias("record_no", "record"))
         .select(
-            "request_id",
+            *checked.drop("body", "typed_records", "record_texts").columns,
             "record_no",
-            "received_at",
-            "endpoint",
-            "model_uri",
             F.get("record_texts", F.col("record_no")).alias("input_features"),
             *(F.coalesce(texts[i], F.lit(DEFAULT_TEXTS[n])).alias(n) for i, n in enumerate(_TEXTS)),
             *(numbers[place].alias(name) for place, name in enumerate(NUMERICS)),

@@ -67,7 +67,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, **options: str) ->
 def spread(rows: DataFrame, files_of: DataFrame | None = None) -> DataFrame:
     """Deal out an input of a few small files to all cores, ahead of expensive work on each row.
 
-    A stream is judged by ``files_of``, the same files read as a batch. Large inputs stay put.
+    A stream or join is judged by ``files_of``, a plain read of its files. Large inputs stay put.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scanned = rows if files_of is None else files_of

@@ -102,6 +102,15 @@ def test_scoring_logs_both_shapes_once_and_quarantines_the_rejected(spark, serve
     assert tuples_of(rejected, "body") == [("cut",)]
 
 
+def test_only_json_numbers_make_a_baseline(spark):
+    given = [{}, {"base_price_m2": "1"}, {"base_price_m2": 0, "floor": []}, {"area_m2": "85"}]
+    texts = [*(json.dumps(PROFILE | change) for change in given), json.dumps(PROFILE) + "x"]
+    rows = [log_row(number, input_features=text) for number, text in enumerate(texts)]
+    gaps = logged.logged_gaps(local_frame(spark, rows, schemas.PREDICTION_LOG), cities(spark))
+    found = tuples_of(gaps, "request_id", "baseline_estimate_value", "floor")
+    assert found == [(0, 85 * 8000, 8), (1, 85 * 8600, 8), (2, 0, None)]
+
+
 def test_faults_and_failed_batches_are_found_in_the_log(spark):
     batch = json.dumps([{"city": 5, "floor": "8", "area_m2": 85}, 3, {"city": "X"}])
     rows = [log_row(1), log_row(2), log_row(2), log_row(2, 3, prediction=None, input_features="{")]
