@@ -23,6 +23,10 @@ READ_OPTIONS = {
     **_DIALECT,
     "multiLine": "true",
     "nullValue": "\ufdd0null\ufdd1",
+    # Other tools' spellings; NaN and Infinity, as written here, are always understood.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "recursiveFileLookup": "true",

@@ -15,7 +15,7 @@ from plumbline.sources.logs import prediction_log
 from plumbline.sources.snapshots import SnapshotTable
 from plumbline.sources.tables import read_table
 from tests.builders import at, log_row
-from tests.comparing import assert_same_rows, rows_of, tuples_of
+from tests.comparing import assert_same_rows, is_close, rows_of, tuples_of
 
 DATED = "key int, time timestamp, value string"
 
@@ -91,10 +91,10 @@ def test_a_wrong_header_is_refused(spark, tmp_path):
         prediction_log(spark, str(tmp_path)).read().collect()
 
 
-def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
-    (tmp_path / "cities.csv").write_bytes(b"city,price\r\nLagoa,1.5\r\n,2\r\n")
+def test_csv_from_other_tools_is_read(spark, tmp_path):
+    (tmp_path / "cities.csv").write_bytes(b"city,price\r\nA,1.5\r\n,-inf\r\nB,nan\r\n")
     table = read_table(spark, str(tmp_path / "cities.csv"), "city string, price double")
-    assert tuples_of(table) == [(None, 2.0), ("Lagoa", 1.5)]
+    assert is_close(tuples_of(table), [(None, -math.inf), ("A", 1.5), ("B", math.nan)])
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
