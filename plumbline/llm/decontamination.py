@@ -71,7 +71,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all columns as they came."""
     hits = _occurrences(docs, _windows(benchmark, window_words), MAX_BROADCAST_BYTES)
-    return filter_by_keys(docs, hits.select("key").distinct(), listed=False)
+    return filter_by_keys(docs, hits, listed=False)
 
 
 def _words(text: Column) -> Column:
@@ -119,7 +119,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int)
 
 
 def _contained(corpus: DataFrame, windows: DataFrame) -> DataFrame:
-    """Joins the shingles of the corpus with those of a part of the benchmark that fits in memory."""
+    """Joins the shingles of the corpus with those of a bounded part of the benchmark."""
     wanted = F.broadcast(windows.select("shingle").distinct())
     counts = corpus.join(wanted, "shingle").groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", F.col("place").alias("offset"))

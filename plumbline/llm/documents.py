@@ -63,7 +63,7 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
 def filter_by_keys(docs: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
     """The rows whose ``document_key`` is listed in ``keys.key``, or those whose key is not."""
-    keys = staged(keys.select("key"))
+    keys = staged(keys.select("key").distinct())
     side = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
     return docs.join(side, document_key(docs) == side["key"], "semi" if listed else "anti")
 

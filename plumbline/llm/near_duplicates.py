@@ -88,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without words belong to no group and all stay.
     """
     grouped = staged(_groups(docs, similarity).where(F.col("n_rows") > 1).select("key", "first"))
-    firsts = filter_by_keys(docs, grouped.select(F.col("first").alias("key")).distinct(), True)
+    firsts = filter_by_keys(docs, grouped.select(F.col("first").alias("key")), listed=True)
     rows = firsts.groupBy(document_key(firsts)).agg(F.first(F.struct("*")).alias("row"))
     return filter_by_keys(docs, grouped, listed=False).union(rows.select("row.*"))
 
