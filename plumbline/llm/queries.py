@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import sentence_pieces
 from plumbline.llm.decontamination import find_contamination
+from plumbline.llm.language_id import fit_language_model, identify_languages
 from plumbline.llm.near_duplicates import Similarity, near_duplicate_groups
+from plumbline.llm.neighbours import VectorIndex
+from plumbline.llm.personal_data import find_personal_data, fit_personal_data_model
+from plumbline.llm.quality import resample
 from plumbline.llm.repeated_bytes import remove_repeated_bytes
 from plumbline.llm.repeated_windows import remove_repeated_windows
 from plumbline.llm.token_counts import count_tokens, read_vocabulary
@@ -39,8 +43,13 @@ def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_tokens(_documents(spark, sf_dir), read_vocabulary(tokenizer_model()))
 
 
+def quality_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log importance weight, and whether it is drawn as one of good quality."""
+    return resample(_documents(spark, sf_dir), load(spark, sf_dir, "labels"))
+
+
 def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's number of ids, digests of them and of their decoding, and the bytes spanned."""
+    """Each document's number of ids, digests of them and their decoding, and the bytes spanned."""
     model = tokenizer_model()
     return sentence_pieces.encode(_documents(spark, sf_dir), model).select(
         "doc_id",
@@ -56,6 +65,40 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, sf_dir), Similarity(shingle_words=4))
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all its spans as text."""
+
+    def as_text(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(matches, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    model = fit_personal_data_model(load(spark, sf_dir, "documents"))
+    matches = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(_documents(spark, sf_dir), model).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(as_text(matches), 256).alias("base_sha256"),
+        as_text("spans").alias("spans"),
+    )
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's main language, by a model that never saw the quarter that is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_language_model(load(spark, sf_dir, "documents").where(~held_out))
+    return identify_languages(_documents(spark, sf_dir), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.greatest(F.size("spans") - 1, F.lit(0)).alias("n_switches"),
+    )
+
+
 def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     return remove_repeated_bytes(load(spark, sf_dir, "documents")).select(
@@ -67,6 +110,12 @@ def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
+    embeddings = load(spark, sf_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+
+
 def repeated_window_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 20-word passages that occurred earlier."""
     return remove_repeated_windows(load(spark, sf_dir, "documents")).select(

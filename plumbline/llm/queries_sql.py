@@ -44,7 +44,8 @@ WITH split AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
     SELECT doc_id, place, word,
-           size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS later
+           size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+               AS later
     FROM passages
 ), marked AS (
     SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed

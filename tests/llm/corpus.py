@@ -48,7 +48,7 @@ ODD_ROWS = [
 ]
 
 
-def documents(spark, rows: Iterable[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
+def documents(spark, rows: Iterable, schema: str = "doc_id bigint, text string") -> DataFrame:
     """The rows, beside extra columns that must not disturb an operator."""
     extra = {name: F.lit("extra") for name in [*CLASHING_NAMES, "a.b"]}
     return local_frame(spark, rows, schema).withColumns(extra)

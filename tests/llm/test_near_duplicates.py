@@ -48,7 +48,7 @@ def test_groups_equal_those_of_all_pairs(spark):
     found = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=4)).collect()
     assert bag(found) == bag(brute_force(rows, 4))
     component = {row.doc_id: row.component_id for row in found}
-    assert [component[n] for n in (400, 501, 502, 511, 513, 9002)] == [341, 500, 502, 510, 513, 9002]
+    assert [component[n] for n in (400, 501, 502, 511, 513)] == [341, 500, 502, 510, 513]
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -1,7 +1,7 @@
-import os
 import random
 import re
 from collections import Counter
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from plumbline.llm.texts import Texts
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
 
 FEW_LETTERS = st.lists(st.sampled_from(b"\x00a\xff"), max_size=40).map(bytes)
+SHARD = st.lists(FEW_LETTERS, min_size=1, max_size=3)
 
 
 def brute_force(rows, size):
@@ -39,14 +40,14 @@ def test_suffix_ranks_equal_a_plain_sort(data, times):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(FEW_LETTERS, min_size=1, max_size=3), min_size=1, max_size=4), st.integers(1, 8))
+@given(st.lists(SHARD, min_size=1, max_size=4), st.integers(1, 8))
 def test_merge_finds_what_each_window_shares_with_any_other(shards, length):
     found = merge([Transform.of(Texts.of(pa.array(shard))) for shard in shards], length)
     strings = [string for shard in shards for string in shard]
     places = [(n, i) for n, s in enumerate(strings) for i in range(len(s) - length + 1)]
     backwards = [strings[n][i : i + length][::-1] for n, i in places]
     shared = [
-        max((len(os.path.commonprefix([a, b])) for j, b in enumerate(backwards) if j != i), default=0)
+        max((len(commonprefix([a, b])) for j, b in enumerate(backwards) if j != i), default=0)
         for i, a in enumerate(backwards)
     ]
     assert list(zip(found.strings, found.starts)) == places
