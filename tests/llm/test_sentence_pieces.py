@@ -68,7 +68,7 @@ def test_documents_are_encoded_whole_and_decoded_again(spark):
 
 def test_null_and_empty_arrays_decode(spark):
     rows = local_frame(spark, [(None,), ([],), ([None, 1],)], "ids array<int>")
-    assert [text for (text,) in rows.select(decode("ids", tokenizer_model())).collect()] == [None, "", ""]
+    assert rows.select(decode("ids", tokenizer_model())).collect() == [(None,), ("",), ("",)]
 
 
 def test_empty_table(spark):
