@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import offsets_of, ranges
+from plumbline.functions.columns import constant
+from plumbline.llm.arrays import offsets_of
 from plumbline.llm.dimension_scan import BLOCK_DIMENSIONS, Cell, column_blocks, random_rotation
 from plumbline.session import materialize
 
@@ -58,6 +59,12 @@ def _kmeans(sample: np.ndarray, count: int, rng: np.random.Generator) -> np.ndar
     return centroids
 
 
+def _cells_of_list(cells_per_list: np.ndarray) -> list[Column]:
+    """The number of the first cell of a row's ``list``, and how many it has."""
+    tables = offsets_of(cells_per_list), cells_per_list
+    return [constant(table.tolist(), "array<bigint>")[F.col("list")] for table in tables]
+
+
 def _packed_cell(rows: pa.Table, rotation: np.ndarray) -> pa.Table:
     originals = _matrix(rows["vector"], len(rotation))
     cell = Cell(rows["vec_id"].to_numpy(), column_blocks(originals @ rotation), originals)
@@ -132,7 +139,7 @@ class VectorIndex:
         for number, size in listed.groupBy("list").count().collect():
             sizes[number] = size
         parts = -(-sizes * dimensions // cell_values)
-        first, span = (F.lit(each.tolist())[F.col("list")] for each in (offsets_of(parts), parts))
+        first, span = _cells_of_list(parts)
         cells = (
             listed.withColumn("cell", first + F.pmod(F.xxhash64("row"), span))
             .groupBy("cell")
@@ -157,22 +164,23 @@ class VectorIndex:
             .agg(F.min("vector").alias("vector"))
         )
         blocks = asked.count() // QUERIES_PER_BLOCK + 1
-        asked = asked.withColumn("cells", self._probed_cells(self._probes(k, recall), k))
+        asked = asked.withColumn("lists", self._probed_lists(self._probes(k, recall), k))
+        first, span = _cells_of_list(self.cells_per_list)
         scan = partial(_scan, rotation=self.rotation, k=k, margin=margin)
 
-        def scanned(rows: DataFrame, cells: str, radius: Column) -> DataFrame:
+        def scanned(rows: DataFrame, lists: str, radius: Column) -> DataFrame:
             query = F.struct("query_id", "vector", radius.alias("radius"))
             requests = (
-                rows.withColumn("cell", F.explode_outer(cells))
-                .groupBy("cell", F.pmod(F.xxhash64("query_id"), blocks))
+                rows.withColumn("list", F.explode_outer(lists))
+                .groupBy("list", F.pmod(F.xxhash64("query_id"), blocks))
                 .agg(F.collect_list(query).alias("queries"))
-                .select("cell", "queries")
+                .select(F.explode(F.sequence(first, first + span - 1)).alias("cell"), "queries")
             )
             return self.cells.join(requests, "cell").mapInArrow(scan, _FOUND)
 
-        near = materialize(_ranked(scanned(asked, "cells.nearest", F.lit(math.inf)), k))
+        near = materialize(_ranked(scanned(asked, "lists.nearest", F.lit(math.inf)), k))
         bounded = asked.join(near.where(F.col("rank") == k), "query_id", "left")
-        further = scanned(bounded, "cells.others", F.coalesce("score", F.lit(math.inf)))
+        further = scanned(bounded, "lists.others", F.coalesce("score", F.lit(math.inf)))
         return _ranked(near.drop("rank").union(further), k)
 
     def measure_recall(self, queries: DataFrame, k: int = 10, **settings: float) -> float:
@@ -194,20 +202,19 @@ class VectorIndex:
             needed.append(place[homes[np.argpartition(row, k)[:k]]] + 1)
         return math.ceil(np.quantile(needed, recall))
 
-    def _probed_cells(self, probes: int, k: int) -> Column:
-        """The cells of a query's nearest lists, and of more lists until they hold enough rows."""
-        filled = self.list_sizes > 0
+    def _probed_lists(self, probes: int, k: int) -> Column:
+        """A query's nearest lists, and further ones until they hold enough rows."""
+        filled = np.flatnonzero(self.list_sizes)
         centroids, sizes = self.centroids[filled], self.list_sizes[filled]
-        firsts, spans = offsets_of(self.cells_per_list)[:-1][filled], self.cells_per_list[filled]
 
-        def cells_of(vector: np.ndarray) -> tuple[np.ndarray, ...]:
+        def lists_of(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             order = np.argsort(_remoteness(vector, centroids), kind="stable")
-            order = order[: max(probes, np.searchsorted(np.cumsum(sizes[order]), k + 1) + 1)]
-            return tuple(ranges(firsts[part], spans[part]) for part in (order[:1], order[1:]))
+            enough = max(probes, np.searchsorted(np.cumsum(sizes[order]), k + 1) + 1)
+            return filled[order[:1]], filled[order[1:enough]]
 
-        @F.arrow_udf("nearest array<bigint>, others array<bigint>")
+        @F.arrow_udf("nearest array<int>, others array<int>")
         def probed(column: pa.Array) -> pa.Array:
-            layout = pa.struct(dict.fromkeys(["nearest", "others"], pa.list_(pa.int64())))
-            return pa.array(list(map(cells_of, _matrix(column, centroids.shape[1]))), layout)
+            layout = pa.struct(dict.fromkeys(["nearest", "others"], pa.list_(pa.int32())))
+            return pa.array(list(map(lists_of, _matrix(column, centroids.shape[1]))), layout)
 
         return probed("vector")
