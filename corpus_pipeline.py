@@ -5,6 +5,8 @@ processed whole, rows are told apart by id and text together so that ids may be
 columns that a stage does not name pass through untouched, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from plumbline.llm.near_duplicates import drop_near_duplicates
 from plumbline.llm.personal_data import fit_personal_data_model, mask_personal_data
 from plumbline.llm.quality import keep_resampled
 from plumbline.llm.queries import tokenizer_model
+from plumbline.session import open_session
 from plumbline.sources.tables import load, spread
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(open_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
