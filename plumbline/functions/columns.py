@@ -15,8 +15,8 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A literal array handed over in one piece; ``F.lit`` makes a call for every element."""
+def constant(value: list | dict, data_type: str) -> Column:
+    """A literal array or map handed over in one piece; ``F.lit`` makes a call for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

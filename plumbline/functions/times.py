@@ -1,11 +1,13 @@
 """UTC calendar arithmetic and ISO 8601 text, independent of the session's time zone."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
+from itertools import batched, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnOrName
+from plumbline.functions.columns import ColumnOrName, any_of
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -15,6 +17,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # CSV and JSON options under which timestamps keep their microseconds.
 ISO_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_MAX_RANGES = 16
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _TIME = rf"{_DATE}T\d\d:\d\d:\d\d(\.\d+)?"
 
@@ -45,6 +48,31 @@ def utc_month(time: ColumnOrName) -> Column:
     return F.trunc(utc_date(time), "month")
 
 
+def hour_number(time: ColumnOrName) -> Column:
+    """Whole hours since the epoch."""
+    return F.floor(F.unix_seconds(time) / HOUR.total_seconds())
+
+
+def days_of(hours: Collection[int]) -> set[str]:
+    return {(EPOCH + hour * HOUR).date().isoformat() for hour in hours}
+
+
+def within_hours(time: str, hours: Collection[int]) -> Column:
+    """Whether a time lies in one of the numbered hours.
+
+    A scan can skip only by ranges, so a few of them, parted at the widest gaps, cover the hours.
+    """
+    if not (hours := sorted(hours)):
+        return F.lit(False)
+    gaps = sorted((a - b, a, b) for a, b in pairwise(hours) if b - a > 1)[: _MAX_RANGES - 1]
+    edges = sorted([hours[0], hours[-1], *(edge for _, *gap in gaps for edge in gap)])
+    ranges = any_of(
+        (F.col(time) >= EPOCH + first * HOUR) & (F.col(time) < EPOCH + (last + 1) * HOUR)
+        for first, last in batched(edges, 2)
+    )
+    return ranges & hour_number(time).isin(hours)
+
+
 def next_minute(time: ColumnOrName) -> Column:
     """The first whole minute at or after the time."""
     return floor_time(shifted(time, MINUTE - timedelta(microseconds=1)), MINUTE)

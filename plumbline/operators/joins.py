@@ -40,11 +40,23 @@ def lookup_dimension(
     return lookup(rows, table, keys)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``; nulls equal each other."""
+def _filtered(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     same = all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)
-    return rows.join(taken, same, "left_anti")
+    return rows.join(taken, same, how)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``; nulls equal each other."""
+    return _filtered(rows, others, keys, "left_anti")
+
+
+def with_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows whose key occurs in ``others``, with no shuffle if those are counted to be few."""
+    is_small = others.limit(max_rows + 1).count() <= max_rows
+    return _filtered(rows, F.broadcast(others) if is_small else others, keys, "left_semi")
 
 
 def as_of_join(

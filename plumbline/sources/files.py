@@ -23,6 +23,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder without markers and checksums."""
+    return [name for name in children(spark, path) if not name.startswith(("_", "."))]
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which a folder has a ``column=value`` folder."""
     names = (name.partition("=") for name in children(spark, path))

@@ -2,17 +2,18 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import schemas
 from plumbline.fields import LOG_KEY
-from plumbline.functions.times import utc_date
+from plumbline.functions.times import days_of, hour_number, utc_date, within_hours
 from plumbline.operators.joins import without_keys
 from plumbline.session import materialize
 from plumbline.sources import csv_files, files
 from plumbline.sources.frames import conform, local_frame
-from plumbline.sources.snapshots import periods_in
+from plumbline.sources.snapshots import SnapshotTable
 
 _DAY = "day"
 
@@ -21,7 +22,7 @@ _DAY = "day"
 class AppendLog:
     """A Parquet or CSV folder per UTC day of ``time``. Copies of a row share its keys and time.
 
-    An append compares keys only with the days that it touches. That makes retries, replays and
+    An append compares keys only with the hours that it touches. That makes retries, replays and
     late copies harmless without keeping any state outside the log. A log has one writer at a time.
     """
 
@@ -49,15 +50,45 @@ class AppendLog:
     def append(self, rows: DataFrame) -> None:
         """Write those of the rows that the log does not hold yet."""
         rows = conform(rows, self.schema).dropDuplicates(list(self.keys))
-        if self.days():
-            rows = materialize(rows)
-            rows = without_keys(rows, self.read(periods_in(rows, utc_date(self.time))), self.keys)
-        writer = rows.withColumn(_DAY, utc_date(self.time)).write.mode("append").partitionBy(_DAY)
+        self.write(self.unseen(materialize(rows)) if self.days() else rows)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys are not in the log. They are read twice, so they should be stored."""
+        if not self.days():
+            return rows
+        touched = rows.select(hour_number(self.time).alias("hour")).dropna().distinct()
+        return without_keys(rows, self.keys_in([row.hour for row in touched.collect()]), self.keys)
+
+    def write(self, rows: DataFrame) -> None:
+        """Add rows that are known to be new and distinct."""
+        dated = conform(rows, self.schema).withColumn(_DAY, utc_date(self.time))
+        writer = dated.write.mode("append").partitionBy(_DAY)
         if self.as_csv:
             writer.options(**csv_files.WRITE_OPTIONS).csv(self.root)
         else:
             writer.parquet(self.root)
 
+    def keys_in(self, hours: Sequence[int]) -> DataFrame:
+        """The keys of some hours, always from Parquet, whose statistics rule out the others."""
+        days = days_of(hours).intersection(self.days())
+        indexes = [self._index(day) for day in days if self.as_csv]
+        held = reduce(DataFrame.union, indexes) if indexes else self.read(days)
+        return held.where(within_hours(self.time, hours)).select(*self.keys)
+
+    def _index(self, day: str) -> DataFrame:
+        """A day's keys and times. Each CSV file is parsed for them once, when first needed.
+
+        The index only ever follows files that are complete, so no stop can put it out of step.
+        """
+        index, folder = SnapshotTable(self.spark, f"{self.root}/_keys/{day}"), f"{_DAY}={day}"
+        columns = list(dict.fromkeys([*self.keys, self.time]))
+        names = files.data_files(self.spark, f"{self.root}/{folder}")
+        if new := sorted(set(names).difference(index.notes().get("files", []))):
+            paths = [f"{self.root}/{folder}/{name}" for name in new]
+            rows = csv_files.read_csv(self.spark, paths, self.schema)
+            index.add(rows.select(*columns), new[0], files=names)
+        return index.read_or_empty(self.schema).select(*columns)
+
 
 def prediction_log(spark: SparkSession, root: str) -> AppendLog:
     """The prediction log in its CSV audit format."""

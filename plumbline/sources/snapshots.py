@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import without_keys
@@ -21,6 +22,10 @@ def periods_in(rows: DataFrame, period: Column) -> list[str]:
     return sorted(row[_PERIOD] for row in periods.collect())
 
 
+def _period_of(path: str) -> str:
+    return path.partition(f"/{_PERIOD}=")[2].partition("/")[0]
+
+
 @dataclass(frozen=True, eq=False)
 class SnapshotTable:
     """A table whose readers always see one complete version.
@@ -44,36 +49,58 @@ class SnapshotTable:
         return version.manifest["notes"] if version else {}
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        paths = self.parts().values()
+        return self.read_files([p for p in paths if periods is None or _period_of(p) in periods])
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """Some files or folders of the table, named from its root."""
         version = current_version(self.spark, self.root)
         if version is None:
             raise FileNotFoundError(f"no table has been written to {self.root}")
         schema = StructType.fromJson(version.manifest["schema"])
-        folders = [
-            f"{self.root}/{folder}"
-            for period, folder in version.manifest["folders"].items()
-            if periods is None or period in periods
-        ]
-        if not folders:
+        if not paths:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
+
+    def read_with_file_names(self, column: str) -> DataFrame:
+        """All rows of a table with periods, each with the name that ``read_files`` knows it by."""
+        name = F.substring_index("_metadata.file_path", "/", -4) if self.parts() else F.lit("")
+        return self.read().withColumn(column, name)
 
     def read_or_empty(self, schema: str | StructType) -> DataFrame:
         return self.read() if self.exists() else local_frame(self.spark, [], schema)
 
     def parts(self) -> dict[str, str]:
-        """The folders of the current version, by period or by the name they were added under."""
+        """The current version's folders and single files, by the name they were added under."""
         version = current_version(self.spark, self.root)
         return version.manifest["folders"] if version else {}
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **notes) -> None:
         """Make the rows the content of the given periods, or of the whole table."""
         earlier = {} if periods is None else self.parts()
-        kept = {period: folder for period, folder in earlier.items() if period not in periods}
+        kept = {name: path for name, path in earlier.items() if _period_of(path) not in periods}
         self._commit(rows, "all", kept, notes)
 
-    def add(self, rows: DataFrame, part: str) -> None:
-        """Add rows to a table without periods; adding the same ``part`` again replaces it."""
-        self._commit(rows, part, self.parts(), self.notes())
+    def replace_files(self, retired: Collection[str], rows: DataFrame, **notes) -> None:
+        """Put the rows in the place of some files of a table with periods; all others stay."""
+        opened = {path.rpartition("/")[0] for path in retired}.intersection(self.parts().values())
+        paths = [path for path in self.parts().values() if path not in opened] + [
+            f"{folder}/{name}"
+            for folder in opened
+            for name in files.data_files(self.spark, f"{self.root}/{folder}")
+        ]
+        self._commit(rows, "all", {path: path for path in paths if path not in retired}, notes)
+
+    def add(self, rows: DataFrame, part: str, **notes) -> None:
+        """Add rows and notes to a table without periods; the same ``part`` again replaces it."""
+        self._commit(rows, part, self.parts(), self.notes() | notes)
+
+    def keep_parts(self, names: Collection[str], **notes) -> None:
+        """Give up all other parts and replace the notes, without writing any rows."""
+        manifest = current_version(self.spark, self.root).manifest
+        kept = {name: manifest["folders"][name] for name in names}
+        with new_version(self.spark, self.root) as version:
+            version.manifest.update(manifest, notes=notes, folders=kept)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing those with equal keys. The keys must determine the period."""
@@ -110,4 +137,4 @@ class SnapshotTable:
 
     def _period_folders(self, folder: str) -> dict[str, str]:
         periods = files.partition_values(self.spark, f"{self.root}/{folder}", _PERIOD)
-        return {period: f"{folder}/{_PERIOD}={period}" for period in periods}
+        return {path: path for path in (f"{folder}/{_PERIOD}={period}" for period in periods)}

@@ -10,6 +10,9 @@ from plumbline.sources.versions import resolve
 # By default the source skips a file that is a week older than the newest one it has seen.
 _STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A batch is cached or staged while it is handled, so a long backlog is taken in several.
+_BATCH_BOUND = {"maxBytesPerTrigger": str(32 * 2**30)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -55,7 +58,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_table(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Parquet or CSV as a stream; options such as ``maxFilesPerTrigger`` bound a batch."""
     path = resolve(spark, path).rstrip("/")
-    reader = spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **options})
+    bound = {} if "maxFilesPerTrigger" in options else _BATCH_BOUND
+    reader = spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **bound, **options})
     # The source insists on a folder unless it is given a pattern; this one matches just the path.
     folder, slash, name = path.rpartition("/")
     pattern = f"{folder}{slash}{{{name}}}"

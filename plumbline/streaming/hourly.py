@@ -10,11 +10,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnOrName
-from plumbline.functions.times import HOUR, floor_time, from_micros, shifted, utc_date
+from plumbline.functions.times import days_of, hour_number, shifted, utc_date, within_hours
 from plumbline.session import cached
 from plumbline.sources.frames import local_frame
 from plumbline.sources.logs import AppendLog
@@ -22,14 +21,6 @@ from plumbline.sources.snapshots import SnapshotTable
 from plumbline.streaming.runner import drain
 
 
-def _hour(time: ColumnOrName) -> Column:
-    return F.unix_micros(floor_time(time, HOUR))
-
-
-def _days(hours: Sequence[int], later_by: timedelta = timedelta()) -> set[str]:
-    return {(from_micros(hour) + later_by).date().isoformat() for hour in hours}
-
-
 @dataclass(frozen=True)
 class HourlySummary:
     """``summarize`` turns distinct rows into results that are dated in ``result_time``.
@@ -53,18 +44,17 @@ class HourlySummary:
         return table.read() if table.exists() else self.summarize(local_frame(spark, [], layout))
 
     def _absorb(self, batch: DataFrame, seen: AppendLog, table: SnapshotTable) -> None:
-        own_hour, earlier_hour = _hour(self.row_time), _hour(shifted(self.row_time, -self.reach))
+        own, earlier = hour_number(self.row_time), hour_number(shifted(self.row_time, -self.reach))
         with cached(batch):
-            touched = batch.select(F.explode(F.array(own_hour, earlier_hour))).distinct()
-            hours = [hour for (hour,) in touched.collect()]
+            touched = batch.select(F.explode(F.array(own, earlier))).dropna().distinct()
+            hours = {hour for (hour,) in touched.collect()}
             if not hours:
                 return
             seen.append(batch)
-        days = _days(hours)
-        rows = seen.read(days | _days(hours, HOUR) if self.reach else days)
-        is_touched = _hour(self.result_time).isin(hours)
-        results = self.summarize(rows.where(own_hour.isin(hours) | earlier_hour.isin(hours)))
-        results = results.where(is_touched)
+        needed = hours | {hour + 1 for hour in hours if self.reach}
+        rows = seen.read(days_of(needed)).where(within_hours(self.row_time, needed))
+        is_touched, days = hour_number(self.result_time).isin(hours), days_of(hours)
+        results = self.summarize(rows).where(is_touched)
         if table.exists():
             results = results.unionByName(table.read(days).where(~is_touched))
         table.replace(results, days)

@@ -2,11 +2,12 @@ import csv
 import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline import schemas
-from plumbline.functions.times import utc_date
+from plumbline.functions.times import EPOCH, HOUR, utc_date
 from plumbline.session import scratch_folder
 from plumbline.sources import topics
 from plumbline.sources.frames import conform, local_frame
@@ -15,7 +16,7 @@ from plumbline.sources.logs import prediction_log
 from plumbline.sources.snapshots import SnapshotTable
 from plumbline.sources.tables import read_table
 from tests.builders import at, log_row
-from tests.comparing import assert_same_rows, is_close, rows_of, tuples_of
+from tests.comparing import assert_same_rows, is_close, plan_of, rows_of, tuples_of
 
 DATED = "key int, time timestamp, value string"
 
@@ -80,6 +81,18 @@ def test_log_takes_each_row_once_across_appends(spark, tmp_path):
     assert tuples_of(log.read(), "request_id") == [(1,), (2,), (3,)]
 
 
+def test_an_append_reads_only_the_keys_of_its_hours_and_parses_no_file_twice(spark, tmp_path):
+    log = prediction_log(spark, str(tmp_path))
+    for hours in ([0, 1, 30], [1, 2], [2, 5]):
+        rows = [log_row(hour, logged_at=at(hours=hour)) for hour in hours]
+        log.append(local_frame(spark, rows, schemas.PREDICTION_LOG))
+    keys = log.keys_in([(at(hours=hour) - EPOCH) // HOUR for hour in (1, 5)])
+    assert tuples_of(keys, "request_id") == [(1,), (5,)]
+    assert "FileScan csv" not in plan_of(keys) and "GreaterThanOrEqual(logged_at" in plan_of(keys)
+    indexed = [pq.read_metadata(path).num_rows for path in tmp_path.glob("_keys/**/*.parquet")]
+    assert (sum(indexed), read_table(spark, str(tmp_path)).count()) == (4, 5)
+
+
 def test_a_wrong_header_is_refused(spark, tmp_path):
     day = tmp_path / "day=2026-05-01"
     day.mkdir()
