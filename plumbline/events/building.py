@@ -1,5 +1,7 @@
 """The producer's side: keyed messages from scored records, and from events that clients post."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from plumbline.events.layout import (
     raw,
     unreadable_reason,
 )
-from plumbline.fields import LOG_KEY, MESSAGE_KEY, MODEL_FIELDS, PROFILE_TEXTS, TAGS
+from plumbline.fields import LOG_KEY, MESSAGE_KEY, MODEL_FIELDS, ORIGIN_TIME, PROFILE_TEXTS, TAGS
 from plumbline.functions.columns import all_of, with_pinned
 from plumbline.functions.json_values import is_missing, is_text
 from plumbline.functions.properties import property_type_label
@@ -33,11 +35,22 @@ def message_key() -> Column:
     return or_default("event_id", F.concat_ws(":", *parts))
 
 
+def _messages(events: DataFrame, producer: str, source_key: Sequence[str], time: str) -> DataFrame:
+    source_id, source_part = (F.col(name).cast("bigint") for name in source_key)
+    return events.select(
+        F.lit(producer).alias("producer"),
+        source_id.alias("source_id"),
+        source_part.alias("source_part"),
+        F.col(time).alias(ORIGIN_TIME),
+        message_key().alias("msg_key"),
+        event_json().alias("msg_value"),
+    )
+
+
 def prediction_messages(scored: DataFrame) -> DataFrame:
     """One message per scored record, given its log columns, profile fields and four tags.
 
     The event id is derived from the record's place in the log, so a resent event keeps its key.
-    That place also serves as the message's position until a broker assigns one.
     """
     events = scored.withColumns(
         {
@@ -50,21 +63,15 @@ def prediction_messages(scored: DataFrame) -> DataFrame:
             **{name: F.lit(DEFAULTS[name]) for name in _FIXED_FIELDS},
         }
     )
-    return events.select(
-        F.col("request_id").alias("msg_offset"),
-        F.col("record_no").cast("bigint").alias("msg_partition"),
-        F.col("logged_at").alias("broker_time"),
-        message_key().alias("msg_key"),
-        event_json().alias("msg_value"),
-    )
+    return _messages(events, "predictions", LOG_KEY, "logged_at")
 
 
 def published_predictions(messages: DataFrame) -> DataFrame:
     """Messages made by ``prediction_messages``, traced to their records and with their tags."""
     event = F.from_json("msg_value", f"prediction_tags struct<{typed(TAGS, 'double')}>")
     return messages.withColumn("tags", event["prediction_tags"]).select(
-        F.col("msg_offset").alias("request_id"),
-        F.col("msg_partition").cast("int").alias("record_no"),
+        F.col("source_id").alias("request_id"),
+        F.col("source_part").cast("int").alias("record_no"),
         "msg_key",
         "msg_value",
         "tags.*",
@@ -72,7 +79,7 @@ def published_predictions(messages: DataFrame) -> DataFrame:
 
 
 def check_posted(posts: DataFrame) -> DataFrame:
-    """Every posted event with its fields, and with a ``reason`` if it breaks the event schema."""
+    """Every posted event with its fields, or with its bytes and the ``reason`` for refusing it."""
     texts_in_order = all_of(
         [
             *(is_text(raw(name)) for name in PROFILE_TEXTS),
@@ -90,6 +97,7 @@ def check_posted(posts: DataFrame) -> DataFrame:
         "event_id": if_absent("event_id", F.format_string("%d-%d", *MESSAGE_KEY)),
         "event_timestamp": if_absent("event_timestamp", iso_text("broker_time")),
         **{name: if_absent(name) for name in DEFAULTS},
+        "msg_value": F.when(F.isnotnull("reason"), F.col("msg_value")),
     }
     checked = with_pinned(open_messages(posts), reason=reason)
     return checked.withColumns(completed).drop("document", "event")
@@ -97,9 +105,7 @@ def check_posted(posts: DataFrame) -> DataFrame:
 
 def accepted_messages(checked: DataFrame) -> DataFrame:
     """The posted events that keep the schema, as keyed messages with their defaults filled in."""
-    return checked.where(F.isnull("reason")).select(
-        *MESSAGE_KEY, "broker_time", message_key().alias("msg_key"), event_json().alias("msg_value")
-    )
+    return _messages(checked.where(F.isnull("reason")), "posts", MESSAGE_KEY, "broker_time")
 
 
 def with_headline(messages: DataFrame) -> DataFrame:

@@ -31,5 +31,7 @@ TAGS = (
 LOG_KEY = ("request_id", "record_no")
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("broker_time", *MESSAGE_KEY)
+# Who sent a message, and which of the sender's own rows it was made from at what time.
+ORIGIN, ORIGIN_TIME = ("producer", "source_id", "source_part"), "source_time"
 
 MAIN_MODEL = "home-value-main"

@@ -47,8 +47,9 @@ def accept_posted_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_version",
         "model_alias",
     ]
+    posted_at = F.col("source_id").alias("msg_partition"), F.col("source_part").alias("msg_offset")
     return building.with_headline(topic.read()).select(
-        *MESSAGE_KEY, "msg_key", *headline, "msg_value"
+        *posted_at, "msg_key", *headline, "msg_value"
     )
 
 

@@ -1,6 +1,7 @@
 """Topics of keyed messages: on a Kafka cluster, or a Parquet folder that stands in for one."""
 
 import json
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -8,14 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import schemas
-from plumbline.fields import MESSAGE_KEY
+from plumbline.fields import ORIGIN, ORIGIN_TIME
+from plumbline.functions.columns import constant
+from plumbline.session import materialize
 from plumbline.sources import files
 from plumbline.sources.logs import AppendLog
 from plumbline.sources.tables import spread, stream_table
+from plumbline.sources.versions import current_version, new_version
 
 START_POSITIONS = ("earliest", "latest")
 _KAFKA_SCHEME = "kafka://"
 
+_PUBLISHED = f"""
+    {schemas.TOPIC_MESSAGES}, msg_key binary,
+    producer string, source_id bigint, source_part bigint, {ORIGIN_TIME} timestamp
+"""
+# monotonically_increasing_id counts the rows of a task in so many low bits.
+_ROW_BITS = 33
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The connector's records in the layout of ``schemas.TOPIC_MESSAGES``."""
@@ -46,7 +57,7 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
-        records = to_kafka(messages.dropDuplicates(list(MESSAGE_KEY)))
+        records = to_kafka(messages.dropDuplicates(list(ORIGIN)))
         records.write.format("kafka").options(topic=self.name, **options).save()
 
     def stream(self, start: str, state_folder: str) -> DataFrame:
@@ -58,7 +69,10 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """There is no broker to assign positions and times, so messages keep those they come with."""
+    """Like a broker it gives each message a position and an arrival time, later than all before.
+
+    A message is taken once for each ``ORIGIN``, however often its producer sends it.
+    """
 
     spark: SparkSession
     root: str
@@ -66,12 +80,30 @@ class FolderTopic:
 
     @property
     def _log(self) -> AppendLog:
-        schema = f"{schemas.TOPIC_MESSAGES}, msg_key binary"
-        return AppendLog(self.spark, self.root, schema, MESSAGE_KEY, "broker_time")
+        return AppendLog(self.spark, self.root, _PUBLISHED, ORIGIN, ORIGIN_TIME)
 
     def publish(self, messages: DataFrame) -> None:
+        """Partitions are ranges of the sender's order, which is kept and which no key can skew."""
         encoded = {name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")}
-        self._log.append(messages.withColumns(encoded))
+        fresh = self._log.unseen(materialize(messages.withColumns(encoded)))
+        order, (number, arrival) = [ORIGIN_TIME, *ORIGIN], self._next_delivery()
+        ordered = fresh.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(order)
+        position = {
+            "msg_partition": F.spark_partition_id(),
+            "msg_offset": F.monotonically_increasing_id() % 2**_ROW_BITS + (number << _ROW_BITS),
+            "broker_time": F.timestamp_micros(F.lit(arrival)),
+        }
+        self._log.write(ordered.withColumns(position))
+
+    def _next_delivery(self) -> tuple[int, int]:
+        """A number and a time that are recorded before use, so that no stop can repeat them."""
+        folder = f"{self.root}/_deliveries"
+        last = current_version(self.spark, folder)
+        number, arrival = (last.manifest["number"], last.manifest["arrival"]) if last else (0, 0)
+        number, arrival = number + 1, max(arrival + 1, time.time_ns() // 1000)
+        with new_version(self.spark, folder) as version:
+            version.manifest.update(number=number, arrival=arrival)
+        return number, arrival
 
     def read(self) -> DataFrame:
         """Everything that was published here, with key and value as text."""
@@ -79,18 +111,19 @@ class FolderTopic:
         return self._log.read().withColumns(decoded)
 
     def stream(self, start: str, state_folder: str) -> DataFrame:
-        """From ``latest``, only messages that arrive after the consumer's first run are read."""
+        """From ``latest``, only offsets beyond those at the consumer's first run are read."""
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
         messages = stream_table(self.spark, self.root, schemas.TOPIC_MESSAGES, **self.options)
-        arrival, marker = F.unix_micros("broker_time"), f"{state_folder}/skipped_until.json"
         backlog = self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.root)
+        marker = f"{state_folder}/skipped_offsets.json"
         if not files.exists(self.spark, marker):
-            newest = backlog.agg(F.max(arrival)).first()[0] if start == "latest" else None
-            files.create_text(self.spark, marker, json.dumps(newest))
-        skipped_until = json.loads(files.read_text(self.spark, marker))
-        if skipped_until is not None:
-            messages = messages.where(arrival > skipped_until)
+            ends = backlog.groupBy("msg_partition").max("msg_offset")
+            skipped = dict(ends.collect()) if start == "latest" else {}
+            files.create_text(self.spark, marker, json.dumps(skipped))
+        if skipped := json.loads(files.read_text(self.spark, marker)):
+            last = constant(skipped, "map<string, bigint>")[F.col("msg_partition").cast("string")]
+            messages = messages.where(last.isNull() | (F.col("msg_offset") > last))
         return spread(messages, files_of=backlog)
 
 
