@@ -1,11 +1,13 @@
 """The order in which messages arrive: consumer runs of bounded size, and lateness."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.fields import ARRIVAL_ORDER
+from plumbline.fields import ARRIVAL_ORDER, MESSAGE_KEY
+from plumbline.functions.columns import constant
 from plumbline.functions.times import micros, utc_date
 from plumbline.operators.scans import before, scan, through
 from plumbline.session import materialize
@@ -22,11 +24,19 @@ def with_run_number(decoded: DataFrame, valid_per_run: int = MESSAGES_PER_RUN) -
     return counted.withColumn("run_no", run_no).drop("earlier")
 
 
-def in_first_run(decoded: DataFrame, valid_per_run: int) -> Column:
-    """Whether a message arrived no later than the one that ends the first run."""
-    first_run = with_run_number(decoded, valid_per_run).where(F.col("run_no") == 1)
-    arrival = F.struct(*ARRIVAL_ORDER)
-    return arrival <= materialize(first_run.agg(F.max(arrival))).scalar()
+def _arrival() -> Column:
+    return F.array(F.unix_micros("broker_time"), *MESSAGE_KEY)
+
+
+def end_of_first_run(decoded: DataFrame, valid_per_run: int) -> list[int] | None:
+    """The time, partition and offset of the first run's last message; None if no run follows."""
+    runs = with_run_number(decoded, valid_per_run)
+    end, last = runs.select(F.max(F.when(runs.run_no == 1, _arrival())), F.max("run_no")).first()
+    return end if last != 1 else None
+
+
+def arrived_by(end: Sequence[int]) -> Column:
+    return _arrival() <= constant(list(end), "array<bigint>")
 
 
 def bounded_runs(decoded: DataFrame, valid_per_run: int = MESSAGES_PER_RUN) -> DataFrame:

@@ -6,21 +6,23 @@ from pyspark.sql import functions as F
 from plumbline import schemas
 from plumbline.fields import MESSAGE_KEY
 from plumbline.functions.times import utc_month
-from plumbline.operators.joins import without_keys
+from plumbline.operators.joins import with_keys, without_keys
 from plumbline.session import materialize
 from plumbline.sources.frames import conform, local_frame
-from plumbline.sources.snapshots import SnapshotTable, periods_in
+from plumbline.sources.snapshots import SnapshotTable
 
 # Beside its 31 columns a row remembers where on the topic it came from. That decides between
 # messages of different batches, so the table does not depend on batch cuts, order or replays.
+# It also has the number of the upsert that wrote it, by which readers can follow the changes.
 _STORED = f"""
     {schemas.CURRENT_PREDICTIONS},
-    _arrival struct<created_timestamp timestamp, msg_partition bigint, msg_offset bigint>
+    _arrival struct<created_timestamp timestamp, msg_partition bigint, msg_offset bigint>,
+    _upsert bigint
 """
 
 
 class EventStore:
-    """Stored events in a folder per month, in event time order. A missing table is empty.
+    """Stored events in folders per month, each write in event time order. A missing table is empty.
 
     ``initial`` holds the rows that a new table starts with. They are only read, and copied in the
     course of the first write.
@@ -32,65 +34,79 @@ class EventStore:
         self._initial = local_frame(spark, [], _STORED) if initial is None else initial
 
     def read(self) -> DataFrame:
-        return self._stored().drop("_arrival")
+        return self._stored().drop("_arrival", "_upsert")
+
+    def upserts(self) -> int:
+        """How many upserts have changed the table."""
+        return self._table.notes().get("upserts", 0)
+
+    def changed_since(self, upserts: int) -> DataFrame:
+        """The events that were inserted or replaced after so many upserts, as they are now."""
+        return self._stored().where(F.col("_upsert") > upserts).drop("_arrival", "_upsert")
 
     def create_if_missing(self) -> None:
         if not self._table.exists():
-            self._table.replace(self._stored())
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the whole table anew, which merges the files that many small upserts have left."""
+        self._table.replace(self._stored(), **self._table.notes())
 
     def upsert(self, events: DataFrame) -> DataFrame:
         """Merge a batch of flat events with their topic positions; returns what became of each id.
 
-        Only months that gain or lose a row are rewritten, and a batch that changes nothing writes
-        nothing. Ids compare exactly, and all null ids are one id.
+        Only files that lose a row are rewritten, and a batch that changes nothing writes nothing.
+        Ids compare exactly, and all null ids are one id.
         """
-        stored = self._stored()
-        changes = materialize(_meet(_last_arrivals(events), stored))
+        exists, number = self._table.exists(), self.upserts() + 1
+        located = self._table.read_with_file_names("_file") if exists else self._initial
+        stored = _briefly(conform(located, f"{_STORED}, _file string"))
+        changes = _meet(materialize(_last_arrivals(events, number)), stored)
         is_newer = F.isnull("old._arrival") | (F.col("new._arrival") > F.col("old._arrival"))
         winners = changes.where(is_newer)
-        times = winners.select(F.explode(F.array("new.event_timestamp", "old.event_timestamp")))
-        if months := periods_in(times, utc_month("col")):
-            months = months if self._table.exists() else None
-            kept = without_keys(self._stored(months), winners, ["event_id"])
-            self._table.replace(kept.unionByName(winners.select("new.*")), months)
+        if touched := {name for (name,) in winners.select("old._file").distinct().collect()}:
+            retired = touched - {None}
+            rewritten = self._table.read_files(retired) if exists else self._initial
+            kept = without_keys(conform(rewritten, _STORED), winners, ["event_id"])
+            rows = kept.unionByName(winners.select("new.*"))
+            self._table.replace_files(retired, rows, upserts=number)
         return _outcomes(changes, stored)
 
-    def _stored(self, months: list[str] | None = None) -> DataFrame:
-        return conform(self._table.read(months) if self._table.exists() else self._initial, _STORED)
+    def _stored(self) -> DataFrame:
+        return conform(self._table.read() if self._table.exists() else self._initial, _STORED)
 
 
-def _last_arrivals(events: DataFrame) -> DataFrame:
-    arrived = events.withColumn("_arrival", F.struct("created_timestamp", *MESSAGE_KEY))
+def _last_arrivals(events: DataFrame, upsert: int) -> DataFrame:
+    origin = {"_arrival": F.struct("created_timestamp", *MESSAGE_KEY), "_upsert": F.lit(upsert)}
     return (
-        conform(arrived, _STORED)
+        conform(events.withColumns(origin), _STORED)
         .groupBy("event_id")
         .agg(F.max_by(F.struct("*"), "_arrival").alias("new"), F.count("*").alias("messages"))
     )
 
 
 def _briefly(stored: DataFrame) -> DataFrame:
-    brief = F.struct("event_timestamp", "ml_prediction_value", "_arrival")
+    brief = F.struct("event_timestamp", "ml_prediction_value", "_arrival", "_file")
     return stored.select("event_id", brief.alias("old"))
 
 
 def _meet(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    old = _briefly(stored).withColumnRenamed("event_id", "old_id")
+    """Stored rows are first narrowed to the incoming ids, so a small batch shuffles no others."""
+    old = materialize(with_keys(stored, incoming, ["event_id"]).toDF("old_id", "old"))
     return incoming.join(old, F.col("event_id").eqNullSafe(F.col("old_id")), "left").drop("old_id")
 
 
 def _outcomes(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    untouched = without_keys(_briefly(stored), changes, ["event_id"])
+    untouched = without_keys(stored, changes, ["event_id"])
     old_stays = F.isnull("new") | (F.col("old._arrival") > F.col("new._arrival"))
 
     def winning(name: str):
         return F.when(old_stays, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
 
-    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise(
-        "replaced"
-    )
+    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted")
     return changes.unionByName(untouched, allowMissingColumns=True).select(
         "event_id",
-        outcome.alias("outcome"),
+        outcome.otherwise("replaced").alias("outcome"),
         F.coalesce("messages", F.lit(0)).alias("messages"),
         winning("event_timestamp"),
         winning("ml_prediction_value"),

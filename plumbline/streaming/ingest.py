@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.events import decoding
-from plumbline.events.arrival import in_first_run
+from plumbline.events.arrival import arrived_by, end_of_first_run
 from plumbline.events.store import EventStore
 from plumbline.fields import MESSAGE_KEY
 from plumbline.functions.times import HOUR, floor_time, utc_date
 from plumbline.sources.logs import AppendLog
 from plumbline.sources.snapshots import SnapshotTable
 from plumbline.sources.topics import Topic
+from plumbline.streaming.backlog import Backlog
 from plumbline.streaming.runner import drain
 
 
@@ -43,13 +44,13 @@ def ingest_events(
     With ``max_valid`` the run stops after that many valid messages, in the order of arrival. A
     ``strict`` run fails before the merge if it had to quarantine anything.
     """
-    staged = SnapshotTable(topic.spark, f"{state}/staged")
     decoded = decoding.decode(topic.stream(start, state))
-    drain(decoded, lambda batch, number: staged.add(batch, f"batch-{number}"), state)
+    backlog = Backlog(topic.spark, f"{state}/staged", decoded.schema)
+    drain(decoded, backlog.add, state)
 
-    waiting = staged.read_or_empty(decoded.schema)
-    is_due = F.lit(True) if max_valid is None else in_first_run(waiting, max_valid)
-    due = waiting.where(is_due)
+    waiting = backlog.waiting()
+    end = None if max_valid is None else end_of_first_run(waiting, max_valid)
+    due = waiting if end is None else waiting.where(arrived_by(end))
     consumed, skipped = due.agg(F.count("*"), F.count("reason")).first()
     if skipped:
         skipped_messages(topic.spark, f"{state}/quarantine").append(decoding.invalid_messages(due))
@@ -59,7 +60,7 @@ def ingest_events(
             )
     if consumed:
         store.upsert(decoding.with_profile_key(decoding.valid_events(due)))
-        staged.replace(waiting.where(~is_due))
+        backlog.consume(end)
     store.create_if_missing()
     return IngestReport(consumed - skipped, skipped, store.read().count())
 

@@ -17,12 +17,14 @@ from plumbline import schemas
 from plumbline.events.store import EventStore
 from plumbline.features.online import OnlineStore
 from plumbline.features.view import PREDICTION_FEATURES, SERVING_FIELDS
+from plumbline.jobs import publishing
 from plumbline.plans import drift_sql, events_sql, features_sql, telemetry_sql
+from plumbline.sources.frames import local_frame
 from plumbline.sources.logs import prediction_log
 from plumbline.sources.tables import load, stream_table, table_path
 from plumbline.sources.topics import FolderTopic
 from plumbline.streaming import ingest, live, monitors
-from tests.builders import PROFILE, add_file, at, cities, event, log_row, message, request
+from tests.builders import PROFILE, add_file, at, cities, event, log_row, message, messages, request
 from tests.comparing import assert_matches_sql, tuples_of
 
 ONE_FILE = {"maxFilesPerTrigger": "1"}
@@ -90,6 +92,17 @@ def test_a_failed_or_bounded_run_leaves_the_rest_to_the_next(spark, tmp_path):
     reports = [ingest.ingest_events(topic, store, state, max_valid=2) for _ in range(3)]
     assert reports == [(2, 1, 2), (1, 1, 3), (0, 0, 3)]
     assert ingest.skipped_messages(spark, f"{state}/quarantine").read().count() == 2
+    assert len(list(tmp_path.glob("state/staged/v*/data"))) == 1
+
+
+def test_a_bounded_run_takes_messages_that_arrived_before_where_the_last_one_ended(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    store, state = EventStore(spark, str(tmp_path / "events")), str(tmp_path / "state")
+    for offsets in ([5, 6, 7, 8], [1]):
+        arriving = [message(offset, event(event_id=f"e{offset}")) for offset in offsets]
+        add_file(tmp_path / "topic", arriving, schemas.TOPIC_MESSAGES)
+        assert ingest.ingest_events(topic, store, state, max_valid=2).valid_messages == 2
+    assert tuples_of(store.read(), "event_id") == [("e1",), ("e5",), ("e6",), ("e7",)]
 
 
 def test_ingest_health(spark, small_data, tmp_path, interrupted):
@@ -188,3 +201,21 @@ def test_a_consumer_that_starts_at_the_latest_skips_only_the_backlog(spark, tmp_
         reports.append(ingest.ingest_events(topic, store, str(tmp_path / "state"), "latest"))
     assert reports == [ingest.IngestReport(0, 0, 0), ingest.IngestReport(1, 1, 1)]
     assert tuples_of(store.read(), "event_id") == [("e10",)]
+
+
+def test_producers_never_collide_and_an_old_row_published_later_is_consumed(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    store, state = EventStore(spark, str(tmp_path / "events")), str(tmp_path / "state")
+    posts = messages(spark, event(event_id="posted"), event(event_id="next"))
+    publishing.publish_posted(posts, topic, str(tmp_path / "refused"))
+    ingest.ingest_events(topic, store, state, "latest")
+
+    rows = [log_row(0), log_row(1, logged_at=at(days=-9))]
+    for _ in range(2):
+        log = local_frame(spark, rows, schemas.PREDICTION_LOG)
+        publishing.publish_predictions(log, cities(spark), topic)
+    ingest.ingest_events(topic, store, state, "latest")
+    assert tuples_of(store.read(), "event_id") == [("request-0-0",), ("request-1-0",)]
+    in_order = tuples_of(topic.read(), "broker_time", "msg_partition", "msg_offset", "msg_key")
+    assert [row[-1] for row in in_order] == ["posted", "next", "request-1-0", "request-0-0"]
+    assert len({row[1:3] for row in in_order}) == 4
