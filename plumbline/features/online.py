@@ -1,35 +1,55 @@
 """The online store: a written table with the newest feature row of each entity."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumbline.features.historical import features_at
 from plumbline.features.view import FeatureView
 from plumbline.functions.times import from_micros
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import lookup, with_keys
 from plumbline.operators.latest import latest_per_key
+from plumbline.session import materialize
 from plumbline.sources.snapshots import SnapshotTable
 
+MAX_PARTS = 16
+
 
 class OnlineStore:
+    """A run adds only its own rows, as a numbered part, and a read takes each entity's newest.
+
+    A row that ``_erases`` voids its entity in all earlier parts. Beyond ``MAX_PARTS`` they are
+    merged into one, so an entity never has more than a few rows.
+    """
+
     def __init__(self, spark: SparkSession, root: str, view: FeatureView):
         self.view = view
         self._table = SnapshotTable(spark, root)
 
     def read(self) -> DataFrame:
         """The stored rows; ``run_end`` is the end time of the run that took each."""
-        rows = self._table.read()
-        return self._newest(rows) if len(self._table.parts()) > 1 else rows
+        rows, part, erases = self._table.read(), F.col("_part"), F.col("_erases")
+        if len(self._table.parts()) == 1:
+            return rows.drop("_part", "_erases")
+        first = F.max(F.when(erases, part).otherwise(0)).over(Window.partitionBy(self.view.key))
+        valid = rows.withColumn("_valid", (part >= first) & ~erases).where("_valid")
+        return self._newest(valid.drop("_part", "_erases", "_valid"))
+
+    def notes(self) -> dict:
+        """What runs have recorded together with their rows."""
+        return self._table.notes()
 
     def materialized_until(self) -> datetime | None:
         """The end time of the last run. It is recorded in the same step as that run's rows."""
-        end = self._table.notes().get("materialized_until")
+        end = self.notes().get("materialized_until")
         return datetime.fromisoformat(end) if end else None
 
-    def materialize(self, source: DataFrame, *ends: datetime, rebuild: bool = False) -> None:
+    def materialize(
+        self, source: DataFrame, *ends: datetime, rebuild: bool = False, **notes
+    ) -> None:
         """Bring the store up to an end time, by default the time of the source's last write.
 
         A run takes the rows that were stored by its end and happened since the previous run's end;
@@ -53,16 +73,32 @@ class OnlineStore:
             .withColumn("run_end", F.coalesce(*(F.when(happened <= end, end) for end in ends)))
             .where(F.col(view.created_time) <= F.col("run_end"))
         )
-        self._write(taken, rebuild, materialized_until=ends[-1].isoformat())
+        self._write(self._newest(taken), rebuild, materialized_until=ends[-1].isoformat(), **notes)
+
+    def follow(self, source: DataFrame, changed: DataFrame, **notes) -> None:
+        """Bring a filled store up to the source's last write, given the rows that changed in it.
+
+        Each entity is looked up anew that a changed row belongs to or was stored for, or that has
+        a row whose time has come since the last run. One that is left without a live row goes.
+        """
+        view, since = self.view, self.materialized_until()
+        end, happened = max([since, *_last_write(changed, view)]), F.col(view.event_time)
+        came_due = source.where((happened > since) & (happened <= end))
+        stored = with_keys(self._table.read().where(~F.col("_erases")), changed, [view.row_id])
+        keys = [rows.select(view.key) for rows in (changed, stored, came_due)]
+        entities = materialize(reduce(DataFrame.union, keys).distinct())
+        current = features_at(view, with_keys(source, entities, [view.key]), end)
+        notes["materialized_until"] = end.isoformat()
+        self._write(current.withColumn("run_end", F.lit(end)), erased=entities, **notes)
 
     def add(self, source: DataFrame) -> None:
-        """Take in rows of any age without rewriting the store; an older row never wins a read."""
-        self._table.add(self._newest(_outside_runs(self.view.bind(source))), uuid.uuid4().hex)
+        """Take in rows of any age; an older row never wins a read."""
+        self._write(self._newest(_outside_runs(self.view.bind(source))))
 
     def compact(self) -> None:
-        """Rewrite the store with one row per entity, if rows have been added beside it."""
+        """Rewrite the store with one row per entity, if it has several parts."""
         if len(self._table.parts()) > 1:
-            self._table.replace(self.read(), **self._table.notes())
+            self._write(self.read(), rebuild=True, **self.notes())
 
     def lookup(self, entities: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """Add ``found`` and the stored fields to each entity row; null for unknown keys."""
@@ -71,10 +107,21 @@ class OnlineStore:
         answers = lookup(entities, stored, [key])
         return answers.select(*entities.columns, F.isnotnull("found").alias("found"), *fields)
 
-    def _write(self, rows: DataFrame, rebuild: bool, **notes) -> None:
-        if not rebuild and self._table.exists():
-            rows = rows.unionByName(self._table.read())
-        self._table.replace(self._newest(rows), **notes)
+    def _write(
+        self, rows: DataFrame, rebuild: bool = False, erased: DataFrame | None = None, **notes
+    ) -> None:
+        part = 0 if rebuild else len(self._table.parts())
+        rows = rows.withColumn("_erases", F.lit(False))
+        if erased is not None:
+            erased = erased.withColumn("_erases", F.lit(True))
+            rows = rows.unionByName(erased, allowMissingColumns=True)
+        rows = rows.withColumn("_part", F.lit(part))
+        if rebuild:
+            self._table.replace(rows, **notes)
+        else:
+            self._table.add(rows, str(part), **notes)
+        if part >= MAX_PARTS:
+            self.compact()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self.view.key], self.view.recency)

@@ -40,12 +40,15 @@ def refresh(
 ) -> RefreshReport:
     """Consume the topic, bring the online store up to the last stored event, and check both.
 
-    The first stage that fails stops the job. Later runs only add to the online store; ``rebuild``
-    fills it anew, which also takes in late events and drops amended and expired ones.
+    The first stage that fails stops the job. Later runs write only the entities whose events were
+    added or amended since; ``rebuild`` fills the store anew, which also drops all expired ones.
     """
     ingested = ingest_events(topic, events, state)
-    source = events.read()
-    online.materialize(source, rebuild=rebuild)
+    source, upserts = events.read(), events.upserts()
+    if rebuild or online.materialized_until() is None:
+        online.materialize(source, rebuild=rebuild, upserts=upserts)
+    elif upserts > (followed := online.notes().get("upserts", 0)):
+        online.follow(source, events.changed_since(followed), upserts=upserts)
     offline = check_offline(online.view, source).collect()
     if unanswered := [row[online.view.key] for row in offline if row.feature_timestamp is None]:
         raise RuntimeError(f"historical retrieval found no features for {unanswered}")

@@ -1,8 +1,12 @@
+from itertools import count
+
+import pyarrow.parquet as pq
 import pytest
 
 from plumbline import schemas
 from plumbline.events.store import EventStore
 from plumbline.features import historical
+from plumbline.features import online as online_module
 from plumbline.features.online import OnlineStore, skew_between
 from plumbline.features.view import PREDICTION_FEATURES as VIEW
 from plumbline.jobs import feature_store
@@ -118,3 +122,38 @@ def test_refresh_follows_amendments_and_changes_nothing_without_news(spark, onli
     assert refresh().ingest.valid_messages == 0
     assert tuples_of(online.read(), "floor") == [(9,)]
     assert len(list((tmp_path / "online").glob("v*"))) == 1
+
+
+def test_a_later_refresh_restates_only_the_profiles_that_changed(spark, online, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    events, offsets = EventStore(spark, str(tmp_path / "events")), count()
+
+    def refresh(*sent):
+        arriving = [
+            event(event_id=name, features=PROFILE | {"floor": floor}, event_timestamp=time)
+            for name, floor, time in sent
+        ]
+        rows = [message(next(offsets), value) for value in arriving]
+        add_file(tmp_path / "topic", rows, schemas.TOPIC_MESSAGES)
+        return feature_store.refresh(topic, events, online, str(tmp_path / "state"))
+
+    bystanders = [(f"other{floor}", floor, "2026-04-01") for floor in range(10, 40)]
+    shared = [("older", 2, "2026-04-01"), ("newer", 2, "2026-04-02")]
+    refresh(("alone", 1, "2026-04-01"), *shared, ("early", 5, "2026-05-01T00:00:35"), *bystanders)
+    report = refresh(("alone", 3, "2026-04-01"), ("newer", 4, "2026-03-01"))
+
+    stored = tuples_of(online.read(), "floor", "event_id")
+    assert sorted(stored)[:-30] == [(2, "older"), (3, "alone"), (4, "newer"), (5, "early")]
+    assert report.online.found
+    assert pq.read_table(tmp_path / "online" / "v00000002" / "data").num_rows == 9
+    online.compact()
+    assert tuples_of(online.read(), "floor", "event_id") == stored
+
+
+def test_parts_are_merged_before_they_grow_many(spark, online, tmp_path, monkeypatch):
+    monkeypatch.setattr(online_module, "MAX_PARTS", 2)
+    source = source_of(spark, *(stored_event(f"e{day}", "p", at(days=day)) for day in range(4)))
+    for day in range(4):
+        online.materialize(source, at(days=day))
+        assert tuples_of(online.read(), "event_id") == [(f"e{day}",)]
+    assert len({path.split("/data/")[0] for path in online.read().inputFiles()}) == 2
