@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.fields import MAIN_MODEL, MODEL_FIELDS, NUMERICS, PROFILE_FIELDS, TAGS
 from plumbline.functions import json_values
 from plumbline.functions.columns import all_of, named, with_pinned
+from plumbline.functions.numbers import parse_decimal
 
 ENVELOPE = (
     "event_id",
@@ -56,19 +57,23 @@ def _message_text() -> Column:
 
 
 def _with_event(messages: DataFrame, text: Column) -> DataFrame:
+    """``event`` tells which keys are there with what type; ``written`` has the values' own text."""
     parsed = json_values.with_parsed(messages, "document", text)
     event = F.col("document").try_cast(f"struct<{_event_fields('variant', 'variant')}>")
-    return with_pinned(parsed, event=event)
+    has_event = with_pinned(parsed, event=event)
+    written = F.from_json(F.when(F.isnotnull("event"), text), _event_fields("string", "string"))
+    return with_pinned(has_event, written=written)
 
 
 def _from_event(name: str) -> Column:
-    return (json_values.decimal if name in NUMBER_FIELDS else json_values.any_text)(raw(name))
+    text = F.coalesce(f"written.{_PATHS[name]}", json_values.any_text(raw(name)))
+    return parse_decimal(text) if name in NUMBER_FIELDS else text
 
 
 def open_messages(messages: DataFrame) -> DataFrame:
     """Add the JSON ``document``, the ``event`` in it, and a plain column for each of its fields."""
     opened = _with_event(messages, _message_text())
-    return opened.withColumns({name: _from_event(name) for name in _PATHS})
+    return opened.withColumns({name: _from_event(name) for name in _PATHS}).drop("written")
 
 
 def open_irregular_messages(messages: DataFrame) -> DataFrame:
@@ -82,7 +87,8 @@ def open_irregular_messages(messages: DataFrame) -> DataFrame:
     flat = with_pinned(typed, **{name: F.col(f"typed.{path}") for name, path in _PATHS.items()})
     judged = flat.drop("typed").withColumn("is_regular", all_of(map(F.isnotnull, _NEED_THEIR_KEY)))
     opened = _with_event(judged, F.when(~F.col("is_regular"), _message_text()))
-    return opened.withColumns({name: F.coalesce(name, _from_event(name)) for name in _PATHS})
+    values = {name: F.coalesce(name, _from_event(name)) for name in _PATHS}
+    return opened.withColumns(values).drop("written")
 
 
 def raw(name: str) -> Column:

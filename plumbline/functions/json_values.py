@@ -81,6 +81,15 @@ def any_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def as_written(value: Column, source: Column) -> Column:
+    """As ``any_text``, given the same value read by ``from_json`` as a string.
+
+    VARIANT keeps a number but not its form, and would turn ``1.0`` into ``1`` and ``-0.0`` into
+    ``0``. The source is evaluated only for values that are neither text nor missing.
+    """
+    return F.coalesce(F.when(~is_text(value) & ~is_missing(value), source), any_text(value))
+
+
 def number(value: Column) -> Column:
     """A JSON number as a double, anything else as null."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))

@@ -87,8 +87,8 @@ _LOGGED = f"""(
 
 BASELINE_GAPS = f"""
 SELECT request_id, record_no,
-    coalesce({json_number("doc", "base_price_m2")}, base_price_m2, 9769)
-        * {json_number("doc", "area_m2")} AS baseline_estimate_value,
+    coalesce({json_decimal("doc", "base_price_m2")}, base_price_m2, 9769)
+        * {json_decimal("doc", "area_m2")} AS baseline_estimate_value,
     prediction AS ml_prediction_value,
     prediction - baseline_estimate_value AS prediction_difference_value,
     CASE WHEN baseline_estimate_value > 0

@@ -60,14 +60,19 @@ def logged_gaps(log: DataFrame, city_prices: DataFrame) -> DataFrame:
     Fields are read as the entry form reads them. Repeated rows stay repeated.
     """
     record = F.col("record")
+    texts = form_texts(record, F.col("input_features"))
+
+    def number(name: str) -> Column:
+        return F.coalesce(name, json_values.decimal(record[name]))
+
     profile = {
-        **{name: or_default(name, text) for name, text in form_texts(record).items()},
-        "base_price_m2": _json_number("base_price_m2"),
+        **{name: or_default(name, text) for name, text in texts.items()},
+        "base_price_m2": number("base_price_m2"),
         **{name: F.coalesce(name, form_number(record[name])) for name in FEATURES},
     }
     records = (
         _opened_successes(log.where(is_finite("prediction")), PROFILE_FIELDS)
-        .where(_json_number("area_m2").isNotNull())
+        .where(number("area_m2").isNotNull())
         .withColumns(profile)
         .drop("record")
     )

@@ -11,6 +11,7 @@ from plumbline.functions.numbers import is_finite
 from plumbline.functions.properties import DEFAULT_BASE_PRICE, DEFAULT_TEXTS, canonical_categories
 from plumbline.functions.texts import or_default
 from plumbline.operators.joins import lookup_dimension
+from plumbline.schemas import typed
 
 RECORD_FIELDS = (*CATEGORICALS, "base_price_m2", *AUDIT_FIELDS, *FEATURES)
 
@@ -81,6 +82,16 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return with_pinned(counted, status=status).drop("batch")
 
 
+def fault() -> Column:
+    """What is wrong with a checked request that is no success."""
+    return (
+        F.when(F.isnull("records"), "the body holds no batch of records")
+        .when(F.col("bad_records") > 0, "a record breaks the request schema")
+        .when(F.col("records") == 0, "the batch holds no record")
+        .otherwise("the batch holds a number that is not finite")
+    )
+
+
 def normalized_records(checked: DataFrame, city_prices: DataFrame) -> DataFrame:
     """One row per record of the successful requests: defaults filled in, spellings canonical.
 
@@ -94,11 +105,18 @@ def normalized_records(checked: DataFrame, city_prices: DataFrame) -> DataFrame:
             *checked.drop("body", "typed_records", "record_texts").columns,
             "record_no",
             F.get("record_texts", F.col("record_no")).alias("input_features"),
-            *(F.coalesce(texts[i], F.lit(DEFAULT_TEXTS[n])).alias(n) for i, n in enumerate(_TEXTS)),
+            *(texts[place].alias(name) for place, name in enumerate(_TEXTS)),
             *(numbers[place].alias(name) for place, name in enumerate(NUMERICS)),
         )
     )
-    return with_base_price(records.withColumns(canonical_categories()), city_prices)
+    return with_base_price(completed(records), city_prices)
+
+
+def completed(records: DataFrame) -> DataFrame:
+    """Put defaults in place of texts that are null or lacking, and make spellings canonical."""
+    given = {name: F.col(name) if name in records.columns else F.lit(None) for name in _TEXTS}
+    filled = {name: F.coalesce(text, F.lit(DEFAULT_TEXTS[name])) for name, text in given.items()}
+    return records.withColumns(filled).withColumns(canonical_categories())
 
 
 def with_base_price(records: DataFrame, city_prices: DataFrame) -> DataFrame:
@@ -112,9 +130,11 @@ def with_base_price(records: DataFrame, city_prices: DataFrame) -> DataFrame:
     return priced.select(*records.columns)
 
 
-def form_texts(record: Column) -> dict[str, Column]:
-    """A JSON record's three profile texts as the entry form reads them: blank means the default."""
-    return {name: or_default(any_text(record[name]), DEFAULT_TEXTS[name]) for name in PROFILE_TEXTS}
+def form_texts(record: Column, source: Column) -> dict[str, Column]:
+    """The profile texts of a record and its JSON as the form reads them: blank is the default."""
+    written = F.from_json(source, typed(PROFILE_TEXTS, "string"))
+    texts = {name: json_values.as_written(record[name], written[name]) for name in PROFILE_TEXTS}
+    return {name: or_default(text, DEFAULT_TEXTS[name]) for name, text in texts.items()}
 
 
 def form_number(value: Column) -> Column:
@@ -127,14 +147,15 @@ def form_records(requests: DataFrame) -> DataFrame:
     """Every record of every readable batch under the form's lenient rules, judged one by one."""
     record = F.col("record")
     batch = F.col("batch").try_cast(f"array<{_RECORD_TYPE}>")
+    sources = F.from_json("body", "dataframe_records array<string>")["dataframe_records"]
     return (
         _with_batch(requests)
-        .select("request_id", F.posexplode(batch).alias("record_no", "record"))
+        .select("request_id", "body", F.posexplode(batch).alias("record_no", "record"))
         .where(record.isNotNull())
         .select(
             "request_id",
             "record_no",
-            *named(form_texts(record)),
+            *named(form_texts(record, F.get(sources, "record_no"))),
             *(form_number(record[name]).alias(name) for name in NUMERICS),
         )
         .withColumn("invalid_fields", names_where({name: F.isnull(name) for name in NUMERICS}))

@@ -99,6 +99,14 @@ def test_spellings_of_a_number_share_a_profile_but_those_of_a_text_do_not(spark)
     assert keys[0][1] == keys[1][1] == keys[2][1] != keys[3][1]
 
 
+def test_a_number_sent_as_text_changes_no_other_value(spark):
+    odd = {"floor": -0.0, "neighborhood": 2.0, "city": [1.50, {"a": None}], "condo_fee": 1e-7}
+    sent = [with_features(area_m2=area, **odd) | {"event_version": 1.0} for area in (85, "85")]
+    plain, as_text = rows_of(flat(spark, *sent).drop("msg_offset", "created_timestamp"))
+    assert repr(plain) == repr(as_text)
+    assert (plain["event_version"], plain["neighborhood"]) == ("1.0", "2.0")
+
+
 def test_new_keys_meet_those_already_stored(spark, small_data):
     stored = load(spark, small_data, "current_predictions").select("property_profile_id")
     assert not plans.property_profile_keys(spark, small_data).join(stored, stored.columns).isEmpty()
@@ -141,16 +149,30 @@ def test_replayed_earlier_and_empty_batches_write_nothing(spark, store, tmp_path
     assert len(list(tmp_path.glob("v*"))) == 1
 
 
-def test_an_amendment_rewrites_only_the_months_that_it_leaves_and_enters(spark, store, tmp_path):
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "10"})
+    stored = [stored_event(f"e{number}", "p", at(minutes=number)) for number in range(100)]
+    initial = local_frame(spark, stored, schemas.CURRENT_PREDICTIONS)
+    store = EventStore(spark, str(tmp_path), initial)
     store.create_if_missing()
-    store.upsert(flat(spark, predicting("b", 6.0, event_timestamp="2025-03-09")))
-    folders = json.loads((tmp_path / "v00000002" / "manifest.json").read_text())["folders"]
-    versions = {month: folder.split("/")[0] for month, folder in folders.items()}
-    assert versions == {
-        "2025-03-01": "v00000002",
-        "2026-01-01": "v00000001",
-        "2027-06-01": "v00000001",
-    }
+    for offset, amended in enumerate(["e15", "e16", "e55"]):
+        sent = [predicting(name, 6.0, event_timestamp="2026-05-02") for name in (amended, "new")]
+        store.upsert(flat(spark, *sent, first_offset=2 * offset))
+        assert pq.read_table(max(tmp_path.glob("v*")) / "data").num_rows <= 13
+    assert store.read().count() == 101
+    assert tuples_of(store.changed_since(1), "event_id") == [("e16",), ("e55",), ("new",)]
+
+    before = tuples_of(store.read())
+    store.compact()
+    assert (tuples_of(store.read()), store.upserts()) == (before, 3)
+
+
+def test_a_small_upsert_shuffles_no_unrelated_stored_rows(spark, tmp_path, settings, shuffled_rows):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = spark.range(50_000).selectExpr("string(id) AS event_id", "now() AS event_timestamp")
+    store = EventStore(spark, str(tmp_path), stored)
+    assert shuffled_rows(store.create_if_missing) >= 50_000
+    assert shuffled_rows(lambda: store.upsert(flat(spark, predicting("new", 6.0)))) < 100
 
 
 def test_files_lie_in_event_time_order(spark, small_data, tmp_path):
