@@ -1,9 +1,9 @@
 """What a model learns about its inputs: the categories, and the mean and scale of each number."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,7 @@ from plumbline.sources.frames import local_frame
 INPUTS = "_inputs"
 MEASURES = (*NUMERICS, TARGET)
 INPUT_LAYOUT = "input_no int, feature string, category string, center double, spread double"
-
-# A model holds its categories in memory and broadcasts them, so their number is checked.
-MAX_CELLS = 500_000
+NO_ROWS = "there are no usable rows to learn from"
 
 # Up to this many categories, searching a constant list is cheaper than a join.
 MAX_LISTED_CATEGORIES = 128
@@ -41,6 +39,11 @@ class Preprocessor:
     centers: list[float]
     spreads: list[float]
 
+    @classmethod
+    def of(cls, seen: Iterable[Iterable[str]], centers: list[float], spreads: list[float]) -> Self:
+        kept = {name: sorted(set(own))[1:] for name, own in zip(CATEGORICALS, seen)}
+        return cls(kept, centers, spreads)
+
     @cached_property
     def codes(self) -> dict[str, dict[str, int]]:
         """Each indicator's number within its feature, from 1; any other category has code 0."""
@@ -84,72 +87,30 @@ class Preprocessor:
         scales = enumerate(zip(self.centers, self.spreads), start=len(CATEGORICALS))
         return [(F.col(INPUTS)[place] - center) / spread for place, (center, spread) in scales]
 
-    def encoded(self) -> Column:
-        """The compact form spelled out: an element per record of ``describe``."""
+    def indicators(self, compact: str = INPUTS) -> Column:
+        """The category codes at the start of an array, spelled out as zeros and ones."""
 
-        def indicators(place: int, count: int) -> Column:
-            code = F.col(INPUTS)[place]
-            slots = F.array_repeat(F.lit(0), count)
+        def of_feature(place: int, name: str) -> Column:
+            code, slots = F.col(compact)[place], F.array_repeat(F.lit(0), len(self.codes[name]))
             return F.transform(slots, lambda _, slot: (code == slot + 1).cast("double"))
 
-        one_hot = [indicators(i, len(self.categories[name])) for i, name in enumerate(CATEGORICALS)]
-        return F.concat(*one_hot, F.array(*self.scaled_numbers()))
-
-
-class Cells(NamedTuple):
-    """Statistics of the ``MEASURES`` for each combination of fold and categories that occurs."""
-
-    fold: np.ndarray
-    categories: np.ndarray
-    count: np.ndarray
-    mean: np.ndarray
-    variance: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    def where(self, chosen: np.ndarray) -> "Cells":
-        return Cells(*(part[chosen] for part in self))
+        return F.concat(*(of_feature(*each) for each in enumerate(CATEGORICALS)))
 
-    def overall_mean(self) -> np.ndarray:
-        mean = np.average(self.mean, axis=0, weights=self.count)
-        return mean.clip(self.low.min(axis=0), self.high.max(axis=0))
-
-    def varies(self) -> np.ndarray:
-        return self.low.min(axis=0) < self.high.max(axis=0)
-
-    def preprocessor(self) -> Preprocessor:
-        center = self.overall_mean()
-        variance = np.average(self.variance + (self.mean - center) ** 2, axis=0, weights=self.count)
-        spread = np.where(self.varies(), np.sqrt(variance), 1.0)
-        kept = {name: sorted(set(seen))[1:] for name, seen in zip(CATEGORICALS, self.categories.T)}
-        return Preprocessor(kept, center[:-1].tolist(), spread[:-1].tolist())
-
-
-def gather_cells(rows: DataFrame, fold: Column | None = None) -> Cells:
-    """Summarize cleaned training rows in one aggregation."""
-    require_columns(rows, (*CATEGORICALS, *MEASURES), "the training rows")
-    statistics = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    table = (
-        rows.groupBy((F.lit(0) if fold is None else fold).alias("fold"), *CATEGORICALS)
-        .agg(
-            F.count("*").alias("count"),
-            *(F.array(*map(of, MEASURES)).alias(name) for name, of in statistics.items()),
-        )
-        .limit(MAX_CELLS + 1)
-        .toArrow()
-        .sort_by([(name, "ascending") for name in ("fold", *CATEGORICALS)])
-    )
-    if len(table) == 0:
-        raise ValueError("there are no usable rows to learn from")
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"over {MAX_CELLS} combinations of categories: too many to one-hot encode")
-    return Cells(
-        table["fold"].to_numpy(),
-        np.column_stack([table[name].to_numpy() for name in CATEGORICALS]),
-        table["count"].to_numpy(),
-        *(matrix(table[name], len(MEASURES)) for name in statistics),
-    )
+    def encoded(self) -> Column:
+        """The compact form spelled out: an element per record of ``describe``."""
+        return F.concat(self.indicators(), F.array(*self.scaled_numbers()))
 
 
 def learn_preprocessor(rows: DataFrame) -> Preprocessor:
-    return gather_cells(rows).preprocessor()
+    """One aggregation, whose result is no larger than the preprocessor itself."""
+    require_columns(rows, (*CATEGORICALS, *MEASURES), "the training rows")
+    spreads = [F.when(F.min(n) < F.max(n), F.stddev_pop(n)).otherwise(1.0) for n in NUMERICS]
+    count, centers, spreads, *seen = rows.agg(
+        F.count("*"),
+        F.array(*map(F.avg, NUMERICS)),
+        F.array(*spreads),
+        *map(F.collect_set, CATEGORICALS),
+    ).first()
+    if not count:
+        raise ValueError(NO_ROWS)
+    return Preprocessor.of(seen, centers, spreads)
