@@ -1,5 +1,5 @@
-"""Tree ensembles.
+"""Tree ensembles on binned inputs.
 
-``forest`` and ``boosting`` are the Spark jobs. Their tasks use ``crown``, ``bundles`` and
-``growth`` for forests, ``shapes`` for boosting, and ``trees`` and ``examples`` for both.
+``boosting`` drives Spark ML. ``forest`` is a job of its own, whose ``crown`` is split from
+aggregated sums and whose subtrees are finished in ``bundles``, both by the rules of ``growth``.
 """
