@@ -39,6 +39,11 @@ def latency_p95_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.trailing_latency(load(spark, data_dir, "prediction_log"))
 
 
+def trailing_latency_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean latency per model and endpoint over the trailing five minutes, for every minute."""
+    return serving.trailing_mean_latency(load(spark, data_dir, "prediction_log"))
+
+
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily latency percentiles per endpoint, from a sketch rather than fixed buckets."""
     return serving.daily_latency(load(spark, data_dir, "prediction_log"))

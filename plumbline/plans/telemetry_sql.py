@@ -94,6 +94,11 @@ SELECT window_end, n AS requests, avg_ms, p95 AS p95_ms
 FROM {_first_bucket_reaching("buckets", "window_end")}
 """
 
+TRAILING_LATENCY_BY_MODEL = f"""
+SELECT window_end, {_LABELS}, count(*) AS requests, avg(latency_ms) AS avg_latency_ms
+FROM {_in_windows(_REQUESTS, "logged_at")} GROUP BY ALL
+"""
+
 HTTP_REQUEST_RATES = f"""
 SELECT window_end, handler, http_method, status, sum(step) AS increase,
     sum(step) / 300 AS per_second

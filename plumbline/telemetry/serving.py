@@ -117,6 +117,15 @@ def trailing_latency(log: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     )
 
 
+def trailing_mean_latency(log: DataFrame, span: timedelta = WINDOW) -> DataFrame:
+    """For every minute and label set, the requests of the trailing span and their mean latency."""
+    requests = _timed_requests(labelled(log), "logged_at", *LABELS)
+    sums = {"requests": F.count("*"), "total_ms": F.sum("latency_ms")}
+    mean = (F.col("total_ms") / F.col("requests")).alias("avg_latency_ms")
+    windows = trailing_sums(requests, "logged_at", LABELS, span, sums)
+    return windows.select("window_end", *LABELS, "requests", mean)
+
+
 def daily_latency(log: DataFrame) -> DataFrame:
     """Sketched latency percentiles per UTC day and endpoint; count and maximum are exact."""
     return (
