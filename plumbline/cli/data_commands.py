@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import schemas
 from plumbline.events.store import EventStore
@@ -20,6 +20,8 @@ from plumbline.models.saved import load_model
 from plumbline.plans.catalog import all_queries
 from plumbline.scoring.answers import ServedModel
 from plumbline.scoring.registered import score_by_uri
+from plumbline.sources import files
+from plumbline.sources.frames import local_frame
 from plumbline.sources.snapshots import SnapshotTable
 from plumbline.sources.tables import read_table, stream_table
 from plumbline.sources.topics import Topic, open_topic
@@ -41,6 +43,13 @@ def _served(spark: SparkSession, model: str, store: str | None) -> ServedModel:
     return ModelStore(spark, store).load(model)
 
 
+def _artifacts(spark: SparkSession, path: str | None) -> DataFrame:
+    if path is None:
+        return local_frame(spark, [], "run_id string, model_bytes binary")
+    is_table = files.first_data_file(spark, path).endswith(".parquet")
+    return read_table(spark, path) if is_table else read_artifacts(spark, path)
+
+
 def score(
     spark: SparkSession,
     *,
@@ -84,15 +93,38 @@ def score_stream(
     )
 
 
+def serve(
+    spark: SparkSession,
+    *,
+    requests: str,
+    cities: str,
+    store: str,
+    log: str,
+    quarantine: str,
+    artifacts: str | None = None,
+) -> None:
+    """Answer each request with the version that its URI names, and append to the prediction log.
+
+    A version that was not trained into STORE is looked for in ARTIFACTS, as by score-external.
+    """
+    waiting = read_table(spark, requests, schemas.SCORE_REQUESTS)
+    prices = read_table(spark, cities, schemas.CITY_PRICES)
+    models = ModelStore(spark, store), _artifacts(spark, artifacts)
+    batch_scoring.serve_by_uri(waiting, prices, *models, log, quarantine)
+
+
 def score_external(
     spark: SparkSession, *, requests: str, cities: str, registry: str, artifacts: str, output: str
 ) -> None:
-    """Score each request with the ONNX model, ARTIFACTS/RUN_ID/model.onnx, that its URI names."""
+    """Score each request with the exported ONNX model that its URI names.
+
+    ARTIFACTS is a table of run_id and model_bytes, or a folder of RUN_ID/model.onnx.
+    """
     scored = score_by_uri(
         read_table(spark, requests, schemas.SCORE_REQUESTS),
         read_table(spark, cities, schemas.CITY_PRICES),
         read_table(spark, registry, schemas.REGISTRY_LOG),
-        read_artifacts(spark, artifacts),
+        _artifacts(spark, artifacts),
     )
     SnapshotTable(spark, output).replace(scored)
 
@@ -188,6 +220,14 @@ def refresh_features(
     )
 
 
+def compact(spark: SparkSession, *, events: str | None = None, online: str | None = None) -> None:
+    """Merge the small files that many runs have left in the event table or the online store."""
+    if events:
+        EventStore(spark, events).compact()
+    if online:
+        OnlineStore(spark, online, PREDICTION_FEATURES).compact()
+
+
 def features(
     spark: SparkSession,
     *,
@@ -257,6 +297,7 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
 COMMANDS = (
     score,
     score_stream,
+    serve,
     score_external,
     rescore,
     publish,
@@ -264,6 +305,7 @@ COMMANDS = (
     ingest,
     materialize,
     refresh_features,
+    compact,
     features,
     monitor,
     query,

@@ -1,5 +1,6 @@
 """Scores captured requests into the prediction log, and stored events for comparison."""
 
+import time
 from functools import partial
 from operator import call
 
@@ -10,11 +11,13 @@ from plumbline import schemas
 from plumbline.events.building import prediction_messages
 from plumbline.fields import MODEL_INPUTS
 from plumbline.functions.properties import canonical_categories
+from plumbline.lifecycle.model_store import ModelStore
 from plumbline.models.price_model import PREDICTION, PriceModel
-from plumbline.scoring.answers import ServedModel, log_rows, scored_records
+from plumbline.scoring.answers import ServedModel, failed_requests, log_rows, scored_records
 from plumbline.scoring.logged import with_gap_tags
+from plumbline.scoring.registered import routed_requests, score_routed
 from plumbline.scoring.requests import check_requests
-from plumbline.session import cached, concurrently
+from plumbline.session import cached, concurrently, materialize
 from plumbline.sources.logs import AppendLog, prediction_log
 from plumbline.sources.tables import spread
 from plumbline.sources.topics import Topic
@@ -38,12 +41,13 @@ def score_requests(
 
     Every output skips what it already holds, so a rerun after a stop completes it and no more.
     """
-    spark = requests.sparkSession
+    spark, started = requests.sparkSession, time.perf_counter()
     with cached(check_requests(spread(requests))) as checked:
         scored = scored_records(checked, city_prices, served)
+        answers = log_rows(scored, served.label(failed_requests(checked)), started)
         rejected = checked.where(F.col("status") == "rejected")
         writes = [
-            partial(prediction_log(spark, log).append, log_rows(checked, scored, served)),
+            partial(prediction_log(spark, log).append, answers),
             partial(rejected_requests(spark, quarantine).append, rejected),
         ]
         if topic is not None:
@@ -51,6 +55,30 @@ def score_requests(
         concurrently(spark, call, writes)
 
 
+def serve_by_uri(
+    requests: DataFrame,
+    city_prices: DataFrame,
+    store: ModelStore,
+    artifacts: DataFrame,
+    log: str,
+    quarantine: str,
+) -> None:
+    """As ``score_requests``, but each request is answered by the version that its URI names.
+
+    That is a model saved in the store, or else one exported to ``artifacts``. A request whose
+    version cannot be served is logged as an error.
+    """
+    spark, started = requests.sparkSession, time.perf_counter()
+    routed = routed_requests(requests, store.registry.read())
+    answers = materialize(score_routed(routed, city_prices, artifacts, store.saved_models(routed)))
+    is_scored = F.col("status") == "success"
+    reasons = answers.where(~is_scored).groupBy("request_id").agg(F.min("error_message"))
+    unserved = routed.join(reasons.toDF("request_id", "error_message"), "request_id")
+    failed = failed_requests(routed).unionByName(unserved)
+    prediction_log(spark, log).append(log_rows(answers.where(is_scored), failed, started))
+    rejected_requests(spark, quarantine).append(routed.where(F.col("status") == "rejected"))
+
+
 def rescore_events(events: DataFrame, model: PriceModel, output: str) -> DataFrame:
     """Write each stored event's served prediction beside the model's, and return that table.
 

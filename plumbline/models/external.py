@@ -4,7 +4,9 @@ A model declares what it needs by naming its inputs after record fields, each a
 ``[rows, 1]``; its first output is the prediction. Executors need the ``onnxruntime`` package.
 """
 
+import time
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,14 @@ from pyspark.sql import functions as F
 
 from plumbline.operators.joins import lookup
 from plumbline.session import materialize
+from plumbline.sources.frames import conform
 
 ARTIFACT_NAME = "model.onnx"
 TASK_ROWS = 200_000
+OUTCOME = """
+    prediction double, status string, error_message string,
+    input_columns array<string>, predict_seconds double
+"""
 
 _ELEMENT_TYPES = {
     "tensor(double)": np.float64,
@@ -23,67 +30,96 @@ _ELEMENT_TYPES = {
     "tensor(int64)": np.int64,
     "tensor(string)": object,
 }
+# What the runtime raises for bytes that are no model that it can run. Any other error is the
+# task's own, and is left for Spark to retry.
+_MODEL_ERRORS = ("Fail", "InvalidArgument", "InvalidGraph", "InvalidProtobuf", "NotImplemented")
+
+
+class _Outcome(NamedTuple):
+    status: str
+    error_message: str | None = None
+    input_columns: list[str] | None = None
+    predict_seconds: float | None = None
+    predictions: np.ndarray | None = None
+
+
+_NO_ARTIFACT = _Outcome("no_artifact", "the run has no exported model")
 
 
 def read_artifacts(spark: SparkSession, root: str) -> DataFrame:
-    """``run_id`` and ``artifact`` for every ``<root>/<run_id>/model.onnx``."""
+    """``run_id`` and ``model_bytes`` for every ``<root>/<run_id>/model.onnx``."""
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=ARTIFACT_NAME)
     run_id = F.element_at(F.split("path", "/"), -2)
     found = reader.load(root, format="binaryFile")
-    return found.select(run_id.alias("run_id"), F.col("content").alias("artifact"))
+    return found.select(run_id.alias("run_id"), F.col("content").alias("model_bytes"))
 
 
-def _predict(artifact: bytes, records: pa.Table) -> np.ndarray:
+def _run(model_bytes: bytes, records: pa.Table) -> _Outcome:
     import onnxruntime
+    from onnxruntime.capi import onnxruntime_pybind11_state as errors
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(artifact, options, ["CPUExecutionProvider"])
-    wanted = session.get_inputs()
-    if missing := [column.name for column in wanted if column.name not in records.column_names]:
-        raise ValueError(f"the model needs columns that the records lack: {', '.join(missing)}")
-    feed = {
-        c.name: records[c.name].to_numpy().astype(_ELEMENT_TYPES[c.type])[:, None] for c in wanted
-    }
-    return session.run(None, feed)[0].astype(float).reshape(len(records))
+    try:
+        session = onnxruntime.InferenceSession(model_bytes, options, ["CPUExecutionProvider"])
+    except tuple(getattr(errors, name) for name in _MODEL_ERRORS) as error:
+        return _Outcome("unreadable_model", str(error))
+
+    wanted = {column.name: _ELEMENT_TYPES.get(column.type) for column in session.get_inputs()}
+    is_text = {field.name: pa.types.is_string(field.type) for field in records.schema}
+    missing = [n for n, kind in wanted.items() if not kind or is_text.get(n) != (kind is object)]
+    if missing:
+        message = f"the model needs columns that the records lack: {', '.join(missing)}"
+        return _Outcome("missing_input", message, list(wanted))
+
+    feed = {name: records[name].to_numpy().astype(kind)[:, None] for name, kind in wanted.items()}
+    started = time.perf_counter()
+    try:
+        predictions = np.ravel(session.run(None, feed)[0])
+    except errors.InvalidArgument as error:
+        return _Outcome("missing_input", str(error), list(wanted))
+    seconds = time.perf_counter() - started
+    if len(predictions) != len(records):
+        message = f"the model gave {len(predictions)} values for {len(records)} records"
+        return _Outcome("bad_prediction", message, list(wanted), seconds)
+    return _Outcome("success", None, list(wanted), seconds, predictions.astype(float))
 
 
 def score_by_run(
-    records: DataFrame, artifacts: DataFrame, keep: Sequence[str], task_rows: int = TASK_ROWS
+    records: DataFrame,
+    artifacts: DataFrame,
+    fields: Sequence[str],
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """The ``keep`` columns of every record, with its ``prediction`` or else an ``error_message``.
+    """Every record without the ``fields``, which models may read, and with the ``OUTCOME``.
 
-    Each record meets the artifact of its ``run_id``. No artifact is broadcast: a run's records are
-    dealt into groups of about ``task_rows``, and only those groups get a copy. A missing or broken
-    model fails its own records and no others.
+    Each record meets the ``model_bytes`` of its ``run_id``. No model is broadcast: a run's records
+    are dealt into groups of about ``task_rows``, and only those groups get a copy. A missing or
+    broken model fails its own records and no others. ``predict_seconds`` is that of a whole group.
     """
+    kept = records.drop(*fields).schema.toNullable()
+    names, layout = kept.names, f"{kept.toDDL()}, {OUTCOME}"
 
     def score(group: pa.Table, artifact: pa.Table) -> pa.Table:
-        predictions, failure = [None] * len(group), "the run has no exported model"
+        outcome = _NO_ARTIFACT
         if len(artifact) and len(group):
-            try:
-                predictions, failure = _predict(artifact["artifact"][0].as_py(), group), None
-            except (ImportError, MemoryError):
-                raise
-            except Exception as error:
-                failure = str(error)
-        return (
-            group.select(list(keep))
-            .append_column("prediction", pa.array(predictions, pa.float64()))
-            .append_column("error_message", pa.repeat(pa.scalar(failure, pa.string()), len(group)))
-        )
-
-    records = materialize(records)
-    loads = records.groupBy("run_id").agg(F.ceil(F.count("*") / task_rows).alias("groups"))
+            outcome = _run(artifact["model_bytes"][0].as_py(), group.select(list(fields)))
+        predictions = [None] * len(group) if outcome.predictions is None else outcome.predictions
+        rows = group.select(names).append_column("prediction", pa.array(predictions, pa.float64()))
+        types = pa.string(), pa.string(), pa.list_(pa.string()), pa.float64()
+        for name, value, kind in zip(_Outcome._fields, outcome, types):
+            rows = rows.append_column(name, pa.repeat(pa.scalar(value, kind), len(group)))
+        return rows
+
+    records = materialize(records.withColumn("_draw", F.hash(F.monotonically_increasing_id())))
+    loads = records.groupBy("run_id").agg(F.ceil(F.count("*") / task_rows).alias("_groups"))
     counted = lookup(records.dropna(subset="run_id"), loads, ["run_id"])
-    dealt = counted.withColumn("group", F.pmod(F.xxhash64(*keep), "groups"))
-    copies = artifacts.join(loads, "run_id").select(
-        "run_id", "artifact", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
-    )
-    unresolved = records.where(F.isnull("run_id")).select(
-        *keep,
-        F.lit(None).cast("double").alias("prediction"),
-        F.lit("the model URI leads to no registered run").alias("error_message"),
+    dealt = counted.withColumn("_group", F.pmod("_draw", "_groups"))
+    each_group = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group")
+    exported = artifacts.select("run_id", "model_bytes").dropna()
+    copies = exported.join(loads, "run_id").select(*exported.columns, each_group)
+    pairs = dealt.groupBy("run_id", "_group").cogroup(copies.groupBy("run_id", "_group"))
+    runless = records.where(F.isnull("run_id")).withColumns(
+        {"status": F.lit(_NO_ARTIFACT.status), "error_message": F.lit(_NO_ARTIFACT.error_message)}
     )
-    pairs = dealt.groupBy("run_id", "group").cogroup(copies.groupBy("run_id", "group"))
-    return pairs.applyInArrow(score, unresolved.schema.toNullable()).union(unresolved)
+    return pairs.applyInArrow(score, layout).union(conform(runless, layout))

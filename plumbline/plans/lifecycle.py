@@ -11,7 +11,7 @@ from plumbline.jobs.drift_checks import publish_status
 from plumbline.jobs.model_loop import run_model_loop
 from plumbline.jobs.promoting import promote
 from plumbline.jobs.training import Selection, select_model
-from plumbline.lifecycle import promotion, registry, reports, runs
+from plumbline.lifecycle import promotion, registry, reports, runs, trials
 from plumbline.lifecycle.model_store import ModelStore
 from plumbline.listings.splitting import split
 from plumbline.session import materialize, scratch_folder
@@ -105,6 +105,19 @@ def candidate_versus_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotion.head_to_head(entries, tracked)
 
 
+def smoke_test_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each registered version loads, what inputs it needs and how it scores an example."""
+    names = ("registry_log", "model_artifacts", "city_prices")
+    return trials.smoke_test_versions(*(load(spark, data_dir, name) for name in names))
+
+
+def backtest_before_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's candidate would have priced its past sales better than its champion."""
+    names = ("feature_lookups", "current_predictions", "registry_log", "model_artifacts")
+    lookups, events, entries, artifacts = (load(spark, data_dir, name) for name in names)
+    return trials.backtest(trials.past_sales(lookups, events), entries, artifacts)
+
+
 def resolve_model_uris(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered name, version and run that each request's model URI stands for."""
     uris = load(spark, data_dir, "score_requests").select("request_id", "model_uri").distinct()

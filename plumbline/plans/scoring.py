@@ -7,11 +7,13 @@ from plumbline import schemas
 from plumbline.events.building import published_predictions
 from plumbline.fields import LOG_KEY, MAIN_MODEL, TAGS
 from plumbline.jobs import batch_scoring
+from plumbline.lifecycle.model_store import ModelStore
+from plumbline.lifecycle.registry import CANDIDATE, CHAMPION, registered_runs
 from plumbline.listings.cleaning import training_rows
-from plumbline.models.linear import LinearLearner
+from plumbline.models.linear import LinearLearner, gather_statistics
 from plumbline.models.preprocessing import learn_preprocessor
 from plumbline.models.saved import load_model, save_model
-from plumbline.scoring import logged, requests
+from plumbline.scoring import logged, registered, requests
 from plumbline.scoring.answers import ServedModel
 from plumbline.session import materialize, scratch_folder
 from plumbline.sources.logs import prediction_log
@@ -20,6 +22,7 @@ from plumbline.sources.topics import FolderTopic
 from plumbline.streaming.live import score_and_publish
 
 SCORING_ALPHA = 1.0
+NEW_VERSION_ALPHAS = {CHAMPION: 100.0, CANDIDATE: 1.0}
 
 
 def _saved_ridge_model(spark: SparkSession, data_dir: str) -> ServedModel:
@@ -76,6 +79,34 @@ def score_and_log_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_log(spark, log).read().select(*LOG_KEY, "logged_at", "endpoint", *answer)
 
 
+def score_with_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's answer by the exported model that its URI names, or why it has none."""
+    names = ("score_requests", "city_prices", "registry_log", "model_artifacts")
+    return registered.score_by_uri(*(load(spark, data_dir, name) for name in names))
+
+
+def train_register_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model a new champion and candidate, answer all requests by URI; return the log."""
+    store = ModelStore(spark, scratch_folder(spark, "model-store"))
+    store.registry.start_from(entries := load(spark, data_dir, "registry_log"))
+    statistics = gather_statistics(training_rows(load(spark, data_dir, "listings")))
+    models = registered_runs(entries).select("model_name").distinct()
+    for alias, alpha in NEW_VERSION_ALPHAS.items():
+        save_model(spark, statistics.solve(alpha), store.model_path(f"ridge-{alpha}"))
+        store.registry.register(models, f"ridge-{alpha}", alias)
+
+    log = scratch_folder(spark, "prediction-log")
+    batch_scoring.serve_by_uri(
+        load(spark, data_dir, "score_requests"),
+        load(spark, data_dir, "city_prices"),
+        store,
+        load(spark, data_dir, "model_artifacts"),
+        log,
+        scratch_folder(spark, "quarantine"),
+    )
+    return prediction_log(spark, log).read()
+
+
 def stream_score_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and log the streamed requests, and return the events published for their records."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))

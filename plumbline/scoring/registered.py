@@ -1,23 +1,61 @@
-"""Scores each request with the externally trained model version that it asks for."""
+"""Scores each request with the registered model version that it asks for."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.fields import LOG_KEY
 from plumbline.lifecycle.registry import with_resolved_uri
 from plumbline.models.external import score_by_run
-from plumbline.scoring.requests import RECORD_FIELDS, check_requests, normalized_records
+from plumbline.models.price_model import PriceModel
+from plumbline.scoring.requests import RECORD_FIELDS, check_requests, fault, normalized_records
+from plumbline.session import materialize
 from plumbline.sources.tables import spread
 
 
+def routed_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """The checked requests, with what their ``model_uri`` resolves to."""
+    resolved = with_resolved_uri(requests, registry)
+    return materialize(check_requests(spread(resolved, files_of=requests)))
+
+
+def score_routed(
+    routed: DataFrame,
+    city_prices: DataFrame,
+    artifacts: DataFrame,
+    saved: Mapping[str, PriceModel] | None = None,
+) -> DataFrame:
+    """The records of the valid requests, with the ``prediction`` of their run or a reason why not.
+
+    A run is answered by its model in ``saved``, or else by its ONNX ``model_bytes`` in
+    ``artifacts``. A record that neither can answer has an ``error_message``, and its ``status``
+    says what is wrong with the model.
+    """
+    records, saved = normalized_records(routed, city_prices).drop("status"), saved or {}
+    is_saved = F.col("run_id").isin(list(saved)).eqNullSafe(True)
+    scored = score_by_run(records.where(~is_saved), artifacts, RECORD_FIELDS)
+    for run_id, model in saved.items():
+        own = model.transform(records.where(F.col("run_id") == run_id)).drop(*RECORD_FIELDS)
+        own = own.withColumn("status", F.lit("success"))
+        scored = scored.unionByName(own, allowMissingColumns=True)
+    unresolved = {"status": "unresolved", "error_message": "the URI names no registered version"}
+    return scored.withColumns(
+        {n: F.when(F.col("resolved"), F.col(n)).otherwise(text) for n, text in unresolved.items()}
+    )
+
+
 def score_by_uri(
     requests: DataFrame, city_prices: DataFrame, registry: DataFrame, artifacts: DataFrame
 ) -> DataFrame:
-    """One row per record of each distinct successful request: its model, and that model's answer.
+    """Answers every distinct request with the exported model that its URI names.
 
-    ``artifacts`` has a ``run_id`` and its ONNX ``artifact``. A record whose URI leads nowhere, or
-    to a missing or broken model, gets an ``error_message`` in place of a ``prediction``.
+    A valid request has a row per record. Any other has one row without a ``record_no``, whose
+    ``status`` is ``rejected`` or ``error``.
     """
-    resolved = with_resolved_uri(requests, registry)
-    kept = [*LOG_KEY, "model_uri", "model_name", "model_version", "run_id"]
-    records = normalized_records(check_requests(spread(resolved, files_of=requests)), city_prices)
-    return score_by_run(records.select(*kept, *RECORD_FIELDS).distinct(), artifacts, kept)
+    routed = routed_requests(requests, registry)
+    invalid = routed.where(F.col("status") != "success").withColumn("error_message", fault())
+    scored = score_routed(routed, city_prices, artifacts)
+    rows = scored.unionByName(invalid, allowMissingColumns=True)
+    model = ["model_uri", "model_name", "model_version", "run_id"]
+    return rows.select(*LOG_KEY, *model, "status", "prediction", "error_message").distinct()

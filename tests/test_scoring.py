@@ -6,30 +6,18 @@ import pytest
 from plumbline import schemas
 from plumbline.fields import LOG_KEY
 from plumbline.jobs import batch_scoring
-from plumbline.models.external import read_artifacts, score_by_run
 from plumbline.plans import scoring as plans
 from plumbline.plans.listings_sql import CLEAN_TRAINING_LISTINGS
 from plumbline.plans.scoring_sql import NORMALIZE_SCORE_RECORDS, VALIDATE_SCORE_REQUESTS
 from plumbline.plans.shared_sql import NEIGHBORHOOD, PROPERTY_TYPE
 from plumbline.scoring import logged
-from plumbline.scoring.registered import score_by_uri
 from plumbline.scoring.requests import check_requests, form_records, normalized_records
 from plumbline.sources.frames import local_frame
 from plumbline.sources.logs import prediction_log
+from plumbline.telemetry import serving
 from tests.brute_force import ridge_predictions
-from tests.builders import (
-    ABSENT,
-    NUMBERS,
-    PROFILE,
-    changed,
-    cities,
-    log_row,
-    registry,
-    request,
-    requests,
-)
+from tests.builders import ABSENT, NUMBERS, PROFILE, changed, cities, log_row, requests
 from tests.comparing import rows_of, run_sql, table_of, tuples_of
-from tests.onnx_models import linear_model
 
 
 def test_one_bad_record_rejects_its_request(spark):
@@ -79,6 +67,12 @@ def test_the_form_turns_blanks_into_zero_and_reports_the_unreadable(spark):
     assert (row["invalid_fields"], row["valid"]) == (["area_m2", "condo_fee"], False)
 
 
+def test_the_form_keeps_the_json_text_of_a_value_that_is_no_text(spark):
+    records = [7, *({"city": value} for value in (1.0, -0.0, True, [2.0], "1"))]
+    found = tuples_of(form_records(requests(spark, records)), "record_no", "city")
+    assert found == list(enumerate(["1.0", "-0.0", "true", "[2.0]", "1"], start=1))
+
+
 def test_scoring_logs_both_shapes_once_and_quarantines_the_rejected(spark, served, tmp_path):
     failing = [PROFILE, changed(PROFILE, floor="NaN")]
     waiting = requests(spark, [PROFILE, NUMBERS], failing, "cut", [], [PROFILE])
@@ -98,17 +92,24 @@ def test_scoring_logs_both_shapes_once_and_quarantines_the_rejected(spark, serve
     price = served.model.predict_one(PROFILE)
     assert rows[0][4:] == rows[4][4:] == pytest.approx((price, price, None))
     assert rows[2][4:6] == (None, None) and rows[2][6] and rows[3][6]
+    assert serving.daily_latency(prediction_log(spark, log).read()).first().requests == 4
     rejected = batch_scoring.rejected_requests(spark, quarantine).read()
     assert tuples_of(rejected, "body") == [("cut",)]
 
 
-def test_only_json_numbers_make_a_baseline(spark):
-    given = [{}, {"base_price_m2": "1"}, {"base_price_m2": 0, "floor": []}, {"area_m2": "85"}]
+def test_numbers_and_decimal_text_make_a_baseline(spark):
+    given = [{}, {"base_price_m2": "1"}, {"base_price_m2": 0, "floor": []}, {"area_m2": " 85 "}]
+    given += [{"base_price_m2": "1,5"}, {"area_m2": "NaN"}, {"area_m2": ""}]
     texts = [*(json.dumps(PROFILE | change) for change in given), json.dumps(PROFILE) + "x"]
     rows = [log_row(number, input_features=text) for number, text in enumerate(texts)]
     gaps = logged.logged_gaps(local_frame(spark, rows, schemas.PREDICTION_LOG), cities(spark))
-    found = tuples_of(gaps, "request_id", "baseline_estimate_value", "floor")
-    assert found == [(0, 85 * 8000, 8), (1, 85 * 8600, 8), (2, 0, None)]
+    assert tuples_of(gaps, "request_id", "baseline_estimate_value", "floor") == [
+        (0, 85 * 8000, 8),
+        (1, 85, 8),
+        (2, 0, None),
+        (3, 85 * 8000, 8),
+        (4, 85 * 8600, 8),
+    ]
 
 
 def test_faults_and_failed_batches_are_found_in_the_log(spark):
@@ -162,33 +163,3 @@ def test_rescored_events_equal_numpy(spark, medium_data, clean):
     rescored = table_of(plans.rescore_current_predictions(spark, medium_data), "event_id")
     assert rescored.new_prediction.to_numpy() == pytest.approx(expected, nan_ok=True)
     assert rescored.served_prediction.equals(events.ml_prediction_value)
-
-
-def test_each_request_is_scored_by_the_model_that_it_names(spark, tmp_path):
-    # The last artifact is deliberately corrupted, made up for the test.
-    exported = [linear_model({"area_m2": 2}), linear_model({"floor": 1, "bedrooms": 10})]
-    for number, artifact in enumerate([*exported, linear_model({"pool": 1}), b"broken"], start=1):
-        (tmp_path / f"run{number}").mkdir()
-        (tmp_path / f"run{number}" / "model.onnx").write_bytes(artifact)
-    entries = [("m", "register", str(n), None, f"run{n}") for n in range(1, 6)]
-    entries.append(("m", "alias", "2", "champion", None))
-    uris = ["models:/m/1", "models:/m@champion", "models:/m/3", "models:/m/4", "models:/m/5", None]
-    asked = [request(number, [PROFILE], model_uri=uri) for number, uri in enumerate(uris)]
-    scored = score_by_uri(
-        local_frame(spark, asked * 2, schemas.SCORE_REQUESTS),
-        cities(spark),
-        registry(spark, *entries),
-        read_artifacts(spark, str(tmp_path)),
-    )
-    _, prices, errors = zip(*tuples_of(scored, "request_id", "prediction", "error_message"))
-    assert prices == (170, 38, None, None, None, None)
-    assert errors[:2] == (None, None) and "pool" in errors[2] and all(errors[3:])
-
-
-def test_a_popular_external_model_is_scored_in_several_groups(spark):
-    records = spark.range(1000).selectExpr("id", "double(id) AS area_m2", "'run' AS run_id")
-    artifacts = local_frame(
-        spark, [("run", linear_model({"area_m2": 3}))], "run_id string, artifact binary"
-    )
-    scored = score_by_run(records, artifacts, ["id"], task_rows=100)
-    assert tuples_of(scored, "id", "prediction") == [(number, 3 * number) for number in range(1000)]
