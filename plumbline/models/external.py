@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from plumbline.operators.joins import lookup
 from plumbline.session import materialize
@@ -98,14 +99,15 @@ def score_by_run(
     broken model fails its own records and no others. ``predict_seconds`` is that of a whole group.
     """
     kept = records.drop(*fields).schema.toNullable()
-    names, layout = kept.names, f"{kept.toDDL()}, {OUTCOME}"
+    passed, layout = to_arrow_schema(kept), f"{kept.toDDL()}, {OUTCOME}"
 
     def score(group: pa.Table, artifact: pa.Table) -> pa.Table:
         outcome = _NO_ARTIFACT
         if len(artifact) and len(group):
             outcome = _run(artifact["model_bytes"][0].as_py(), group.select(list(fields)))
         predictions = [None] * len(group) if outcome.predictions is None else outcome.predictions
-        rows = group.select(names).append_column("prediction", pa.array(predictions, pa.float64()))
+        rows = group.select(passed.names).cast(passed)
+        rows = rows.append_column("prediction", pa.array(predictions, pa.float64()))
         types = pa.string(), pa.string(), pa.list_(pa.string()), pa.float64()
         for name, value, kind in zip(_Outcome._fields, outcome, types):
             rows = rows.append_column(name, pa.repeat(pa.scalar(value, kind), len(group)))

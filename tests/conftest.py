@@ -22,6 +22,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
+            # As on a cluster, tasks must not find the package in their working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
         }
     )
     session.sparkContext.setLogLevel("OFF")
