@@ -89,6 +89,9 @@ class Mentions:
         in_text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(tokens.offsets))
         also_plain = pc.is_in(word + in_text[nodes], pa.array((lowered + in_text)[~is_node]))
         mid_sentence = context(~np.isin(data[tokens.ends - 1], _SENTENCE_ENDS), -1)
+        # A cue stands before the first word of a name, but speaks for all of them.
+        run_start = np.maximum.accumulate(np.arange(len(nodes)) * ~self.continues)
+        cue = [context(lowered, step)[run_start] for step in (-1, -2)]
         templates = [
             [shape],
             [shape, digits],
@@ -100,6 +103,9 @@ class Mentions:
             [context(lowered, -1)],
             [context(lowered, -1), shape],
             [context(lowered, -1), context(lowered, -2)],
+            cue[:1],
+            cue,
+            [word[run_start], self.continues],
         ]
         features = [_combined(*each, np.full(len(nodes), n)) for n, each in enumerate(templates)]
         chains = [np.flatnonzero(kind) for kind in (self.continues, follows_node & ~self.continues)]

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from plumbline.llm.chain_crf import Adam
 
 PASSES = 5
-_STEPS, _RATE, _PENALTY, _MIN_FEATURE_COUNT = 70, 0.35, 0.02, 8
+_STEPS, _RATE, _PENALTY, _MIN_FEATURE_COUNT = 120, 0.35, 0.02, 8
 
 
 class Graph(NamedTuple):
