@@ -8,6 +8,7 @@ slice follow. A block's own sketch is almost empty, so it travels in sparse form
 2. Each slice adds up the blocks' sketches and tells them which probes it estimates at two or more.
    An estimate is never too low, so no repeated window is lost.
 3. Blocks fingerprint only those windows, with 128 bits, and send on their earliest of each kind.
+   A quarter of the bits picks the receiver, and the rest travels.
 4. Equal fingerprints meet, at most one from each block, and all but the earliest are sent back.
 """
 
@@ -18,14 +19,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from plumbline.llm.arrays import covered, lists, mix, offsets_of, ranges, run_starts, sums
+from plumbline.llm.arrays import (
+    covered,
+    lists,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+    run_starts,
+    sums,
+)
 from plumbline.llm.blocks import BLOCK_BYTES, Block, Blocks, answer, pack, packed_schema, unpack
 from plumbline.llm.texts import Texts, Tokens, fingerprints
 
 _PROBES = packed_schema(probe="int")
-_CANDIDATES = packed_schema(
-    high="bigint", low="bigint", doc_id="bigint", start="int", later="boolean"
-)
+_VERDICTS = packed_schema(bits="tinyint")
+_CANDIDATES = packed_schema(high="int", low="bigint", doc_id="bigint", start="int", later="boolean")
 _STARTS = packed_schema(start="int")
 _RESULT = "n_words bigint, n_removed bigint, text string"
 
@@ -53,8 +62,8 @@ def remove_repeated_windows(
         raise ValueError("window_words must be positive")
     blocks = Blocks(docs, block_bytes)
     steps = _Steps(window_words, blocks.count, sketch_depth, counters_per_window)
-    suspects = answer(blocks.apply(steps.sketch, _PROBES), steps.estimate, _PROBES)
-    candidates = blocks.apply_with(suspects, steps.fingerprint, _CANDIDATES)
+    verdicts = answer(blocks.apply(steps.sketch, _PROBES), steps.estimate, _VERDICTS)
+    candidates = blocks.apply_with(verdicts, steps.fingerprint, _CANDIDATES)
     return blocks.per_document(answer(candidates, steps.group, _STARTS), steps.cut, _RESULT)
 
 
@@ -68,6 +77,19 @@ def count_min(probes: np.ndarray, depth: int, width: int) -> np.ndarray:
     return estimates
 
 
+def _sketched(addresses: np.ndarray) -> np.ndarray:
+    """In order, and none more than twice: a common window weighs no more than any repeated one."""
+    addresses = np.sort(addresses)
+    return np.concatenate([addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]]])
+
+
+def _bit_places(parties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lays out a bit for each entry, each party's from a new byte; also says whose each byte is."""
+    offsets = run_offsets(run_starts(parties))
+    sizes = (np.diff(offsets) + 7) // 8
+    return ranges(8 * offsets_of(sizes)[:-1], np.diff(offsets)), parties[offsets[:-1]].repeat(sizes)
+
+
 def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join(lists(offsets, words.cast(pa.string())), " ")
 
@@ -96,23 +118,24 @@ class _Steps:
         return starts, (hashes % np.uint64(self.slices << 32)).view(np.int64)
 
     def sketch(self, block: Block) -> pa.Table:
-        addresses = np.sort(self._windows(block.texts.tokens())[1])
-        # Counts saturate at two, so the most common window weighs no more than any repeated one.
-        addresses = np.concatenate([addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]]])
+        addresses = _sketched(self._windows(block.texts.tokens())[1])
         return pack(block.number, addresses >> 32, probe=addresses.astype(np.int32))
 
     def estimate(self, number: int, sketches: pa.Table) -> pa.Table:
+        """Answers each block with a bit for each of its probes."""
         senders, probes = unpack(sketches)
+        places, receivers = _bit_places(senders)
         width = int(len(probes) * self.counters_per_window) + 1
-        repeated = count_min(probes, self.depth, width) > 1
-        return pack(number, senders[repeated], probe=probes[repeated])
+        repeated = np.zeros(8 * len(receivers), bool)
+        repeated[places] = count_min(probes, self.depth, width) > 1
+        return pack(number, receivers, bits=np.packbits(repeated).view(np.int8))
 
-    def fingerprint(self, block: Block, suspects: pa.Table) -> pa.Table:
+    def fingerprint(self, block: Block, verdicts: pa.Table) -> pa.Table:
         words = block.texts.tokens()
         starts, addresses = self._windows(words)
-        slices, probes = unpack(suspects)
-        suspected = pa.array(slices.astype(np.int64) << 32 | probes.view(np.uint32))
-        starts = starts[pc.is_in(addresses, suspected).to_numpy(zero_copy_only=False)]
+        asked, (_, bits) = _sketched(addresses), unpack(verdicts.sort_by("sender"))
+        repeated = np.unpackbits(bits.view(np.uint8)).view(bool)[_bit_places(asked >> 32)[0]]
+        starts = starts[np.asarray(pc.is_in(addresses, pa.array(asked[repeated])))]
 
         line = Texts.of(_joined(words.strings(), words.offsets[[0, -1]])).data
         places = offsets_of(words.ends - words.starts + 1)
@@ -122,8 +145,8 @@ class _Steps:
         return pack(
             block.number,
             # A window that its own block already shows to be later need not meet its equals.
-            np.where(later, block.number, high % self.slices),
-            high=np.where(later, 0, high),
+            np.where(later, block.number, (high >> 32) % self.slices),
+            high=np.where(later, 0, high).astype(np.int32),
             low=np.where(later, 0, low),
             doc_id=doc_ids[np.searchsorted(words.offsets, starts, "right") - 1],
             start=starts.astype(np.int32),
