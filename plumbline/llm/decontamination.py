@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.documents import document_key, filter_by_keys, staged, whole_text
 
-# A word: digits, letters A to Z in either case, and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words consist of digits, letters and all characters beyond ASCII.
+SEPARATORS = "".join(mark for mark in map(chr, range(128)) if not mark.isalnum())
 SHINGLE_WORDS = 2
 MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_WORD = 48
@@ -55,7 +55,7 @@ def find_contamination(
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    n_words = F.regexp_count(whole_text(docs), F.lit(WORD)).cast("bigint")
+    n_words = F.size(_words(whole_text(docs))).cast("bigint")
     return (
         docs.select(document_key(docs).alias("key"), n_words.alias("n_words"))
         .join(covered.join(items, "key"), "key", "left")
@@ -75,8 +75,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """Splitting at a single character is several times as fast as matching a class of them."""
+    spaces = " " * len(SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
