@@ -74,17 +74,16 @@ def sample_texts(docs: DataFrame, stratum: Column, max_rows: int, max_bytes: int
     The choice is by hash, so it does not depend on how the table is partitioned. The caller bounds
     the number of strata; rows whose stratum is null take no part.
     """
-    rows = docs.select(stratum.alias("stratum"), whole_text(docs).alias("text")).dropna()
-    rows = rows.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
-    by_draw = Window.partitionBy("stratum").orderBy("draw")
-    chosen = (
-        rows.where(F.col("size").between(1, max_bytes))
-        .select("stratum", "draw", "size")
+    rows = docs.select(stratum.alias("stratum"), whole_text(docs).alias("text"))
+    # Hashes are even, so the lowest ones are found among about twice as many rows as are wanted.
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= 2 * max_rows / F.col("count")
+    by_draw, size = Window.partitionBy("stratum").orderBy("draw"), F.octet_length("text")
+    sample = (
+        rows.join(F.broadcast(rows.groupBy("stratum").count()), "stratum")
+        .withColumn("draw", F.xxhash64("text"))
+        .where(is_low & size.between(1, max_bytes))
         .distinct()
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= max_rows)
-        .withColumn("total", F.sum("size").over(by_draw))
-        .where(F.col("total") <= max_bytes)
+        .withColumns({"place": F.row_number().over(by_draw), "total": F.sum(size).over(by_draw)})
+        .where((F.col("place") <= max_rows) & (F.col("total") <= max_bytes))
     )
-    sample = rows.join(F.broadcast(chosen), ["stratum", "draw"], "semi").distinct()
     return sample.toArrow().sort_by([("draw", "ascending"), ("stratum", "ascending")])
