@@ -4,7 +4,8 @@ Texts are normalized here, with their alignment. The sentencepiece library, with
 switched off, only cuts the normalized text into pieces, whose ends are then projected back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from plumbline.llm.arrays import lists, offsets_of
+from plumbline.llm.arrays import lists, offsets_of, ranges
 from plumbline.llm.documents import PORTION_BYTES, document_id, whole_text
-from plumbline.llm.normalization import CharacterMap, Normalizer
-from plumbline.llm.texts import portions
+from plumbline.llm.normalization import SPACE_MARK, Aligned, CharacterMap, Normalizer
+from plumbline.llm.texts import LEADING_BYTES, Tokens, eight_bytes, portions
 
 ENCODED = "doc_id bigint, ids array<int>, offsets array<int>"
 
@@ -41,14 +42,41 @@ class Encoder:
         self.sizes = np.array(
             [1 if piece.type == piece.BYTE else len(piece.piece.encode()) for piece in model.pieces]
         )
+        mark, trained = SPACE_MARK.decode(), model.trainer_spec
+        self.words_are_independent = (
+            trained.model_type == trained.BPE
+            and trained.byte_fallback
+            and not any(mark in piece.piece.lstrip(mark) for piece in model.pieces)
+        )
         self.begin, self.end = self.segmenter.bos_id(), self.segmenter.eos_id()
         if min(self.begin, self.end) < 0:
             raise ValueError("the model has no begin or no end id")
 
-    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids between a begin and an end id, and one more offset than ids."""
-        normalized, origins = self.normalize(text)
-        ids = np.array(self.segmenter.encode(normalized), np.int32)
+    def __call__(self, texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the ids between a begin and an end id, and one more offset than ids."""
+        aligned = list(map(self.normalize, texts))
+        return list(map(self._projected, aligned, self._segmented([a.text for a in aligned])))
+
+    def _segmented(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Each distinct word is cut into pieces once; where words interact, a text is one word."""
+        data, offsets = b"".join(texts), offsets_of(list(map(len, texts)))
+        opens = np.zeros(len(data) + 1, bool)
+        opens[offsets] = True
+        if self.words_are_independent:
+            leading = eight_bytes(data) & LEADING_BYTES[len(SPACE_MARK)]
+            marks = np.flatnonzero(leading == int.from_bytes(SPACE_MARK, "little"))
+            opens[marks[1:][np.diff(marks) > len(SPACE_MARK)]] = True
+        edges = np.flatnonzero(opens)
+        words = Tokens(data, edges[:-1], edges[1:], np.searchsorted(edges, offsets))
+        distinct = words.strings().dictionary_encode()
+        pieces = self.segmenter.encode(distinct.dictionary.to_pylist(), num_threads=1)
+        counts, which = np.fromiter(map(len, pieces), np.int64), distinct.indices.to_numpy()
+        ids = np.fromiter(chain.from_iterable(pieces), np.int32)
+        ids = ids[ranges(offsets_of(counts)[which], counts[which])]
+        return np.split(ids, offsets_of(counts[which])[words.offsets[1:-1]])
+
+    def _projected(self, aligned: Aligned, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        normalized, origins = aligned
         sizes = self.sizes[ids]
         if self.segmenter.unk_id() in ids:
             pieces = self.segmenter.encode_as_pieces(normalized.decode())
@@ -79,7 +107,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         encoder = Encoder(model)
         for batch in batches:
             for cut in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
-                encoded = zip(*map(encoder, batch["text"][cut].to_pylist()))
+                encoded = zip(*encoder(batch["text"][cut].to_pylist()))
                 columns = [batch["doc_id"][cut], *map(_list_column, encoded)]
                 yield pa.record_batch(columns, ["doc_id", "ids", "offsets"])
 

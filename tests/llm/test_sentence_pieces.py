@@ -43,12 +43,13 @@ def test_ids_and_byte_spans_equal_those_of_the_library(options):
     encoder, library = Encoder(model), SentencePieceProcessor(model_proto=model)
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(AWKWARD | st.text())
-    def agrees(text):
-        ids, offsets = encoder(text.encode())
-        pieces = library.encode_as_proto(text).pieces
-        assert ids.tolist() == library.encode(text, add_bos=True, add_eos=True)
-        assert list(zip(offsets[1:-2], offsets[2:-1])) == [(p.begin, p.end) for p in pieces]
+    @given(st.lists(AWKWARD | st.text(), min_size=1, max_size=4))
+    def agrees(texts):
+        encoded = encoder([text.encode() for text in texts])
+        for text, (ids, offsets) in zip(texts, encoded, strict=True):
+            pieces = library.encode_as_proto(text).pieces
+            assert ids.tolist() == library.encode(text, add_bos=True, add_eos=True)
+            assert list(zip(offsets[1:-2], offsets[2:-1])) == [(p.begin, p.end) for p in pieces]
 
     agrees()
 
