@@ -50,6 +50,7 @@ def quality_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of ids, digests of them and their decoding, and the bytes spanned."""
+    sentence_pieces.use_small_batches(spark)
     model = tokenizer_model()
     return sentence_pieces.encode(_documents(spark, sf_dir), model).select(
         "doc_id",

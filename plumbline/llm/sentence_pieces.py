@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -21,6 +21,12 @@ from plumbline.llm.normalization import SPACE_MARK, Aligned, CharacterMap, Norma
 from plumbline.llm.texts import LEADING_BYTES, Tokens, eight_bytes, portions
 
 ENCODED = "doc_id bigint, ids array<int>, offsets array<int>"
+ARROW_BATCH_BYTES = 2**22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """A setting for jobs that both encode and decode: they run two Python workers in each task."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
 
 
 class Encoder:
