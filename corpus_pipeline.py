@@ -44,10 +44,9 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only doc_id, ids, offsets, n_tokens and the decoded text; a null text counts as empty."""
-    model = tokenizer_model()
-    return sentence_pieces.encode(docs, model).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "text": sentence_pieces.decode("ids", model)}
-    )
+    encoded = sentence_pieces.round_trip(docs, tokenizer_model())
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "ids", "offsets", n_tokens, "text")
 
 
 STAGES = [

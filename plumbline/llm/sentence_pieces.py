@@ -5,6 +5,7 @@ switched off, only cuts the normalized text into pieces, whose ends are then pro
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -25,7 +26,7 @@ ARROW_BATCH_BYTES = 2**22
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """A setting for jobs that both encode and decode: they run two Python workers in each task."""
+    """A setting for jobs that pass the ids to a second Python worker, as ``decode`` does."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
 
 
@@ -98,6 +99,28 @@ def _list_column(rows: tuple[np.ndarray, ...]) -> pa.Array:
     return lists(offsets_of(list(map(len, rows))), np.concatenate(rows))
 
 
+def _as_bytes(docs: DataFrame) -> DataFrame:
+    return docs.select(document_id(docs), whole_text(docs).cast("binary").alias("text"))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(model)
+    for batch in batches:
+        for cut in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
+            encoded = zip(*encoder(batch["text"][cut].to_pylist()))
+            columns = [batch["doc_id"][cut], *map(_list_column, encoded)]
+            yield pa.record_batch(columns, ["doc_id", "ids", "offsets"])
+
+
+def _decoded(decoder: SentencePieceProcessor, rows: pa.Array) -> pa.Array:
+    def text_of(row: pa.ListScalar) -> str | None:
+        if not row.is_valid:
+            return None
+        return decoder.decode(row.values.drop_null().to_numpy().tolist()) or ""
+
+    return pa.array(map(text_of, rows), pa.string(), size=len(rows))
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Each row's doc_id, ids and offsets, by the model in a local file, without any shuffle.
 
@@ -108,17 +131,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     are ignored, and an empty table gives no rows.
     """
     model = Path(model_path).read_bytes()
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
-        for batch in batches:
-            for cut in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
-                encoded = zip(*encoder(batch["text"][cut].to_pylist()))
-                columns = [batch["doc_id"][cut], *map(_list_column, encoded)]
-                yield pa.record_batch(columns, ["doc_id", "ids", "offsets"])
-
-    texts = docs.select(document_id(docs), whole_text(docs).cast("binary").alias("text"))
-    return texts.mapInArrow(encode_batches, ENCODED)
+    return _as_bytes(docs).mapInArrow(partial(_encoded, model=model), ENCODED)
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
@@ -127,14 +140,21 @@ def decode(ids: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = SentencePieceProcessor(model_proto=model)
+        yield from map(partial(_decoded, SentencePieceProcessor(model_proto=model)), batches)
 
-        def text_of(row: pa.ListScalar) -> str | None:
-            if not row.is_valid:
-                return None
-            return decoder.decode(row.values.drop_null().to_numpy().tolist()) or ""
+    return decoded(ids)
 
-        for rows in batches:
-            yield pa.array(map(text_of, rows), pa.string(), size=len(rows))
 
-    return decoded(ids)
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """The rows of ``encode``, and as ``text`` what ``decode`` gives for their ids.
+
+    One Python worker does both, where ``decode`` after ``encode`` takes two in each task.
+    """
+    model = Path(model_path).read_bytes()
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = SentencePieceProcessor(model_proto=model)
+        for batch in _encoded(batches, model):
+            yield batch.append_column("text", _decoded(decoder, batch["ids"]))
+
+    return _as_bytes(docs).mapInArrow(both_ways, f"{ENCODED}, text string")

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from plumbline.llm.queries import tokenizer_model
-from plumbline.llm.sentence_pieces import Encoder, decode, encode
+from plumbline.llm.sentence_pieces import Encoder, decode, encode, round_trip
 from plumbline.sources.frames import local_frame
 from tests.llm.corpus import ODD_ROWS, bag, documents
 
@@ -65,6 +65,7 @@ def test_documents_are_encoded_whole_and_decoded_again(spark):
         expected.append((doc_id, ids, library.decode(ids), len((text or "").encode())))
     assert bag((r.doc_id, r.ids, r.text, r.offsets[-1]) for r in found) == bag(expected)
     assert all(len(row.offsets) == len(row.ids) + 1 for row in found)
+    assert bag(round_trip(documents(spark, rows), path).collect()) == bag(found)
 
 
 def test_null_and_empty_arrays_decode(spark):
@@ -72,5 +73,6 @@ def test_null_and_empty_arrays_decode(spark):
     assert rows.select(decode("ids", tokenizer_model())).collect() == [(None,), ("",), ("",)]
 
 
-def test_empty_table(spark):
-    assert encode(documents(spark, []), tokenizer_model()).collect() == []
+@pytest.mark.parametrize("operator", [encode, round_trip])
+def test_empty_table(spark, operator):
+    assert operator(documents(spark, []), tokenizer_model()).collect() == []
