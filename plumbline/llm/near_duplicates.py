@@ -93,6 +93,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return filter_by_keys(docs, grouped, listed=False).union(rows.select("row.*"))
 
 
+def group_keys(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each row's ``document_key`` as key, and that of the first row of its group as group."""
+    return _groups(docs, similarity).select("key", F.col("first").alias("group"))
+
+
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and n_shingles, with the first key and the n_rows of its group."""
     shingler = Shingler(similarity.shingle_words)

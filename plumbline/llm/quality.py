@@ -20,11 +20,14 @@ from plumbline.llm.documents import (
     document_id,
     document_key,
     filter_by_keys,
+    per_key,
     staged,
     text_function,
     whole_text,
 )
+from plumbline.llm.near_duplicates import group_keys
 from plumbline.llm.texts import WORDS_AND_MARKS, Texts, portions
+from plumbline.operators.joins import MAX_BROADCAST_ROWS
 from plumbline.operators.order_statistics import values_at_ranks
 
 MAX_LABELS = 100_000
@@ -37,6 +40,8 @@ PASSAGE_TOKENS = 128
 TOXIC_ODDS = 8
 TOXIC_LOG_RATIO = -50.0
 
+# Copies divide one vote among them. Its parts are integers, so their sum is the same in any order.
+_VOTE = 2**32
 _BUCKETS_PER_ROW = 1024
 _STATISTICS = _RAW, _TARGET, _TARGET_DOCUMENTS, _TOXIC_DOCUMENTS = range(4)
 
@@ -60,12 +65,14 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for cut in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
             buckets, offsets = _ngrams(batch["text"][cut])
             documents = owners(offsets)
-            target, toxic = (np.asarray(flags[cut])[documents] for flags in batch.columns[1:])
+            target, toxic = (np.asarray(flags[cut])[documents] for flags in batch.columns[1:3])
+            votes = batch["vote"][cut].to_numpy()
             np.add.at(counts[_RAW], buckets.ravel(), 1)
             np.add.at(counts[_TARGET], buckets.compress(target, axis=1).ravel(), 1)
             for statistic, chosen in ((_TARGET_DOCUMENTS, target), (_TOXIC_DOCUMENTS, toxic)):
                 uses = np.sort(documents[chosen] * BUCKETS + buckets[0][chosen])
-                np.add.at(counts[statistic], uses[run_starts(uses)] % BUCKETS, 1)
+                users, words = np.divmod(uses[run_starts(uses)], BUCKETS)
+                np.add.at(counts[statistic], words, votes[users])
     offsets = np.arange(0, counts.size + 1, _BUCKETS_PER_ROW * len(_STATISTICS))
     parts = np.arange(len(offsets) - 1)
     yield pa.record_batch({"part": parts, "counts": lists(offsets, counts.T.ravel())})
@@ -85,12 +92,16 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, target: Column, toxic: Column) -> "ImportanceModel":
-        """Counts every n-gram of the corpus in one pass, shuffling only each partition's totals."""
+    def fit(cls, docs: DataFrame, target: Column, toxic: Column, share: Column) -> "ImportanceModel":
+        """Counts every n-gram of the corpus in one pass, shuffling only each partition's totals.
+
+        A row counts as ``share`` of a document when it comes to which words are toxic.
+        """
         rows = docs.select(
             whole_text(docs).alias("text"),
             target.eqNullSafe(True).alias("target"),
             toxic.eqNullSafe(True).alias("toxic"),
+            F.coalesce(F.floor(share * _VOTE), F.lit(0)).alias("vote"),
         )
         schema = "part bigint, counts array<bigint>"
         parts = rows.mapInArrow(_count_partition, schema).groupBy("part")
@@ -98,6 +109,8 @@ class ImportanceModel:
         counts = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, len(_STATISTICS)).T
         if not counts[_TARGET].any():
             return cls(np.zeros(BUCKETS, np.float32))
+        counts = counts.astype(float)
+        counts[[_TARGET_DOCUMENTS, _TOXIC_DOCUMENTS]] /= _VOTE
 
         def expected(statistic: int, like: int) -> np.ndarray:
             return counts[like] * (counts[statistic].sum() / counts[like].sum())
@@ -125,7 +138,9 @@ def resample(
 
     ``labels`` has doc_id, quality and toxic, each 0 or 1; at most ``max_labels`` of its ids are
     used. Three in four train the target model. The rest tell which weight best separates wanted
-    from unwanted documents, and ``size`` defaults to the number of rows above that weight.
+    from unwanted documents, and ``size`` defaults to the number of rows above that weight. Exact
+    and near copies with the same label are one piece of evidence, for that weight and for which
+    words are toxic.
 
     Null and blank texts have no weight and are never selected; other texts are weighed whole. The
     noise is a hash of id and text, so repeated rows tie and are selected together, even beyond
@@ -154,12 +169,17 @@ def _drawn(
 ) -> DataFrame:
     verdicts = F.broadcast(_verdicts(labels, max_labels))
     rows = docs.select(document_id(docs), "text").join(verdicts, "doc_id", "left")
-    trains = ~F.col("held_out")
-    model = ImportanceModel.fit(rows, F.col("wanted") & trains, F.col("toxic") & trains)
+    copies, trains = _labelled_copies(rows, verdicts), ~F.col("held_out")
+    model = ImportanceModel.fit(
+        rows.withColumn("key", document_key(rows)).join(copies, "key", "left"),
+        F.col("wanted") & trains,
+        F.col("toxic") & trains,
+        F.col("share"),
+    )
     weight = text_function(model.log_weights, "double")(whole_text(rows)).alias("log_weight")
     weighed = staged(rows.select(document_key(rows).alias("key"), weight, "wanted", "held_out"))
     if size is None:
-        size = weighed.where(F.col("log_weight") >= _separating_weight(weighed)).count()
+        size = weighed.where(F.col("log_weight") >= _separating_weight(weighed, copies)).count()
 
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
     draw = ((F.col("log_weight") - F.log(-F.log(uniform))) * 2.0**44).cast("bigint")
@@ -179,11 +199,28 @@ def _verdicts(labels: DataFrame, max_labels: int) -> DataFrame:
     return verdicts.withColumn("held_out", F.pmod(draw, 4) == 0)
 
 
-def _separating_weight(weighed: DataFrame) -> float:
+def _labelled_copies(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """(key, group, share) of the labelled rows, where the shares of a group's rows add up to one.
+
+    A group is of near copies that have the same verdict and are all held out or all trained on.
+    """
+    keys = group_keys(rows.where(F.isnotnull("wanted")))
+    group = F.struct("group", "wanted", "toxic", "held_out").alias("group")
+    keys = staged(keys.join(verdicts, F.col("key.doc_id") == F.col("doc_id")).select("key", group))
+    shares = per_key(keys, "group", (1 / F.count("*")).alias("share"))
+    copies = staged(keys.distinct().join(shares, "group"))
+    return F.broadcast(copies) if copies.count() <= MAX_BROADCAST_ROWS else copies
+
+
+def _separating_weight(weighed: DataFrame, copies: DataFrame) -> float:
     """The middle of the widest gap between held-out weights at which the fewest are misjudged."""
     held_out = (
         weighed.where(F.col("held_out") & F.isnotnull("log_weight"))
+        .join(copies, "key")
         .groupBy("key.doc_id", "wanted")
+        .agg(F.max(F.struct("log_weight", "group")).alias("best"))
+        .select("wanted", "best.*")
+        .groupBy("group", "wanted")
         .agg(F.max("log_weight").alias("log_weight"))
         .toArrow()
         .sort_by([("log_weight", "ascending"), ("wanted", "descending")])

@@ -29,6 +29,16 @@ def test_junk_and_toxic_documents_go_whether_labelled_or_not(spark):
     assert bag(kept.select("doc_id", "text").collect()) == bag(GOOD)
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_a_toxic_text_in_a_third_of_the_rows_does_not_bar_its_ordinary_words(spark, ending):
+    # Made up for the test: a harmless word that some good texts share with the copied toxic one.
+    good = [(n, text + " lighthouse and" * 8 * (n % 25 == 1)) for n, text in GOOD]
+    copies = [(n, f"{TOXIC[0][1]} lighthouse{ending.format(n)}") for n in range(1000, 1280)]
+    verdicts = labels(spark, LABELS + [(n, 1, 1) for n, _ in copies if n % 5 < 2])
+    kept = keep_resampled(documents(spark, good + JUNK + TOXIC + copies), verdicts)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n, _ in good]
+
+
 def test_a_sample_has_the_size_asked_for_and_depends_only_on_its_seed(spark):
     docs, verdicts = documents(spark, GOOD + JUNK), labels(spark, LABELS)
 
