@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.texts import portions
@@ -13,6 +13,9 @@ from plumbline.session import scratch_folder
 
 PORTION_BYTES = 2**20
 
+# Keeps chance from leaving a sample of very few texts short.
+_SPARE_TEXTS = 32
+
 
 def whole_text(docs: DataFrame) -> Column:
     """The text, empty if null, with U+FFFD for bytes that are not UTF-8."""
@@ -71,19 +74,29 @@ def filter_by_keys(docs: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
 def sample_texts(docs: DataFrame, stratum: Column, max_rows: int, max_bytes: int) -> pa.Table:
     """Distinct whole texts to fit a model on: at most so many rows and bytes of each stratum.
 
-    The choice is by hash, so it does not depend on how the table is partitioned. The caller bounds
-    the number of strata; rows whose stratum is null take no part.
+    The choice is by hash, so it does not depend on how the table is partitioned or how often a text
+    is copied. A text too long for the bytes that remain is passed over. The caller bounds the
+    number of strata; rows whose stratum is null take no part.
     """
-    rows = docs.select(stratum.alias("stratum"), whole_text(docs).alias("text"))
-    # Hashes are even, so the lowest ones are found among about twice as many rows as are wanted.
-    is_low = F.col("draw") / 2.0**64 + 0.5 <= 2 * max_rows / F.col("count")
-    by_draw, size = Window.partitionBy("stratum").orderBy("draw"), F.octet_length("text")
-    sample = (
-        rows.join(F.broadcast(rows.groupBy("stratum").count()), "stratum")
-        .withColumn("draw", F.xxhash64("text"))
-        .where(is_low & size.between(1, max_bytes))
-        .distinct()
-        .withColumns({"place": F.row_number().over(by_draw), "total": F.sum(size).over(by_draw)})
-        .where((F.col("place") <= max_rows) & (F.col("total") <= max_bytes))
+    rows = (
+        docs.select(stratum.alias("stratum"), whole_text(docs).alias("text"))
+        .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
+        .where(F.col("size").between(1, max_bytes))
     )
+    counts = rows.groupBy("stratum").agg(F.approx_count_distinct("draw").alias("count"))
+    # Hashes are even, so the lowest ones are found among about twice as many texts as are wanted.
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * max_rows + _SPARE_TEXTS
+    low = staged(rows.join(F.broadcast(counts), "stratum").where(is_low).drop("count").distinct())
+
+    def fitting(texts: pa.Table) -> pa.Table:
+        texts, chosen, room = texts.sort_by("draw"), [], max_bytes
+        for place, size in enumerate(texts["size"].to_pylist()):
+            if size <= room and len(chosen) < max_rows:
+                chosen.append(place)
+                room -= size
+        return texts.take(pa.array(chosen, pa.int64()))
+
+    sizes = low.drop("text")
+    taken = sizes.groupBy("stratum").applyInArrow(fitting, sizes.schema)
+    sample = low.join(F.broadcast(taken), sizes.columns, "semi")
     return sample.toArrow().sort_by([("draw", "ascending"), ("stratum", "ascending")])
