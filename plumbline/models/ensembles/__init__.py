@@ -1,5 +1,5 @@
 """Tree ensembles on binned inputs.
 
-``boosting`` drives Spark ML. ``forest`` is a job of its own, whose ``crown`` is split from
-aggregated sums and whose subtrees are finished in ``bundles``, both by the rules of ``growth``.
+``boosting`` splits every node from aggregated sums. So does a ``forest`` in its ``crown``, whose
+subtrees are finished in ``bundles``, both by the rules of ``growth``.
 """
