@@ -1,5 +1,5 @@
 """Tree ensembles on binned inputs.
 
 ``boosting`` splits every node from aggregated sums. So does a ``forest`` in its ``crown``, whose
-subtrees are finished in ``bundles``, both by the rules of ``growth``.
+``subtrees`` are finished in ``bundles``, both by the rules of ``growth``.
 """
