@@ -3,6 +3,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from plumbline.listings.cleaning import training_rows
 from plumbline.models.linear import LinearLearner
@@ -72,15 +73,29 @@ def settings(spark):
 def shuffled_rows(spark):
     """Runs an action and tells how many rows all its jobs wrote to shuffles."""
     context = spark.sparkContext
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
 
-    def measure(action) -> int:
+    def stages_of(action) -> set[int]:
         context.setJobGroup(group := uuid.uuid4().hex, "measured")
         action()
         context.setLocalProperty("spark.jobGroup.id", None)
         context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return {stage for job in jobs for stage in job.stageIds}
+
+    def written(stage: int) -> int:
+        try:
+            return store.lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError:
+            if tracker.getStageInfo(stage):
+                raise
+            return 0
+
+    def measure(action) -> int:
+        (earlier,) = stages_of(spark.range(1).collect)
+        total = sum(map(written, stages_of(action)))
+        # A long session forgets skipped stages first, which wrote nothing, and then the oldest.
+        assert tracker.getStageInfo(earlier), "stages that ran may be missing from the count"
+        return total
 
     return measure
